@@ -1,0 +1,392 @@
+"""Streaming jobs over posted bodies: landing, live counts, retry removal, sessions and the
+continuous path to gold.
+
+Sources are any streaming DataFrame of posts (``post_seq``, ``received_at``, ``body``); file
+sources are provided by :func:`intake_stream`. No watermark is used anywhere: events may be days
+late, and every late event still counts toward its own day.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from eventstrata.functions import envelope as env
+from eventstrata.functions.timestamps import day_start
+from eventstrata.operators import intake, refine, timeline
+from eventstrata.plans.jobs import landing_rows
+from eventstrata.sources import raw_layer
+from eventstrata.sources.tables import BRONZE_PAGE_LOAD, INTAKE_POSTS, SILVER_PAGE_LOAD
+from eventstrata.streaming.batch_log import BatchLog
+
+DEFAULT_INTERVAL = "5 seconds"
+
+
+def intake_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+    """Posted bodies from the Parquet files of a folder as a stream (declared schema)."""
+    reader = spark.readStream.schema(INTAKE_POSTS).option("pathGlobFilter", file_glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
+def _await(queries: list[StreamingQuery], available_now: bool) -> list[StreamingQuery]:
+    if available_now:
+        for q in queries:
+            q.awaitTermination()
+    return queries
+
+
+# Landing: posted bodies to the raw layer.
+LEDGER = StructType(
+    [
+        StructField("post_seq", LongType()),
+        StructField("event_name", StringType()),
+        StructField("event_version", StringType()),
+        StructField("year", LongType()),
+        StructField("month", LongType()),
+        StructField("day", LongType()),
+        StructField("event_time", StringType()),
+        StructField("payload", StringType()),
+    ]
+)
+QUARANTINE = StructType(
+    [
+        StructField("post_seq", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("body", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
+
+
+def start_landing(
+    posts: DataFrame,
+    raw_root: str,
+    state_root: str,
+    interval: str = DEFAULT_INTERVAL,
+    available_now: bool = False,
+) -> list[StreamingQuery]:
+    """Land accepted posts as JSON Lines under ``raw_root`` (one folder per name, version, year,
+    month, day) on every trigger; quarantine rejected posts with their reason; keep a ledger of
+    what each batch landed, from which the events per routing key and batch are reported.
+
+    The raw files go through Spark's file sink, whose log makes them exactly-once; the ledger and
+    the quarantine are per-batch folders (:class:`BatchLog`). An idle trigger runs no batch and
+    writes nothing.
+    """
+    spark = posts.sparkSession
+    rows = landing_rows(posts)
+    lines = rows.where(F.col("accepted")).select(
+        "line",
+        F.col("event_name").alias("name"),
+        F.col("event_version").alias("version"),
+        "year", "month", "day",
+    )
+    raw_writer = (
+        lines.writeStream.format("text")
+        .partitionBy(*raw_layer.ROUTING_KEYS)
+        .option("checkpointLocation", os.path.join(state_root, "raw_checkpoint"))
+    )
+    raw_query = _trigger(raw_writer, available_now, interval).start(raw_root)
+
+    ledger = BatchLog(spark, os.path.join(state_root, "ledger"), LEDGER)
+    quarantine = BatchLog(spark, os.path.join(state_root, "quarantine"), QUARANTINE)
+    ledger.ensure()
+    quarantine.ensure()
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        staged = batch.checkpoint()
+        ledger.write(
+            staged.where(F.col("accepted")).select(
+                "post_seq", "event_name", "event_version", "year", "month", "day", "event_time",
+                F.get_json_object("line", "$.payload").alias("payload"),
+            ),
+            batch_id,
+        )
+        quarantine.write(staged.where(~F.col("accepted")), batch_id)
+
+    book_writer = rows.writeStream.foreachBatch(record).option(
+        "checkpointLocation", os.path.join(state_root, "ledger_checkpoint")
+    )
+    book_query = _trigger(book_writer, available_now, interval).start()
+    return _await([raw_query, book_query], available_now)
+
+
+def landed_events(spark: SparkSession, state_root: str) -> DataFrame:
+    """Accepted posts as landed so far, from the landing ledger."""
+    ledger = BatchLog(spark, os.path.join(state_root, "ledger"), LEDGER).read()
+    return ledger.select(
+        "post_seq", "event_name", "event_version",
+        *[F.col(c).cast("int").alias(c) for c in ("year", "month", "day")],
+        "event_time", "payload",
+    )
+
+
+def landing_report(spark: SparkSession, state_root: str) -> DataFrame:
+    """Events written per batch and routing key."""
+    ledger = BatchLog(spark, os.path.join(state_root, "ledger"), LEDGER).read()
+    return ledger.groupBy("batch_id", "event_name", "event_version", "year", "month", "day").agg(
+        F.count(F.lit(1)).alias("n_events")
+    )
+
+
+# Incremental bronze: raw files not loaded before.
+def start_bronze_incremental(
+    spark: SparkSession,
+    event_folder: str,
+    table_location: str,
+    checkpoint: str,
+    schema: StructType = BRONZE_PAGE_LOAD,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append to bronze only the raw files not loaded before.
+
+    The file source remembers which files it has read in its checkpoint, so a rerun with no new
+    files appends nothing, and a stopped load resumes where it stopped. The schema is declared, so
+    no inference pass runs; files may arrive in any order and of any age.
+    """
+    lines = (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", True)
+        .json(event_folder)
+    )
+    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    query = _trigger(writer, available_now, DEFAULT_INTERVAL).start(table_location)
+    return _await([query], available_now)[0]
+
+
+# Live counts.
+PAGE_COUNTS = StructType(
+    [StructField("date", TimestampType()), StructField("page", StringType()), StructField("posts", LongType())]
+)
+REJECT_COUNTS = StructType(
+    [StructField("hour", TimestampType()), StructField("reason", StringType()), StructField("posts", LongType())]
+)
+
+
+def _start_partial_counts(posts, log: BatchLog, count, checkpoint, interval, available_now):
+    log.ensure()
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        log.write(count(intake.classify(batch)), batch_id)
+
+    writer = posts.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
+    return _await([_trigger(writer, available_now, interval).start()], available_now)[0]
+
+
+def start_page_counts(posts, state_root, interval=DEFAULT_INTERVAL, available_now=False) -> StreamingQuery:
+    """Running count of accepted ``page_load`` posts per UTC event day and page.
+
+    Each batch adds its own partial counts; the live result sums them (:func:`page_counts`). No
+    state store is needed, so no post is ever dropped for lateness.
+    """
+    log = BatchLog(posts.sparkSession, os.path.join(state_root, "page_counts"), PAGE_COUNTS)
+    return _start_partial_counts(
+        posts, log, intake.page_load_counts, os.path.join(state_root, "page_counts_checkpoint"),
+        interval, available_now,
+    )
+
+
+def page_counts(spark: SparkSession, state_root: str) -> DataFrame:
+    log = BatchLog(spark, os.path.join(state_root, "page_counts"), PAGE_COUNTS)
+    return log.read().groupBy("date", "page").agg(F.sum("posts").alias("posts"))
+
+
+def start_reject_counts(posts, state_root, interval=DEFAULT_INTERVAL, available_now=False) -> StreamingQuery:
+    """Running count of rejected posts per UTC arrival hour and reason."""
+    log = BatchLog(posts.sparkSession, os.path.join(state_root, "reject_counts"), REJECT_COUNTS)
+    return _start_partial_counts(
+        posts, log, intake.reject_counts_per_hour, os.path.join(state_root, "reject_counts_checkpoint"),
+        interval, available_now,
+    )
+
+
+def reject_counts(spark: SparkSession, state_root: str) -> DataFrame:
+    log = BatchLog(spark, os.path.join(state_root, "reject_counts"), REJECT_COUNTS)
+    return log.read().groupBy("hour", "reason").agg(F.sum("posts").alias("posts"))
+
+
+# Retry removal.
+def first_posts(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per distinct body of a batch, its post with the smallest ``post_seq``, unless an earlier
+    batch already emitted that body. Bodies are matched on a 64-bit hash and then exact text."""
+    firsts = batch.groupBy("body").agg(
+        F.min_by(F.struct("post_seq", "received_at"), F.col("post_seq")).alias("p")
+    ).select("p.post_seq", "p.received_at", "body", F.xxhash64("body").alias("_h"))
+    prior = seen.select(F.xxhash64("body").alias("_h"), F.col("body").alias("_seen_body"))
+    fresh = firsts.join(
+        prior, (firsts["_h"] == prior["_h"]) & (firsts["body"] == prior["_seen_body"]), "left_anti"
+    )
+    return fresh.select("post_seq", "received_at", "body")
+
+
+def start_dedup_posts(posts, state_root, interval=DEFAULT_INTERVAL, available_now=False) -> StreamingQuery:
+    """Emit the first post of each distinct body once; later retries are dropped."""
+    spark = posts.sparkSession
+    log = BatchLog(spark, os.path.join(state_root, "first_posts"), INTAKE_POSTS)
+    log.ensure()
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        log.write(first_posts(batch, log.read(before=batch_id)).checkpoint(), batch_id)
+
+    writer = posts.writeStream.foreachBatch(record).option(
+        "checkpointLocation", os.path.join(state_root, "first_posts_checkpoint")
+    )
+    return _await([_trigger(writer, available_now, interval).start()], available_now)[0]
+
+
+def deduped_posts(spark: SparkSession, state_root: str) -> DataFrame:
+    return BatchLog(spark, os.path.join(state_root, "first_posts"), INTAKE_POSTS).read().drop("batch_id")
+
+
+# Sessions.
+LOADS = StructType(
+    [
+        StructField("body", StringType()),
+        StructField("user_name", StringType()),
+        StructField("event_ts", TimestampType()),
+        StructField("page", StringType()),
+    ]
+)
+SESSIONS = StructType(
+    [
+        StructField("user_name", StringType()),
+        StructField("session_start", TimestampType()),
+        StructField("session_end", TimestampType()),
+        StructField("loads", LongType()),
+    ]
+)
+
+
+def start_user_sessions(posts, state_root, gap_seconds=timeline.SESSION_GAP_SECONDS,
+                        interval=DEFAULT_INTERVAL, available_now=False) -> StreamingQuery:
+    """Sessionize users' page loads continuously.
+
+    Each batch appends its new loads (retried bodies once) to a load log, then recomputes the
+    sessions of just the users it touched from their whole history, so a late load reopens or
+    merges sessions instead of being dropped. The live result takes, per user, the sessions of the
+    latest batch that touched the user (:func:`user_sessions`).
+    """
+    spark = posts.sparkSession
+    loads_log = BatchLog(spark, os.path.join(state_root, "loads"), LOADS)
+    sessions_log = BatchLog(spark, os.path.join(state_root, "sessions"), SESSIONS)
+    loads_log.ensure()
+    sessions_log.ensure()
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        doc = F.col("doc")
+        loads = (
+            intake.classify(batch)
+            .where(F.col("accepted") & (F.col("event_name") == "page_load"))
+            .select(
+                "post_seq", "received_at", "body",
+                env.string_field(doc, "$.payload.user_name").alias("user_name"),
+                "event_ts",
+                env.string_field(doc, "$.payload.page").alias("page"),
+            )
+            .where(F.col("user_name").isNotNull())
+        )
+        history = loads_log.read(before=batch_id)
+        new = first_posts(loads.select("post_seq", "received_at", "body"), history)
+        new_loads = loads.join(new.select("post_seq"), "post_seq", "left_semi").checkpoint()
+        loads_log.write(new_loads, batch_id)
+        touched = new_loads.select("user_name").distinct()
+        all_loads = loads_log.read(before=batch_id + 1).join(touched, "user_name", "left_semi")
+        sessions = timeline.sessionize(all_loads.select("user_name", "event_ts", "page"), gap_seconds=gap_seconds)
+        sessions_log.write(
+            sessions.groupBy("user_name", "session_no").agg(
+                F.min("event_ts").alias("session_start"),
+                F.max("event_ts").alias("session_end"),
+                F.count(F.lit(1)).alias("loads"),
+            ),
+            batch_id,
+        )
+
+    writer = posts.writeStream.foreachBatch(record).option(
+        "checkpointLocation", os.path.join(state_root, "sessions_checkpoint")
+    )
+    return _await([_trigger(writer, available_now, interval).start()], available_now)[0]
+
+
+def user_sessions(spark: SparkSession, state_root: str) -> DataFrame:
+    log = BatchLog(spark, os.path.join(state_root, "sessions"), SESSIONS).read()
+    latest = log.groupBy("user_name").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(latest, ["user_name", "batch_id"]).select(
+        "user_name", "session_start", "session_end", "loads"
+    )
+
+
+# Continuous path to gold.
+GOLD_INCREMENTS = StructType(
+    [StructField("date", TimestampType()), StructField("page", StringType()), StructField("loads", LongType())]
+)
+
+
+def start_intake_to_gold(posts, raw_root, state_root, interval=DEFAULT_INTERVAL, available_now=False) -> list[StreamingQuery]:
+    """Validate, land, load bronze, refine silver and aggregate gold as the stream advances.
+
+    Raw files are landed by :func:`start_landing`. Per batch, accepted ``page_load`` v1 events are
+    appended to bronze as nested rows, mapped to silver and reduced to rows silver does not hold
+    yet (retries and repeats collapse), and the counts of those new silver rows are appended as
+    gold increments. Gold is the sum of increments (:func:`gold_from_increments`), so late events
+    add to their own day whenever they arrive.
+    """
+    spark = posts.sparkSession
+    queries = start_landing(posts, raw_root, os.path.join(state_root, "landing"), interval, available_now)
+    bronze = BatchLog(spark, os.path.join(state_root, "bronze"), BRONZE_PAGE_LOAD)
+    silver = BatchLog(spark, os.path.join(state_root, "silver"), SILVER_PAGE_LOAD)
+    gold = BatchLog(spark, os.path.join(state_root, "gold_increments"), GOLD_INCREMENTS)
+    for log in (bronze, silver, gold):
+        log.ensure()
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        doc = F.col("doc")
+        rows = (
+            intake.classify(batch)
+            .where(F.col("accepted") & (F.col("event_name") == "page_load") & (F.col("event_version") == "v1"))
+            .select(
+                F.struct(
+                    F.col("event_name").alias("name"),
+                    F.col("event_time").alias("timestamp"),
+                    F.col("event_version").alias("version"),
+                ).alias("metadata"),
+                F.struct(
+                    env.string_field(doc, "$.payload.browser").alias("browser"),
+                    env.string_field(doc, "$.payload.page").alias("page"),
+                    env.string_field(doc, "$.payload.user_name").alias("user_name"),
+                ).alias("payload"),
+            )
+            .checkpoint()
+        )
+        bronze.write(rows, batch_id)
+        mapped = refine.refine_page_loads(rows)
+        known = silver.read(before=batch_id).drop("batch_id")
+        new = mapped.join(known, [mapped[c].eqNullSafe(known[c]) for c in refine.SILVER_COLUMNS], "left_anti")
+        new = new.checkpoint()
+        silver.write(new, batch_id)
+        gold.write(
+            new.groupBy(day_start(F.col("event_ts")).alias("date"), "page").agg(
+                F.count(F.lit(1)).alias("loads")
+            ),
+            batch_id,
+        )
+
+    writer = posts.writeStream.foreachBatch(record).option(
+        "checkpointLocation", os.path.join(state_root, "layers_checkpoint")
+    )
+    queries.append(_trigger(writer, available_now, interval).start())
+    return _await(queries, available_now)
+
+
+def gold_from_increments(spark: SparkSession, state_root: str) -> DataFrame:
+    log = BatchLog(spark, os.path.join(state_root, "gold_increments"), GOLD_INCREMENTS).read()
+    return log.groupBy("date", "page").agg(F.sum("loads").cast("int").alias("page_load_count"))
