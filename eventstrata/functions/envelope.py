@@ -44,7 +44,9 @@ def json_kind(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    return F.coalesce(json_kind(value).startswith("OBJECT<"), F.lit(False))
+    """True for a JSON object. Reading it as a struct succeeds only for objects, without walking
+    the object's contents."""
+    return F.try_variant_get(value, "$", "struct<_probe:int>").isNotNull()
 
 
 def is_string(value: Column) -> Column:

@@ -11,47 +11,64 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: yyyy-MM-dd, optionally followed by T or a space and hh:mm, optional :ss,
-# optional 1-6 digit fraction, and an optional Z or +hh:mm / -hh:mm offset.
+# optional 1-6 digit fraction, and an optional Z or +hh:mm / -hh:mm offset. Field ranges are part of
+# the pattern; only the day of the month is checked against the month's length afterwards.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+    r"(?:[T ]([01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?(Z|[+-]\d{2}:[0-5]\d)?)?$"
 )
-_NORMALIZED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, idx)
+def _int(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def event_instant(text: Column) -> Column:
     """The instant an event-time text names, or null when it is not a readable, real date and time.
 
-    An offset converts to UTC, no offset means UTC and a bare date means midnight. The text is first
-    rewritten to one full form so that a single strict pattern decides validity (30 February, hour
-    24 and second 60 are all rejected) and the parse never consults the session time zone.
+    An offset converts to UTC, no offset means UTC and a bare date means midnight. One pattern
+    checks the form and field ranges; every part then sits at a fixed position, so the instant is
+    plain integer arithmetic on substrings, independent of the session time zone.
     """
-    ok = text.rlike(EVENT_TIME_PATTERN)
-    hour = F.when(_group(text, 4) == "", "00").otherwise(_group(text, 4))
-    minute = F.when(_group(text, 5) == "", "00").otherwise(_group(text, 5))
-    second = F.when(_group(text, 6) == "", "00").otherwise(_group(text, 6))
-    fraction = F.rpad(_group(text, 7), 6, "0")
-    offset = F.when(_group(text, 8) == "", "Z").otherwise(_group(text, 8))
-    normalized = F.concat(
-        _group(text, 1), F.lit("-"), _group(text, 2), F.lit("-"), _group(text, 3),
-        F.lit("T"), hour, F.lit(":"), minute, F.lit(":"), second, F.lit("."), fraction, offset,
+    n = F.length(text)
+    has_time = n > 10
+    first_of_month = F.make_date(_int(text, 1, 4), _int(text, 6, 2), F.lit(1))
+    day = _int(text, 9, 2)
+    real_day = day <= F.dayofmonth(F.last_day(first_of_month))
+    has_seconds = has_time & (F.substring(text, 17, 1) == ":")
+    zulu = has_time & text.endswith("Z")
+    sign_char = F.substring(text, -6, 1)
+    signed = has_time & sign_char.isin("+", "-")
+    offset_len = F.when(zulu, 1).when(signed, 6).otherwise(0)
+    fraction_text = F.when(
+        has_seconds & (F.substring(text, 20, 1) == "."),
+        F.substring(text, F.lit(21), n - offset_len - 20),
     )
-    return F.when(ok, F.try_to_timestamp(normalized, F.lit(_NORMALIZED_FORMAT)))
+    fraction = F.coalesce(F.rpad(fraction_text, 6, "0").cast("long"), F.lit(0))
+    seconds = (
+        F.when(has_time, _int(text, 12, 2) * 3600 + _int(text, 15, 2) * 60).otherwise(0)
+        + F.when(has_seconds, _int(text, 18, 2)).otherwise(0)
+    )
+    offset = F.when(
+        signed,
+        F.when(sign_char == "-", -1).otherwise(1)
+        * (_int(F.substring(text, -5, 5), 1, 2) * 3600 + _int(F.substring(text, -5, 5), 4, 2) * 60),
+    ).otherwise(0)
+    days = F.unix_date(first_of_month) + day - 1
+    micros = (
+        days.cast("long") * F.lit(MICROS_PER_DAY)
+        + (seconds - offset).cast("long") * F.lit(MICROS_PER_SECOND)
+        + fraction
+    )
+    return F.when(text.rlike(EVENT_TIME_PATTERN) & real_day, F.timestamp_micros(micros))
 
 
 def written_date(text: Column) -> tuple[Column, Column, Column]:
     """Year, month and day as written at the start of a readable event-time text, offset ignored."""
-    return (
-        _group(text, 1).cast("int"),
-        _group(text, 2).cast("int"),
-        _group(text, 3).cast("int"),
-    )
+    return _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2)
 
 
 def day_start(ts: Column) -> Column:
