@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventstrata.functions.timestamps import utc_date
 from eventstrata.operators.common import with_single_row
 from eventstrata.operators.explore import with_position
+from eventstrata.session import checkpointed
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
@@ -146,12 +147,12 @@ def page_transition_rank(
     nodes = nodes.distinct()
     nodes = nodes.join(out_w.select(F.col("src").alias("page"), F.lit(True).alias("has_out")),
                        "page", "left").select("page", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint()
+    nodes = checkpointed(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
-    norm = norm.checkpoint()
-    scores = nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    norm = checkpointed(norm)
+    scores = checkpointed(nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")))
     for _ in range(max_iterations):
         dangling = scores.where(~F.col("has_out")).agg(
             F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dm")
@@ -161,14 +162,14 @@ def page_transition_rank(
             .groupBy(F.col("dst").alias("page"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         )
-        nxt = with_single_row(scores.join(flow, "page", "left"), dangling).select(
+        nxt = checkpointed(with_single_row(scores.join(flow, "page", "left"), dangling).select(
             "page",
             "has_out",
             (F.lit((1.0 - damping) / n)
              + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / F.lit(n)))
             .alias("score"),
             F.col("score").alias("_old"),
-        ).checkpoint()
+        ))
         change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         scores = nxt.drop("_old")
         if change < tolerance:

@@ -17,7 +17,7 @@ from eventstrata.functions.envelope import payload_text
 from eventstrata.operators import intake, metrics, refine
 from eventstrata.sources import raw_layer
 from eventstrata.sources.catalog import Lake
-from eventstrata.session import use_utc
+from eventstrata.session import checkpointed, use_utc
 from eventstrata.sources.tables import GOLD_PAGE_LOADS, SILVER_PAGE_LOAD
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -210,7 +210,7 @@ def land_posts(posts: DataFrame, raw_root: str, quarantine_root: str, files_per_
     The classification is checkpointed once, so both writes read the same rows and accepted plus
     rejected equals the posts read.
     """
-    rows = landing_rows(posts).checkpoint()
+    rows = checkpointed(landing_rows(posts))
     accepted = rows.where(F.col("accepted")).select(
         "line",
         F.col("event_name").alias("name"),

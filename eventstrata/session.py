@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -40,3 +40,12 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one job run."""
     return os.path.join(shared_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, with its lineage cut.
+
+    A reliable checkpoint survives the loss of the executors that computed it, unlike a local one.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

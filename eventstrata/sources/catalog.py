@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from eventstrata.session import checkpointed
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -129,5 +131,5 @@ class Lake:
         atomic replace: a failed overwrite leaves the table to be rebuilt from the layer below.
         """
         self.create_table(layer, table, schema)
-        staged = conform(rows, self.schema(layer, table)).checkpoint()
+        staged = checkpointed(conform(rows, self.schema(layer, table)))
         staged.write.insertInto(self.name(layer, table), overwrite=True)

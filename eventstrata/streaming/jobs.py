@@ -21,6 +21,7 @@ from eventstrata.operators import intake, refine, timeline
 from eventstrata.plans.jobs import landing_rows
 from eventstrata.sources import raw_layer
 from eventstrata.sources.tables import BRONZE_PAGE_LOAD, INTAKE_POSTS, SILVER_PAGE_LOAD
+from eventstrata.session import checkpointed
 from eventstrata.streaming.batch_log import BatchLog
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -104,7 +105,7 @@ def start_landing(
     quarantine.ensure()
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.checkpoint()
+        staged = checkpointed(batch)
         ledger.write(
             staged.where(F.col("accepted")).select(
                 "post_seq", "event_name", "event_version", "year", "month", "day", "event_time",
@@ -236,7 +237,7 @@ def start_dedup_posts(posts, state_root, interval=DEFAULT_INTERVAL, available_no
     log.ensure()
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        log.write(first_posts(batch, log.read(before=batch_id)).checkpoint(), batch_id)
+        log.write(checkpointed(first_posts(batch, log.read(before=batch_id))), batch_id)
 
     writer = posts.writeStream.foreachBatch(record).option(
         "checkpointLocation", os.path.join(state_root, "first_posts_checkpoint")
@@ -297,7 +298,7 @@ def start_user_sessions(posts, state_root, gap_seconds=timeline.SESSION_GAP_SECO
         )
         history = loads_log.read(before=batch_id)
         new = first_posts(loads.select("post_seq", "received_at", "body"), history)
-        new_loads = loads.join(new.select("post_seq"), "post_seq", "left_semi").checkpoint()
+        new_loads = checkpointed(loads.join(new.select("post_seq"), "post_seq", "left_semi"))
         loads_log.write(new_loads, batch_id)
         touched = new_loads.select("user_name").distinct()
         all_loads = loads_log.read(before=batch_id + 1).join(touched, "user_name", "left_semi")
@@ -365,13 +366,13 @@ def start_intake_to_gold(posts, raw_root, state_root, interval=DEFAULT_INTERVAL,
                     env.string_field(doc, "$.payload.user_name").alias("user_name"),
                 ).alias("payload"),
             )
-            .checkpoint()
         )
+        rows = checkpointed(rows)
         bronze.write(rows, batch_id)
         mapped = refine.refine_page_loads(rows)
         known = silver.read(before=batch_id).drop("batch_id")
         new = mapped.join(known, [mapped[c].eqNullSafe(known[c]) for c in refine.SILVER_COLUMNS], "left_anti")
-        new = new.checkpoint()
+        new = checkpointed(new)
         silver.write(new, batch_id)
         gold.write(
             new.groupBy(day_start(F.col("event_ts")).alias("date"), "page").agg(
