@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.codec import envelope_line_from_text
 from eventstrata.functions.envelope import payload_text
+from eventstrata.functions.timestamps import utc_date
 from eventstrata.operators import intake, metrics, refine
 from eventstrata.sources import raw_layer
 from eventstrata.sources.catalog import Lake
 from eventstrata.session import checkpointed, use_utc
 from eventstrata.sources.tables import GOLD_PAGE_LOADS, SILVER_PAGE_LOAD
+from pyspark.sql.types import DateType, StructField, StructType
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SILVER_TABLE = "page_load"
 GOLD_TABLE = "page_loads_per_day"
-QUARANTINE = "_quarantine"
+# Partition columns: bronze by the day written in the event time, silver by the UTC event day.
+BRONZE_PARTITION = "written_day"
+SILVER_PARTITION = "event_day"
+SILVER_STORED = StructType([*SILVER_PAGE_LOAD.fields, StructField(SILVER_PARTITION, DateType())])
 
 _SPARK_PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
 
@@ -62,7 +67,28 @@ def load_bronze(spark: SparkSession, lake: Lake, raw_root: str, name: str, versi
     lake.create_layer(BRONZE)
     rows = read_event_type(spark, raw_root, name, version)
     keep = [c for c in ("metadata", "payload") if c in rows.columns]
-    return lake.create_or_append(rows.select(*keep), BRONZE, bronze_table_name(name, version))
+    table = bronze_table_name(name, version)
+    lake.create_or_append(with_written_day(rows.select(*keep)), BRONZE, table, BRONZE_PARTITION)
+    return read_bronze(lake, table)
+
+
+def with_written_day(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with their partition column, the day written in ``metadata.timestamp``."""
+    return bronze.withColumn(BRONZE_PARTITION, written_day(F.col("metadata.timestamp")))
+
+
+def read_bronze(lake: Lake, table: str) -> DataFrame:
+    """A bronze table's rows without the partition column."""
+    return lake.read(BRONZE, table).drop(BRONZE_PARTITION)
+
+
+def read_silver(lake: Lake) -> DataFrame:
+    """The silver table's rows without the partition column."""
+    return lake.read(SILVER, SILVER_TABLE).drop(SILVER_PARTITION)
+
+
+def with_event_day(silver: DataFrame) -> DataFrame:
+    return silver.withColumn(SILVER_PARTITION, utc_date(F.col("event_ts")))
 
 
 def build_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> tuple[DataFrame, dict]:
@@ -74,9 +100,9 @@ def build_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> tuple[Da
     before, after = Observation("bronze_rows"), Observation("silver_rows")
     flat = refine.flatten_page_loads(bronze).observe(before, F.count(F.lit(1)).alias("rows"))
     silver = refine.dedup_rows(flat).observe(after, F.count(F.lit(1)).alias("rows"))
-    lake.overwrite(silver, SILVER, SILVER_TABLE, SILVER_PAGE_LOAD)
+    lake.overwrite(with_event_day(silver), SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION)
     audit = {"rows_in": before.get.get("rows", 0), "rows_out": after.get.get("rows", 0)}
-    return lake.read(SILVER, SILVER_TABLE), audit
+    return read_silver(lake), audit
 
 
 def merge_silver(existing: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -86,11 +112,25 @@ def merge_silver(existing: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def upsert_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:
-    """Merge bronze page loads into the silver table; rerunning changes nothing."""
-    lake.create_table(SILVER, SILVER_TABLE, SILVER_PAGE_LOAD)
-    merged = merge_silver(lake.read(SILVER, SILVER_TABLE), bronze)
-    lake.overwrite(merged, SILVER, SILVER_TABLE, SILVER_PAGE_LOAD)
-    return lake.read(SILVER, SILVER_TABLE)
+    """Merge bronze page loads into the silver table; rerunning changes nothing.
+
+    Only the event days the new rows fall on are read and rewritten: the day list (one value per
+    calendar day) becomes a partition filter on the silver scan, and the merged days replace their
+    partitions while every other day stays untouched.
+    """
+    lake.create_table(SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION)
+    fresh = checkpointed(with_event_day(refine.refine_page_loads(bronze)))
+    days = [r[0] for r in fresh.select(SILVER_PARTITION).distinct().collect()]
+    if not days:
+        return read_silver(lake)
+    day = F.col(SILVER_PARTITION)
+    touched = day.isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | day.isNull()
+    current = lake.read(SILVER, SILVER_TABLE).where(touched)
+    merged = current.unionByName(fresh).dropDuplicates()
+    lake.replace_partitions(merged, SILVER, SILVER_TABLE)
+    return read_silver(lake)
 
 
 def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, mode: str = "overwrite") -> DataFrame:
@@ -154,30 +194,31 @@ def reload_bronze_days(
     """Replace the bronze rows of the written days ``first_day..last_day`` with a fresh load of
     those day folders; rows of other days keep every copy.
 
-    Day folders are selected by partition filters, so only they are read from the raw layer.
+    Bronze is partitioned by written day, so each day of the range replaces just its own
+    partition (emptied when its folder has no lines), and only that day's raw folder is read.
+    Other days are neither read nor rewritten.
     """
     table = bronze_table_name(name, version)
-    current = lake.read(BRONZE, table)
-    day = written_day(F.col("metadata.timestamp"))
-    kept = current.where(day.isNull() | (day < F.lit(first_day)) | (day > F.lit(last_day)))
-    raw = raw_layer.read_raw_layer(spark, raw_root)
-    folder_day = F.make_date("year", "month", "day")
-    fresh_lines = raw.where(
+    data = StructType([f for f in lake.schema(BRONZE, table).fields if f.name != BRONZE_PARTITION])
+    raw = raw_layer.read_raw_layer(spark, raw_root).where(
         (F.col("name") == name) & (F.col("version") == version)
-        & (folder_day >= F.lit(first_day)) & (folder_day <= F.lit(last_day))
     )
-    fresh = fresh_lines.select(
-        F.from_json("line", lake.schema(BRONZE, table).simpleString()).alias("_row")
-    ).select("_row.*")
-    lake.overwrite(kept.unionByName(fresh), BRONZE, table, lake.schema(BRONZE, table))
-    return lake.read(BRONZE, table)
+    day = first_day
+    while day <= last_day:
+        lines = raw.where(
+            (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
+        )
+        fresh = lines.select(F.from_json("line", data.simpleString()).alias("_row")).select("_row.*")
+        lake.replace_partition(fresh, BRONZE, table, BRONZE_PARTITION, day)
+        day += dt.timedelta(days=1)
+    return read_bronze(lake, table)
 
 
 def refresh_all_layers(spark: SparkSession, lake: Lake, raw_root: str) -> DataFrame:
     """Raw to bronze (appended), silver (replaced) and gold (replaced) for ``page_load`` v1."""
     use_utc(spark)
     load_bronze(spark, lake, raw_root, "page_load", "v1")
-    silver, _ = build_silver(spark, lake, lake.read(BRONZE, bronze_table_name("page_load", "v1")))
+    silver, _ = build_silver(spark, lake, read_bronze(lake, bronze_table_name("page_load", "v1")))
     return build_gold(spark, lake, silver)
 
 

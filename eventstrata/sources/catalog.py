@@ -8,6 +8,7 @@ so a new session that finds files but no catalog entry re-attaches them instead
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,13 +89,22 @@ class Lake:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{table}")
 
-    def create_table(self, layer: str, table: str, schema: StructType) -> None:
-        """Declare a Parquet table at its folder if absent; an existing definition is kept."""
+    def create_table(
+        self, layer: str, table: str, schema: StructType, partition_by: str | None = None
+    ) -> None:
+        """Declare a Parquet table at its folder if absent; an existing definition is kept.
+
+        ``partition_by`` names a column of ``schema`` whose values become folders, so jobs can
+        replace single partitions instead of the whole table.
+        """
         self.create_layer(layer)
-        ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        fields = [f for f in schema.fields if f.name != partition_by]
+        fields += [f for f in schema.fields if f.name == partition_by]
+        ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+        partitioned = f" PARTITIONED BY ({_quote(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet "
-            f"LOCATION '{self.location(layer, table)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet"
+            f"{partitioned} LOCATION '{self.location(layer, table)}'"
         )
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -103,14 +113,16 @@ class Lake:
     def schema(self, layer: str, table: str) -> StructType:
         return self.read(layer, table).schema
 
-    def create_or_append(self, rows: DataFrame, layer: str, table: str) -> DataFrame:
+    def create_or_append(
+        self, rows: DataFrame, layer: str, table: str, partition_by: str | None = None
+    ) -> DataFrame:
         """Create the table from the rows' schema on first use, else append.
 
         Rows with a field the table lacks fail with the field names; fields the rows lack load as
         null. Returns the rows as written.
         """
         if not self.exists(layer, table):
-            self.create_table(layer, table, rows.schema)
+            self.create_table(layer, table, rows.schema, partition_by)
         target = self.schema(layer, table)
         extra = new_fields(rows.schema, target)
         if extra:
@@ -123,13 +135,57 @@ class Lake:
         """Append rows, matching columns by position."""
         rows.write.insertInto(self.name(layer, table))
 
-    def overwrite(self, rows: DataFrame, layer: str, table: str, schema: StructType) -> None:
+    def overwrite(
+        self, rows: DataFrame, layer: str, table: str, schema: StructType, partition_by: str | None = None
+    ) -> None:
         """Replace the whole table with rows conformed to its declared schema.
 
         The rows are checkpointed to the shared checkpoint folder first, so a result computed from
         the table itself never reads files that the overwrite is deleting. Plain Parquet has no
         atomic replace: a failed overwrite leaves the table to be rebuilt from the layer below.
         """
-        self.create_table(layer, table, schema)
+        self.create_table(layer, table, schema, partition_by)
+        staged = checkpointed(conform(rows, self.schema(layer, table)))
+        with _overwrite_mode(self.spark, "static"):
+            staged.write.insertInto(self.name(layer, table), overwrite=True)
+
+    def replace_partitions(self, rows: DataFrame, layer: str, table: str) -> None:
+        """Replace exactly the partitions that ``rows`` has values for; all others stay as they are.
+
+        The rows are checkpointed first, as in :meth:`overwrite`.
+        """
         staged = checkpointed(conform(rows, self.schema(layer, table)))
-        staged.write.insertInto(self.name(layer, table), overwrite=True)
+        with _overwrite_mode(self.spark, "dynamic"):
+            staged.write.insertInto(self.name(layer, table), overwrite=True)
+
+    def replace_partition(self, rows: DataFrame, layer: str, table: str, column: str, value) -> None:
+        """Replace one partition, named by value, with ``rows`` (which may be empty)."""
+        data_cols = [f for f in self.schema(layer, table).fields if f.name != column]
+        staged = checkpointed(conform(rows, StructType(data_cols)))
+        view = f"_replace_{uuid.uuid4().hex}"
+        staged.createOrReplaceTempView(view)
+        try:
+            literal = str(value).replace("\\", "\\\\").replace("'", "\\'")
+            cols = ", ".join(_quote(f.name) for f in data_cols)
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(layer, table)} "
+                f"PARTITION ({_quote(column)} = '{literal}') SELECT {cols} FROM {view}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+
+class _overwrite_mode:
+    """Set ``spark.sql.sources.partitionOverwriteMode`` for one insert, then restore it."""
+
+    KEY = "spark.sql.sources.partitionOverwriteMode"
+
+    def __init__(self, spark: SparkSession, mode: str):
+        self.spark, self.mode, self.previous = spark, mode, None
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get(self.KEY)
+        self.spark.conf.set(self.KEY, self.mode)
+
+    def __exit__(self, *exc):
+        self.spark.conf.set(self.KEY, self.previous)

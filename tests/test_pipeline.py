@@ -124,3 +124,27 @@ def test_landing_round_trip(spark):
     assert [(r.name, r.version, r.day) for r in raw] == [("a/b", "v1", 5)]
     assert '"x":1.0' in raw[0].line and '"n":null' in raw[0].line and '"k"' not in raw[0].line
     assert spark.read.parquet(os.path.join(root, "q")).first().reason == "bad_json"
+
+
+def _files(folder):
+    return sorted(
+        os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")
+    )
+
+
+def test_silver_upsert_rewrites_only_touched_days(spark):
+    lake = _lake(spark, "touched")
+    jobs.build_silver(spark, lake, _bronze(spark))
+    location = lake.location(jobs.SILVER, jobs.SILVER_TABLE).removeprefix("file:")
+    untouched = os.path.join(location, "event_day=2024-03-08")
+    before = _files(untouched)
+    assert before
+    late = spark.createDataFrame(
+        [Row(metadata=Row(name="page_load", timestamp="2024-03-05T12:00:00", version="v1"),
+             payload=Row(browser="Edge", page="/about", user_name="u9"))],
+        BRONZE_PAGE_LOAD,
+    )
+    merged = jobs.upsert_silver(spark, lake, late)
+    assert merged.count() == 7
+    assert _files(untouched) == before
+    assert jobs.upsert_silver(spark, lake, late).count() == 7
