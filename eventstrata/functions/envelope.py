@@ -26,15 +26,16 @@ _JSON_INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)$"
 def parse_document(body: Column) -> Column:
     """The body as a variant when it is exactly one JSON value, else null.
 
-    Spark's JSON reader stops after the first complete value, so the body is parsed inside an
-    object wrapper (which fails when anything but ``,`` or ``}`` follows the value) and its element
-    count is taken inside an array wrapper (which fails on a following ``}`` and counts a following
-    ``,``). Only a body with nothing after its value passes both. Repeated keys fail the variant
-    parse.
+    Spark's JSON reader stops after the first complete value and ignores the rest, so the body is
+    parsed as the first element of ``[<body>,0]``. Only a body with nothing after its value gives
+    an array of exactly two elements ending in ``0``: text after the value either breaks the
+    parse, adds elements, or closes the array early. One parse per body; repeated keys fail it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"k":'), body, F.lit("}")))
-    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.when(single, F.variant_get(wrapped, "$.k", "variant"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    single = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_kind(value: Column) -> Column:

@@ -217,23 +217,37 @@ def reject_counts(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 # Retry removal.
+def body_digest(body: F.Column) -> F.Column:
+    """SHA-256 of a body's exact text: equal digests mean equal texts for any practical stream."""
+    return F.sha2(body, 256)
+
+
 def first_posts(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Per distinct body of a batch, its post with the smallest ``post_seq``, unless an earlier
-    batch already emitted that body. Bodies are matched on a 64-bit hash and then exact text."""
-    firsts = batch.groupBy("body").agg(
-        F.min_by(F.struct("post_seq", "received_at"), F.col("post_seq")).alias("p")
-    ).select("p.post_seq", "p.received_at", "body", F.xxhash64("body").alias("_h"))
-    prior = seen.select(F.xxhash64("body").alias("_h"), F.col("body").alias("_seen_body"))
-    fresh = firsts.join(
-        prior, (firsts["_h"] == prior["_h"]) & (firsts["body"] == prior["_seen_body"]), "left_anti"
+    batch already emitted that body.
+
+    Earlier bodies are matched by their stored digest, so each batch reads 32 bytes per past post
+    instead of whole bodies. The per-body minimum is a partial aggregation, so a retry storm of
+    one body stays cheap.
+    """
+    firsts = (
+        batch.groupBy("body")
+        .agg(F.min_by(F.struct("post_seq", "received_at"), F.col("post_seq")).alias("p"))
+        .select("p.post_seq", "p.received_at", "body", body_digest(F.col("body")).alias("body_digest"))
+    )
+    prior = seen.select("body_digest")
+    return firsts.join(prior, "body_digest", "left_anti").select(
+        "post_seq", "received_at", "body", "body_digest"
     )
-    return fresh.select("post_seq", "received_at", "body")
+
+
+FIRST_POSTS = StructType([*INTAKE_POSTS.fields, StructField("body_digest", StringType())])
 
 
 def start_dedup_posts(posts, state_root, interval=DEFAULT_INTERVAL, available_now=False) -> StreamingQuery:
     """Emit the first post of each distinct body once; later retries are dropped."""
     spark = posts.sparkSession
-    log = BatchLog(spark, os.path.join(state_root, "first_posts"), INTAKE_POSTS)
+    log = BatchLog(spark, os.path.join(state_root, "first_posts"), FIRST_POSTS)
     log.ensure()
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -246,13 +260,14 @@ def start_dedup_posts(posts, state_root, interval=DEFAULT_INTERVAL, available_no
 
 
 def deduped_posts(spark: SparkSession, state_root: str) -> DataFrame:
-    return BatchLog(spark, os.path.join(state_root, "first_posts"), INTAKE_POSTS).read().drop("batch_id")
+    log = BatchLog(spark, os.path.join(state_root, "first_posts"), FIRST_POSTS)
+    return log.read().drop("batch_id", "body_digest")
 
 
 # Sessions.
 LOADS = StructType(
     [
-        StructField("body", StringType()),
+        StructField("body_digest", StringType()),
         StructField("user_name", StringType()),
         StructField("event_ts", TimestampType()),
         StructField("page", StringType()),
@@ -298,7 +313,10 @@ def start_user_sessions(posts, state_root, gap_seconds=timeline.SESSION_GAP_SECO
         )
         history = loads_log.read(before=batch_id)
         new = first_posts(loads.select("post_seq", "received_at", "body"), history)
-        new_loads = checkpointed(loads.join(new.select("post_seq"), "post_seq", "left_semi"))
+        new_loads = checkpointed(
+            loads.join(new.select("post_seq", "body_digest"), "post_seq", "left_semi")
+            .withColumn("body_digest", body_digest(F.col("body")))
+        )
         loads_log.write(new_loads, batch_id)
         touched = new_loads.select("user_name").distinct()
         all_loads = loads_log.read(before=batch_id + 1).join(touched, "user_name", "left_semi")
