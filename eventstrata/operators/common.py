@@ -17,3 +17,19 @@ def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
         .drop("_one")
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow batch input over all cores before CPU-heavy per-row work (JSON parsing).
+
+    A scan yields one task per file split, so a table stored as a few large row groups would be
+    parsed by a few tasks while the other cores idle. When the input has fewer partitions than the
+    session's default parallelism it is round-robin repartitioned to that width; an input that is
+    already wide (many files, as on a cluster) and streaming inputs pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    width = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= width:
+        return df
+    return df.repartition(width)

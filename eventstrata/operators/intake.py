@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions import envelope as env
-from eventstrata.operators.common import with_single_row
+from eventstrata.operators.common import spread, with_single_row
 from eventstrata.functions.timestamps import day_start, hour_start, utc_date
 
 
 def classify(posts: DataFrame) -> DataFrame:
-    """Posts with the envelope columns of :func:`eventstrata.functions.envelope.with_envelope`."""
-    return env.with_envelope(posts, "body")
+    """Posts with the envelope columns of :func:`eventstrata.functions.envelope.with_envelope`.
+
+    Parsing dominates the cost of every intake report, so a narrow input is first spread over all
+    cores (:func:`eventstrata.operators.common.spread`).
+    """
+    return env.with_envelope(spread(posts), "body")
 
 
 def accepted(posts: DataFrame) -> DataFrame:

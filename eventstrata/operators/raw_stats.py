@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.envelope import string_field
 from eventstrata.functions.timestamps import event_instant, utc_date
-from eventstrata.operators.common import with_single_row
+from eventstrata.operators.common import spread, with_single_row
 from eventstrata.sources.raw_layer import folder_of, header_columns, lines_under, path_routing
 
 
@@ -144,7 +144,7 @@ def infer_event_schema(lines: DataFrame) -> DataFrame:
     merges those small sets per event type. Integers alone give bigint, integers with fractions
     double, booleans boolean, strings string, any other mix or only nulls string.
     """
-    parsed = lines.select(
+    parsed = spread(lines).select(
         F.get_json_object("line", "$.metadata.name").alias("event_name"),
         F.get_json_object("line", "$.metadata.version").alias("event_version"),
         F.get_json_object("line", "$.payload").alias("payload"),

@@ -243,7 +243,7 @@ def landed_view(rows: DataFrame) -> DataFrame:
     )
 
 
-def land_posts(posts: DataFrame, raw_root: str, quarantine_root: str, files_per_key: int = 8) -> DataFrame:
+def land_posts(posts: DataFrame, raw_root: str, quarantine_root: str, lines_per_file: int = 500_000) -> DataFrame:
     """Validate posts, append accepted events as JSON Lines under ``raw_root`` (one folder per
     name, version, year, month, day) and rejected posts with their reason under
     ``quarantine_root``. Returns the accepted events as landed.
@@ -258,7 +258,7 @@ def land_posts(posts: DataFrame, raw_root: str, quarantine_root: str, files_per_
         F.col("event_version").alias("version"),
         "year", "month", "day",
     )
-    raw_layer.write_raw_layer(accepted, raw_root, files_per_key)
+    raw_layer.write_raw_layer(accepted, raw_root, lines_per_file)
     rows.where(~F.col("accepted")).select("post_seq", "received_at", "body", "reason").write.mode(
         "append"
     ).parquet(quarantine_root)
@@ -268,21 +268,11 @@ def land_posts(posts: DataFrame, raw_root: str, quarantine_root: str, files_per_
 def compact_raw_layer(spark: SparkSession, raw_root: str, out_root: str, lines_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite a raw layer into few large files per folder under a new root.
 
-    Every line keeps its folder; repeated lines stay repeated. The new root is complete before
-    anything points at it, so readers switch from the old files to the new ones in one step, and
-    the old small files stay untouched for the owner's retention policy to remove.
+    Every line keeps its folder; repeated lines stay repeated; each folder gets
+    ``ceil(lines / lines_per_file)`` files. The new root is complete before anything points at it,
+    so readers switch from the old files to the new ones in one step, and the old small files stay
+    untouched for the owner's retention policy to remove.
     """
-    raw = raw_layer.read_raw_layer(spark, raw_root)
-    counts = raw.groupBy(*raw_layer.ROUTING_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    salted = raw.join(counts, raw_layer.ROUTING_KEYS).withColumn(
-        "_part",
-        F.pmod(F.xxhash64("line", "file_path"), F.greatest(F.lit(1), F.ceil(F.col("_n") / lines_per_file))),
-    )
-    (
-        salted.repartition(*[F.col(k) for k in raw_layer.ROUTING_KEYS], F.col("_part"))
-        .select("line", *raw_layer.ROUTING_KEYS)
-        .write.mode("errorifexists")
-        .partitionBy(*raw_layer.ROUTING_KEYS)
-        .text(out_root)
-    )
+    raw = raw_layer.read_raw_layer(spark, raw_root).select("line", *raw_layer.ROUTING_KEYS)
+    raw_layer.write_raw_layer(raw, out_root, lines_per_file)
     return raw_layer.read_raw_layer(spark, out_root)
