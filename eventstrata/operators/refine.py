@@ -10,27 +10,35 @@ from eventstrata.operators.common import with_single_row
 
 SILVER_COLUMNS = ["event_name", "event_version", "event_ts", "page", "user_name", "browser"]
 
-# Silver column -> nested bronze field it is read from.
+# Silver column -> (nested bronze field it is read from, its silver type).
 PAGE_LOAD_MAPPING = {
-    "event_name": "metadata.name",
-    "event_version": "metadata.version",
-    "event_ts": "metadata.timestamp",
-    "page": "payload.page",
-    "user_name": "payload.user_name",
-    "browser": "payload.browser",
+    "event_name": ("metadata.name", "string"),
+    "event_version": ("metadata.version", "string"),
+    "event_ts": ("metadata.timestamp", "timestamp"),
+    "page": ("payload.page", "string"),
+    "user_name": ("payload.user_name", "string"),
+    "browser": ("payload.browser", "string"),
 }
 
 
-def flatten_page_loads(bronze: DataFrame) -> DataFrame:
-    """Each bronze row under the silver names and types, before de-duplication.
+def flatten(rows: DataFrame, mapping: dict[str, tuple[str, str]]) -> DataFrame:
+    """Select nested fields by dotted path under new names and types.
 
-    Only the six leaves are selected, so Parquet reads just those nested fields.
+    A ``timestamp`` column reads event-time text (:func:`event_instant`, null when unreadable);
+    other types are cast with ``try_cast`` (null when the value does not fit). Only the mapped
+    leaves are selected, so Parquet reads just those nested fields.
     """
     cols = []
-    for name, path in PAGE_LOAD_MAPPING.items():
+    for name, (path, kind) in mapping.items():
         value = F.col(path)
-        cols.append((event_instant(value) if name == "event_ts" else value).alias(name))
-    return bronze.select(*cols)
+        typed = event_instant(value) if kind == "timestamp" else value.try_cast(kind)
+        cols.append(typed.alias(name))
+    return rows.select(*cols)
+
+
+def flatten_page_loads(bronze: DataFrame) -> DataFrame:
+    """Each bronze page load under the silver names and types, before de-duplication."""
+    return flatten(bronze, PAGE_LOAD_MAPPING)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
