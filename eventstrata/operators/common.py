@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 
 def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
+    """Attach the columns of a one-row aggregate (such as a table's row count) to every row.
 
-    The single row is broadcast and matched on a constant key, so the plan is a broadcast hash
-    join of a table whose size is fixed at one row.
+    Each column is an uncorrelated scalar subquery: Spark computes it once and uses the value as
+    a constant, so no join is planned and nothing but that single value is shipped.
     """
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-        .drop("_one")
-    )
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def spread(df: DataFrame) -> DataFrame:
