@@ -100,7 +100,9 @@ def build_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> tuple[Da
     before, after = Observation("bronze_rows"), Observation("silver_rows")
     flat = refine.flatten_page_loads(bronze).observe(before, F.count(F.lit(1)).alias("rows"))
     silver = refine.dedup_rows(flat).observe(after, F.count(F.lit(1)).alias("rows"))
-    lake.overwrite(with_event_day(silver), SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION)
+    lake.overwrite(
+        with_event_day(silver), SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION, reads_target=False
+    )
     audit = {"rows_in": before.get.get("rows", 0), "rows_out": after.get.get("rows", 0)}
     return read_silver(lake), audit
 
@@ -141,7 +143,7 @@ def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, mode: str = "
     """
     fresh = metrics.page_loads_per_day(silver)
     if mode == "overwrite":
-        lake.overwrite(fresh, GOLD, GOLD_TABLE, GOLD_PAGE_LOADS)
+        lake.overwrite(fresh, GOLD, GOLD_TABLE, GOLD_PAGE_LOADS, reads_target=False)
     elif mode == "append":
         lake.create_table(GOLD, GOLD_TABLE, GOLD_PAGE_LOADS)
         lake.insert(fresh, GOLD, GOLD_TABLE)

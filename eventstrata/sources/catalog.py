@@ -136,16 +136,26 @@ class Lake:
         rows.write.insertInto(self.name(layer, table))
 
     def overwrite(
-        self, rows: DataFrame, layer: str, table: str, schema: StructType, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        layer: str,
+        table: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        reads_target: bool = True,
     ) -> None:
         """Replace the whole table with rows conformed to its declared schema.
 
-        The rows are checkpointed to the shared checkpoint folder first, so a result computed from
-        the table itself never reads files that the overwrite is deleting. Plain Parquet has no
-        atomic replace: a failed overwrite leaves the table to be rebuilt from the layer below.
+        When the rows are computed from the table itself (``reads_target``), they are checkpointed
+        to the shared checkpoint folder first, so the overwrite never deletes files it is still
+        reading; rows built from another layer are written directly, in one pass. Plain Parquet
+        has no atomic replace: a failed overwrite leaves the table to be rebuilt from the layer
+        below.
         """
         self.create_table(layer, table, schema, partition_by)
-        staged = checkpointed(conform(rows, self.schema(layer, table)))
+        staged = conform(rows, self.schema(layer, table))
+        if reads_target:
+            staged = checkpointed(staged)
         with _overwrite_mode(self.spark, "static"):
             staged.write.insertInto(self.name(layer, table), overwrite=True)
 
