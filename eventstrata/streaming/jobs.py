@@ -389,10 +389,13 @@ def start_intake_to_gold(posts, raw_root, state_root, interval=DEFAULT_INTERVAL,
         bronze.write(rows, batch_id)
         mapped = refine.refine_page_loads(rows)
         known = silver.read(before=batch_id).drop("batch_id")
-        lo, hi = mapped.agg(F.min("event_ts"), F.max("event_ts")).first()
+        micros = F.unix_micros("event_ts")
+        lo, hi = mapped.agg(F.min(micros), F.max(micros)).first()
         in_range = F.col("event_ts").isNull()
         if lo is not None:
-            in_range = in_range | F.col("event_ts").between(F.lit(lo), F.lit(hi))
+            in_range = in_range | F.col("event_ts").between(
+                F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
+            )
         # Only rows in the batch's event-time range can repeat it; the range filter reaches the
         # Parquet scan, so row groups of other times are skipped by their statistics.
         known = known.where(in_range)
