@@ -79,3 +79,17 @@ def test_sessions_reopen_with_late_loads(spark):
     assert [(r.session_start, r.session_end, r.loads) for r in sessions] == [
         (dt.datetime(2026, 3, 10, 10), dt.datetime(2026, 3, 10, 11), 3)
     ]
+    _wave(spark, incoming, "w3", [
+        (4, arrival, _body("2026-03-10T10:15:00", "/cart")),
+        (5, arrival, _body("2026-03-10T10:30:00", "/about")),
+        (6, arrival, _body("2026-03-10T11:31:00", "/home")),
+        (7, arrival, _body("2026-03-10T09:30:00", "/home", user="u2")),
+    ])
+    stream.start_user_sessions(source(), root, available_now=True)
+    stream.start_user_sessions(source(), root, available_now=True)
+    sessions = sorted(tuple(r) for r in stream.user_sessions(spark, root).collect())
+    assert sessions == [
+        ("u1", dt.datetime(2026, 3, 10, 10), dt.datetime(2026, 3, 10, 11), 4),
+        ("u1", dt.datetime(2026, 3, 10, 11, 31), dt.datetime(2026, 3, 10, 11, 31), 1),
+        ("u2", dt.datetime(2026, 3, 10, 9, 30), dt.datetime(2026, 3, 10, 9, 30), 1),
+    ]
