@@ -222,50 +222,59 @@ def body_digest(body: F.Column) -> F.Column:
     return F.sha2(body, 256)
 
 
-def first_posts(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Per distinct body of a batch, its post with the smallest ``post_seq``, unless an earlier
-    batch already emitted that body.
-
-    Earlier bodies are matched by their stored digest, so each batch reads 32 bytes per past post
-    instead of whole bodies. The per-body minimum is a partial aggregation, so a retry storm of
-    one body stays cheap.
+def _first_post_of_body():
+    """State function for :func:`first_post_stream`: emit a body's first post once, ever."""
+
+    def first_post(key, batches, state):
+        if state.exists:
+            return
+        best = None
+        for rows in batches:
+            candidate = rows.loc[[rows["post_seq"].idxmin()]]
+            if best is None or candidate["post_seq"].iloc[0] < best["post_seq"].iloc[0]:
+                best = candidate
+        state.update((True,))
+        yield best[["post_seq", "received_at", "body"]]
+
+    return first_post
+
+
+def first_post_stream(posts: DataFrame) -> DataFrame:
+    """The stream of first posts: per distinct body, its post with the smallest ``post_seq``,
+    emitted in the first batch that holds the body; later retries are dropped.
+
+    Bodies are keyed by their SHA-256 digest in Spark's state store, so each batch touches only
+    the keys it holds, whatever the stream's history. No watermark is set: a retry may come at
+    any time, so every seen body keeps a one-flag state.
     """
-    firsts = (
-        batch.groupBy("body")
-        .agg(F.min_by(F.struct("post_seq", "received_at"), F.col("post_seq")).alias("p"))
-        .select("p.post_seq", "p.received_at", "body", body_digest(F.col("body")).alias("body_digest"))
-    )
-    prior = seen.select("body_digest")
-    return firsts.join(prior, "body_digest", "left_anti").select(
-        "post_seq", "received_at", "body", "body_digest"
+    return (
+        posts.withColumn("body_digest", body_digest(F.col("body")))
+        .groupBy("body_digest")
+        .applyInPandasWithState(
+            _first_post_of_body(),
+            outputStructType=INTAKE_POSTS,
+            stateStructType="seen boolean",
+            outputMode="append",
+            timeoutConf="NoTimeout",
+        )
     )
 
 
-FIRST_POSTS = StructType([*INTAKE_POSTS.fields, StructField("body_digest", StringType())])
-
-
 def start_dedup_posts(posts, state_root, interval=DEFAULT_INTERVAL, available_now=False) -> StreamingQuery:
-    """Emit the first post of each distinct body once; later retries are dropped."""
-    spark = posts.sparkSession
-    log = BatchLog(spark, os.path.join(state_root, "first_posts"), FIRST_POSTS)
-    log.ensure()
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        log.write(checkpointed(first_posts(batch, log.read(before=batch_id))), batch_id)
-
-    writer = posts.writeStream.foreachBatch(record).option(
-        "checkpointLocation", os.path.join(state_root, "first_posts_checkpoint")
+    """Emit the first post of each distinct body once, into a Parquet file sink (exactly-once)."""
+    writer = (
+        first_post_stream(posts)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(state_root, "first_posts_checkpoint"))
     )
-    return _await([_trigger(writer, available_now, interval).start()], available_now)[0]
+    return _await([_trigger(writer, available_now, interval).start(os.path.join(state_root, "first_posts"))], available_now)[0]
 
 
 def deduped_posts(spark: SparkSession, state_root: str) -> DataFrame:
-    log = BatchLog(spark, os.path.join(state_root, "first_posts"), FIRST_POSTS)
-    return log.read().drop("batch_id", "body_digest")
+    return spark.read.schema(INTAKE_POSTS).parquet(os.path.join(state_root, "first_posts"))
 
 
 # Sessions.
-SEEN_BODIES = StructType([StructField("body_digest", StringType())])
 SESSIONS = StructType(
     [
         StructField("user_name", StringType()),
@@ -313,38 +322,28 @@ def start_user_sessions(posts, state_root, gap_seconds=timeline.SESSION_GAP_SECO
     """Sessionize users' page loads continuously, late loads included.
 
     A session is an interval with a load count, and adding loads can only extend sessions or join
-    neighbours, never split one. So each batch takes its new loads (a retried body once), reads
+    neighbours, never split one. So each batch takes its new loads (first posts only, from
+    :func:`first_post_stream`, so a retried body counts once), reads
     only the stored sessions of the same users that lie within the gap of the span of their new
     loads, merges the two (:func:`merge_sessions`), writes the merged sessions and marks the stored
     ones they replace. Work per batch follows the new loads, not the users' history, and a user
     with one endless session contributes one stored row.
     """
     spark = posts.sparkSession
-    seen = BatchLog(spark, os.path.join(state_root, "seen_bodies"), SEEN_BODIES)
     sessions_log = BatchLog(spark, os.path.join(state_root, "sessions"), SESSIONS)
     replaced_log = BatchLog(spark, os.path.join(state_root, "replaced_sessions"), REPLACED)
-    for log in (seen, sessions_log, replaced_log):
+    for log in (sessions_log, replaced_log):
         log.ensure()
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
 
     def record(batch: DataFrame, batch_id: int) -> None:
         doc = F.col("doc")
-        loads = (
+        new = checkpointed(
             intake.classify(batch)
             .where(F.col("accepted") & (F.col("event_name") == "page_load"))
-            .select(
-                "post_seq", "received_at", "body", "event_ts",
-                env.string_field(doc, "$.payload.user_name").alias("user_name"),
-            )
+            .select("event_ts", env.string_field(doc, "$.payload.user_name").alias("user_name"))
             .where(F.col("user_name").isNotNull())
         )
-        firsts = first_posts(loads.select("post_seq", "received_at", "body"), seen.read(before=batch_id))
-        new = checkpointed(
-            loads.join(firsts.select("post_seq", "body_digest"), "post_seq").select(
-                "user_name", "event_ts", "body_digest"
-            )
-        )
-        seen.write(new, batch_id)
         spans = new.groupBy("user_name").agg(F.min("event_ts").alias("_lo"), F.max("event_ts").alias("_hi"))
         live = current_sessions(spark, state_root, before=batch_id)
         near = checkpointed(
@@ -362,7 +361,7 @@ def start_user_sessions(posts, state_root, gap_seconds=timeline.SESSION_GAP_SECO
         sessions_log.write(merged, batch_id)
         replaced_log.write(near, batch_id)
 
-    writer = posts.writeStream.foreachBatch(record).option(
+    writer = first_post_stream(posts).writeStream.foreachBatch(record).option(
         "checkpointLocation", os.path.join(state_root, "sessions_checkpoint")
     )
     return _await([_trigger(writer, available_now, interval).start()], available_now)[0]
