@@ -9,12 +9,17 @@ from eventstrata.plans import runs
 from eventstrata.sources import tables
 from tests.envelope_rules import classify, parse_instant
 
-SCALE = "sf0.01"
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def scale(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def intake(spark, data_root):
-    rows = tables.intake_posts(spark, f"{data_root}/{SCALE}").collect()
+def intake(spark, data_root, scale):
+    rows = tables.intake_posts(spark, f"{data_root}/{scale}").collect()
     out = []
     for r in rows:
         reason, _ = classify(r.body)
@@ -34,13 +39,13 @@ def _landed_want(intake):
 
 
 @pytest.mark.parametrize("job", ["land_intake_batch", "land_intake_stream"])
-def test_landing_runs(spark, data_root, intake, job):
+def test_landing_runs(spark, data_root, intake, job, scale):
     got = {r.post_seq: (*tuple(r)[1:7], json.loads(r.payload))
-           for r in getattr(runs, f"run_{job}")(spark, f"{data_root}/{SCALE}").collect()}
+           for r in getattr(runs, f"run_{job}")(spark, f"{data_root}/{scale}").collect()}
     assert got == _landed_want(intake)
 
 
-def test_streaming_counts(spark, data_root, intake):
+def test_streaming_counts(spark, data_root, intake, scale):
     pages = Counter()
     rejects = Counter()
     for r, reason, doc, ts in intake:
@@ -50,22 +55,22 @@ def test_streaming_counts(spark, data_root, intake):
         if reason is not None:
             received = r.received_at.replace(tzinfo=None)
             rejects[(received.replace(minute=0, second=0, microsecond=0), reason)] += 1
-    got = {(r.date, r.page): r.posts for r in runs.run_streaming_page_counts(spark, f"{data_root}/{SCALE}").collect()}
+    got = {(r.date, r.page): r.posts for r in runs.run_streaming_page_counts(spark, f"{data_root}/{scale}").collect()}
     assert got == dict(pages)
-    got = {(r.hour, r.reason): r.posts for r in runs.run_streaming_reject_counts(spark, f"{data_root}/{SCALE}").collect()}
+    got = {(r.hour, r.reason): r.posts for r in runs.run_streaming_reject_counts(spark, f"{data_root}/{scale}").collect()}
     assert got == dict(rejects)
 
 
-def test_streaming_dedup(spark, data_root, intake):
+def test_streaming_dedup(spark, data_root, intake, scale):
     first = {}
     for r, _, _, _ in intake:
         if r.body not in first or r.post_seq < first[r.body]:
             first[r.body] = r.post_seq
-    got = [r.post_seq for r in runs.run_streaming_dedup_posts(spark, f"{data_root}/{SCALE}").collect()]
+    got = [r.post_seq for r in runs.run_streaming_dedup_posts(spark, f"{data_root}/{scale}").collect()]
     assert sorted(got) == sorted(first.values())
 
 
-def test_streaming_sessions_and_gold(spark, data_root, intake):
+def test_streaming_sessions_and_gold(spark, data_root, intake, scale):
     seen = set()
     loads = defaultdict(list)
     gold_rows = set()
@@ -93,9 +98,9 @@ def test_streaming_sessions_and_gold(spark, data_root, intake):
             n += 1
             prev = t
         want.add((user, start, prev, n))
-    got = {tuple(r) for r in runs.run_streaming_user_sessions(spark, f"{data_root}/{SCALE}").collect()}
+    got = {tuple(r) for r in runs.run_streaming_user_sessions(spark, f"{data_root}/{scale}").collect()}
     assert got == want
     gold = Counter((row[2].replace(hour=0, minute=0, second=0, microsecond=0) if row[2] else None, row[3])
                    for row in gold_rows)
-    got = {(r.date, r.page): r.page_load_count for r in runs.run_intake_to_gold_stream(spark, f"{data_root}/{SCALE}").collect()}
+    got = {(r.date, r.page): r.page_load_count for r in runs.run_intake_to_gold_stream(spark, f"{data_root}/{scale}").collect()}
     assert got == dict(gold)
