@@ -26,6 +26,14 @@ def _int(text: Column, pos: int, length: int) -> Column:
     return F.substring(text, pos, length).try_cast("int")
 
 
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of year, month and day numbers, or null when they name no real date (never raises,
+    unlike ``make_date`` under ANSI mode)."""
+    first = F.make_date(year, F.when((month >= 1) & (month <= 12), month), F.lit(1))
+    real = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(real, F.date_add(first, day - 1))
+
+
 def event_instant(text: Column) -> Column:
     """The instant an event-time text names, or null when it is not a readable, real date and time.
 
@@ -35,9 +43,7 @@ def event_instant(text: Column) -> Column:
     """
     n = F.length(text)
     has_time = n > 10
-    first_of_month = F.make_date(_int(text, 1, 4), _int(text, 6, 2), F.lit(1))
-    day = _int(text, 9, 2)
-    real_day = day <= F.dayofmonth(F.last_day(first_of_month))
+    date = calendar_date(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2))
     has_seconds = has_time & (F.substring(text, 17, 1) == ":")
     zulu = has_time & text.endswith("Z")
     sign_char = F.substring(text, -6, 1)
@@ -47,7 +53,7 @@ def event_instant(text: Column) -> Column:
         has_seconds & (F.substring(text, 20, 1) == "."),
         F.substring(text, F.lit(21), n - offset_len - 20),
     )
-    fraction = F.coalesce(F.rpad(fraction_text, 6, "0").cast("long"), F.lit(0))
+    fraction = F.coalesce(F.rpad(fraction_text, 6, "0").try_cast("long"), F.lit(0))
     seconds = (
         F.when(has_time, _int(text, 12, 2) * 3600 + _int(text, 15, 2) * 60).otherwise(0)
         + F.when(has_seconds, _int(text, 18, 2)).otherwise(0)
@@ -57,13 +63,12 @@ def event_instant(text: Column) -> Column:
         F.when(sign_char == "-", -1).otherwise(1)
         * (_int(F.substring(text, -5, 5), 1, 2) * 3600 + _int(F.substring(text, -5, 5), 4, 2) * 60),
     ).otherwise(0)
-    days = F.unix_date(first_of_month) + day - 1
     micros = (
-        days.cast("long") * F.lit(MICROS_PER_DAY)
+        F.unix_date(date).cast("long") * F.lit(MICROS_PER_DAY)
         + (seconds - offset).cast("long") * F.lit(MICROS_PER_SECOND)
         + fraction
     )
-    return F.when(text.rlike(EVENT_TIME_PATTERN) & real_day, F.timestamp_micros(micros))
+    return F.when(text.rlike(EVENT_TIME_PATTERN) & date.isNotNull(), F.timestamp_micros(micros))
 
 
 def written_date(text: Column) -> tuple[Column, Column, Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventstrata.functions.envelope import string_field
-from eventstrata.functions.timestamps import event_instant, utc_date
+from eventstrata.functions.timestamps import calendar_date, event_instant, utc_date
 from eventstrata.operators.common import spread, with_single_row
 from eventstrata.sources.raw_layer import folder_of, header_columns, lines_under, path_routing
 
@@ -43,7 +43,7 @@ def raw_day_vs_utc_day(lines: DataFrame) -> DataFrame:
         lines.select(
             "path",
             "line_no",
-            F.make_date(route["year"], route["month"], route["day"]).alias("folder_date"),
+            calendar_date(route["year"], route["month"], route["day"]).alias("folder_date"),
             utc_date(event_instant(stamp)).alias("utc_date"),
         )
         .where(F.col("utc_date").isNotNull() & (F.col("folder_date") != F.col("utc_date")))
