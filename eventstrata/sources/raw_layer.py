@@ -25,9 +25,9 @@ def path_routing(path: Column) -> dict[str, Column]:
     return {
         "name": F.regexp_extract(path, _PATH_PATTERN, 1),
         "version": F.regexp_extract(path, _PATH_PATTERN, 2),
-        "year": F.regexp_extract(path, _PATH_PATTERN, 3).cast("int"),
-        "month": F.regexp_extract(path, _PATH_PATTERN, 4).cast("int"),
-        "day": F.regexp_extract(path, _PATH_PATTERN, 5).cast("int"),
+        "year": F.regexp_extract(path, _PATH_PATTERN, 3).try_cast("int"),
+        "month": F.regexp_extract(path, _PATH_PATTERN, 4).try_cast("int"),
+        "day": F.regexp_extract(path, _PATH_PATTERN, 5).try_cast("int"),
     }
 
 
