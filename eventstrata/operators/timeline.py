@@ -1,10 +1,12 @@
 """Per-user timelines: sessions, page transitions, funnels and transition rank.
 
 A user's loads are ordered by time. One user may send a third of all rows (monitoring probes), so a
-timeline is never sorted in one task: it is cut into fixed time buckets, each bucket is ordered on
-its own, and a small per-bucket summary (one row per user and bucket) carries the last load of the
-previous bucket and the number of sessions started before it. Bucket boundaries are therefore
-invisible in the results.
+timeline is never sorted in one task: it is cut into fixed time buckets no wider than the session
+gap. Two loads in one bucket are then always less than a gap apart, so a session can only start at
+a bucket's first load, and sessions follow from one small summary row per user and bucket (first
+load, last load, count) -- a hash aggregation with map-side combining, whatever a user's volume.
+Where the previous load of every row is needed (transitions, gap statistics), each bucket is
+ordered on its own and the summary carries the previous bucket's last load across the edge.
 """
 
 from __future__ import annotations
@@ -25,6 +27,49 @@ def _gap_exceeded(ts: F.Column, prev_ts: F.Column, gap_seconds: int) -> F.Column
     return (F.unix_micros(ts) - F.unix_micros(prev_ts)) > F.lit(gap_seconds * 1_000_000)
 
 
+def _with_bucket(events: DataFrame, ts: str, width_seconds: int) -> DataFrame:
+    return events.withColumn("_b", F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)))
+
+
+def bucket_sessions(
+    events: DataFrame,
+    key: str = "user_name",
+    ts: str = "event_ts",
+    tie: str | None = None,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """One row per key and non-empty bucket: first and last load (as (ts, tie) structs), loads,
+    the previous bucket's last load (``_carry``), whether the bucket's first load starts a session
+    (``_start``) and the session number the bucket's loads belong to (``_session``).
+
+    Buckets are at most ``gap_seconds`` wide, so only a bucket's first load can start a session.
+    """
+    width = min(gap_seconds, bucket_seconds)
+    bucketed = _with_bucket(events, ts, width).groupBy(key, "_b")
+    if tie:
+        point = F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"))
+        summary = bucketed.agg(
+            F.min(point).alias("_first"), F.max(point).alias("_last"), F.count(F.lit(1)).alias("_n")
+        )
+    else:
+        # Plain timestamps keep the aggregation hash-based (struct extremes need a sort).
+        summary = bucketed.agg(
+            F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_n")
+        ).select(
+            key, "_b", "_n",
+            F.struct(F.col("_lo").alias("ts"), F.lit(None).cast("string").alias("tie")).alias("_first"),
+            F.struct(F.col("_hi").alias("ts"), F.lit(None).cast("string").alias("tie")).alias("_last"),
+        )
+    by_key = Window.partitionBy(key).orderBy("_b")
+    summary = summary.withColumn("_carry", F.lag("_last").over(by_key))
+    starts = F.col("_carry").isNull() | _gap_exceeded(F.col("_first.ts"), F.col("_carry.ts"), gap_seconds)
+    return summary.withColumn("_start", starts).withColumn(
+        "_session",
+        F.sum(F.col("_start").cast("int")).over(by_key.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+
+
 def sessionize(
     events: DataFrame,
     key: str = "user_name",
@@ -39,50 +84,22 @@ def sessionize(
     Rows are ordered by ``ts`` then ``tie``. A session starts at the first load and at every load
     more than ``gap_seconds`` after the previous one; equal times share a session.
     """
+    width = min(gap_seconds, bucket_seconds)
     tie_col = F.col(tie) if tie else F.lit(None).cast("string")
-    b = events.withColumn("_b", F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)))
-    b = b.withColumn("_tie", tie_col)
+    b = _with_bucket(events, ts, width).withColumn("_tie", tie_col)
     in_bucket = Window.partitionBy(key, "_b").orderBy(F.col(ts), F.col("_tie"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_prev = F.lag(F.struct(F.col(ts).alias("ts"), F.col("_tie").alias("tie"))).over(in_bucket)
-    b = b.withColumn("_lprev", local_prev)
-    inner_start = F.when(
-        F.col("_lprev").isNotNull() & _gap_exceeded(F.col(ts), F.col("_lprev.ts"), gap_seconds), 1
-    ).otherwise(0)
-    b = b.withColumn("_inner", inner_start).withColumn("_cum", F.sum("_inner").over(running))
-
-    summary = b.groupBy(key, "_b").agg(
-        F.min(F.struct(F.col(ts).alias("ts"), F.col("_tie").alias("tie"))).alias("_first"),
-        F.max(F.struct(F.col(ts).alias("ts"), F.col("_tie").alias("tie"))).alias("_last"),
-        F.sum("_inner").alias("_inner_starts"),
+    b = b.withColumn("_lprev", F.lag(F.struct(F.col(ts).alias("ts"), F.col("_tie").alias("tie"))).over(in_bucket))
+    summary = bucket_sessions(events, key, ts, tie, gap_seconds, bucket_seconds).select(
+        key, "_b", "_carry", "_start", "_session"
     )
-    by_key = Window.partitionBy(key).orderBy("_b")
-    summary = summary.withColumn("_carry", F.lag("_last").over(by_key))
-    summary = summary.withColumn(
-        "_first_start",
-        F.when(
-            F.col("_carry").isNull() | _gap_exceeded(F.col("_first.ts"), F.col("_carry.ts"), gap_seconds),
-            1,
-        ).otherwise(0),
-    )
-    starts = F.col("_inner_starts") + F.col("_first_start")
-    summary = summary.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(starts).over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select(key, "_b", "_carry", "_first_start", "_offset")
-
     joined = b.join(summary, [key, "_b"])
     prev = F.coalesce(F.col("_lprev"), F.col("_carry"))
     return joined.select(
         *[F.col(c) for c in events.columns],
         prev["ts"].alias("prev_ts"),
         prev["tie"].alias("prev_tie"),
-        F.when(F.col("_lprev").isNull(), F.col("_first_start") == 1)
-        .otherwise(F.col("_inner") == 1)
-        .alias("is_start"),
-        (F.col("_offset") + F.col("_first_start") + F.col("_cum")).cast("int").alias("session_no"),
+        (F.col("_lprev").isNull() & F.col("_start")).alias("is_start"),
+        F.col("_session").cast("int").alias("session_no"),
     )
 
 
@@ -94,13 +111,35 @@ def _timeline_rows(silver: DataFrame, need_page: bool = False) -> DataFrame:
 
 
 def user_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per user session: number, first and last load, loads and distinct pages."""
-    rows = sessionize(_timeline_rows(silver), gap_seconds=gap_seconds)
-    return rows.groupBy("user_name", "session_no").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("loads"),
-        F.countDistinct("page").alias("distinct_pages"),
+    """One row per user session: number, first and last load, loads and distinct pages.
+
+    Built from the bucket summary: session bounds and counts are sums over buckets, and distinct
+    pages come from (user, bucket, page) partial aggregates joined to the buckets' session numbers,
+    so no raw row is sorted or joined.
+    """
+    rows = _timeline_rows(silver)
+    summary = bucket_sessions(rows, gap_seconds=gap_seconds)
+    width = min(gap_seconds, BUCKET_SECONDS)
+    sessions = summary.groupBy("user_name", "_session").agg(
+        F.min("_first.ts").alias("session_start"),
+        F.max("_last.ts").alias("session_end"),
+        F.sum("_n").alias("loads"),
+    )
+    pages = (
+        _with_bucket(rows.where(F.col("page").isNotNull()), "event_ts", width)
+        .select("user_name", "_b", "page")
+        .distinct()
+        .join(summary.select("user_name", "_b", "_session"), ["user_name", "_b"])
+        .groupBy("user_name", "_session")
+        .agg(F.countDistinct("page").alias("distinct_pages"))
+    )
+    return sessions.join(pages, ["user_name", "_session"], "left").select(
+        "user_name",
+        F.col("_session").cast("int").alias("session_no"),
+        "session_start",
+        "session_end",
+        "loads",
+        F.coalesce("distinct_pages", F.lit(0)).alias("distinct_pages"),
     )
 
 
