@@ -75,6 +75,7 @@ def start_landing(
     state_root: str,
     interval: str = DEFAULT_INTERVAL,
     available_now: bool = False,
+    files_per_key: int = 4,
 ) -> list[StreamingQuery]:
     """Land accepted posts as JSON Lines under ``raw_root`` (one folder per name, version, year,
     month, day) on every trigger; quarantine rejected posts with their reason; keep a ledger of
@@ -86,11 +87,18 @@ def start_landing(
     """
     spark = posts.sparkSession
     rows = landing_rows(posts)
-    lines = rows.where(F.col("accepted")).select(
-        "line",
-        F.col("event_name").alias("name"),
-        F.col("event_version").alias("version"),
-        "year", "month", "day",
+    # One writer per routing key and salt value: a batch writes at most ``files_per_key`` files per
+    # key, however many tasks read it, and a hot day still has several writers.
+    salt = F.pmod(F.xxhash64("line"), F.lit(files_per_key))
+    lines = (
+        rows.where(F.col("accepted"))
+        .select(
+            "line",
+            F.col("event_name").alias("name"),
+            F.col("event_version").alias("version"),
+            "year", "month", "day",
+        )
+        .repartition(*[F.col(k) for k in raw_layer.ROUTING_KEYS], salt)
     )
     raw_writer = (
         lines.writeStream.format("text")
