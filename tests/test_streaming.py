@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from eventstrata.session import fresh_dir
 from eventstrata.sources.tables import INTAKE_POSTS
