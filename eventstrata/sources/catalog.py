@@ -110,6 +110,19 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
+    def partition_columns(self, layer: str, table: str) -> list[str]:
+        return [
+            c.name
+            for c in self.spark.catalog.listColumns(f"{self.namespace(layer)}.{table}")
+            if c.isPartition
+        ]
+
+    def _balanced(self, rows: DataFrame, layer: str, table: str) -> DataFrame:
+        """Rows ready to write: the ``rebalance`` hint lets adaptive execution size the write
+        tasks, merging small ones and splitting a skewed (hot) partition value over several, so a
+        quiet day becomes one file and a huge day several, instead of one file per task and day."""
+        return rows.hint("rebalance", *self.partition_columns(layer, table))
+
     def schema(self, layer: str, table: str) -> StructType:
         return self.read(layer, table).schema
 
@@ -128,12 +141,12 @@ class Lake:
         if extra:
             raise SchemaMismatch(f"fields not in {layer}.{table}: {', '.join(sorted(extra))}")
         written = conform(rows, target)
-        written.write.insertInto(self.name(layer, table))
+        self._balanced(written, layer, table).write.insertInto(self.name(layer, table))
         return written
 
     def insert(self, rows: DataFrame, layer: str, table: str) -> None:
         """Append rows, matching columns by position."""
-        rows.write.insertInto(self.name(layer, table))
+        self._balanced(rows, layer, table).write.insertInto(self.name(layer, table))
 
     def overwrite(
         self,
@@ -157,7 +170,7 @@ class Lake:
         if reads_target:
             staged = checkpointed(staged)
         with _overwrite_mode(self.spark, "static"):
-            staged.write.insertInto(self.name(layer, table), overwrite=True)
+            self._balanced(staged, layer, table).write.insertInto(self.name(layer, table), overwrite=True)
 
     def replace_partitions(self, rows: DataFrame, layer: str, table: str) -> None:
         """Replace exactly the partitions that ``rows`` has values for; all others stay as they are.
@@ -166,7 +179,7 @@ class Lake:
         """
         staged = checkpointed(conform(rows, self.schema(layer, table)))
         with _overwrite_mode(self.spark, "dynamic"):
-            staged.write.insertInto(self.name(layer, table), overwrite=True)
+            self._balanced(staged, layer, table).write.insertInto(self.name(layer, table), overwrite=True)
 
     def replace_partition(self, rows: DataFrame, layer: str, table: str, column: str, value) -> None:
         """Replace one partition, named by value, with ``rows`` (which may be empty)."""
