@@ -72,22 +72,29 @@ def write_raw_layer(events: DataFrame, root: str, lines_per_file: int = 500_000)
     )
 
 
+_PARTITION_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
+
+
 def read_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """All lines of a raw folder with their routing columns and file path.
 
-    The routing columns are declared, so ``01`` stays text-equal to what was written and filters on
-    them prune folders before any file is listed below them.
+    Works for folders written by batch jobs and by the streaming file sink (whose log then lists
+    the committed files). Partition values are read as text, so a version such as ``2026.1`` or a
+    name of digits is never retyped, and only year, month and day become numbers; filters on the
+    routing columns prune folders before their files are read.
     """
-    schema = "value string, name string, version string, year int, month int, day int"
-    return (
-        spark.read.schema(schema)
-        .option("basePath", root)
-        .text(root)
-        .select(
-            F.col("value").alias("line"),
-            *ROUTING_KEYS,
-            F.col("_metadata.file_path").alias("file_path"),
-        )
+    previous = spark.conf.get(_PARTITION_TYPES)
+    spark.conf.set(_PARTITION_TYPES, "false")
+    try:
+        lines = spark.read.option("basePath", root).text(root)
+    finally:
+        spark.conf.set(_PARTITION_TYPES, previous)
+    return lines.select(
+        F.col("value").alias("line"),
+        "name",
+        "version",
+        *[F.col(k).try_cast("int").alias(k) for k in ("year", "month", "day")],
+        F.col("_metadata.file_path").alias("file_path"),
     )
 
 

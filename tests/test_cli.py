@@ -21,3 +21,31 @@ def test_land_refresh_and_query(spark, data_root):
     report = cli.run(["report", "daily_active_users", "--tables", f"{data_root}/sf0.001"], spark)
     assert report.count() > 0
     assert os.path.isdir(os.path.join(root.removeprefix("file:"), "raw"))
+
+
+def test_stream_and_maintenance_commands(spark, data_root):
+    root = fresh_dir(spark, "cli2")
+    base = ["--root", root, "--prefix", "cli2_"]
+    folder = f"{data_root}/sf0.001"
+    # The stream reads only the intake table's file from the folder.
+    posts_dir = os.path.join(root.removeprefix("file:"), "incoming")
+    spark.read.parquet(tables.table_path(folder, "intake_posts")).write.parquet(posts_dir)
+    report = cli.run(base + ["stream-land", "--posts-folder", posts_dir, "--once"], spark)
+    landed = report.agg({"n_events": "sum"}).first()[0]
+    assert landed > 0
+    bronze = cli.run(base + ["bronze"], spark)
+    n_bronze = bronze.count()
+    assert 0 < n_bronze <= landed
+    cli.run(base + ["bronze-incremental"], spark)
+    cli.run(base + ["bronze-incremental"], spark)
+    incremental = spark.read.parquet(os.path.join(root, "bronze_incremental", "page_load_v1"))
+    assert incremental.count() == n_bronze
+    reloaded = cli.run(base + ["reload-days", "--first", "2026-03-10", "--last", "2026-03-12"], spark)
+    assert reloaded.count() == n_bronze
+    silver = cli.run(base + ["silver"], spark)
+    assert cli.run(base + ["upsert-silver"], spark).count() == silver.count()
+    cli.run(base + ["gold"], spark)
+    doubled = cli.run(base + ["gold", "--append"], spark)
+    assert doubled.agg({"page_load_count": "sum"}).first()[0] == 2 * silver.count()
+    compacted = cli.run(base + ["compact", "--out", os.path.join(root, "raw_compacted")], spark)
+    assert compacted.count() == landed
