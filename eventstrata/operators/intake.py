@@ -255,3 +255,23 @@ def page_load_counts(classified: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("posts"))
     )
+
+
+def day_completeness(posts: DataFrame) -> DataFrame:
+    """How complete each UTC event day's page loads are as late posts keep arriving.
+
+    Per event date of accepted ``page_load`` posts (retries included, as gold counts them): all
+    loads, and the loads that had arrived by the end of the event day, one day later and seven
+    days later. A day's gold count is settled once ``share_by_7d`` is near 1; the late share shows
+    how far early gold rows understate it.
+    """
+    loads = accepted(posts).where(F.col("event_name") == "page_load").select(
+        utc_date(F.col("event_ts")).alias("date"),
+        F.datediff(utc_date(F.col("received_at")), utc_date(F.col("event_ts"))).alias("_days_late"),
+    )
+    return loads.groupBy("date").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.count_if(F.col("_days_late") <= 0).alias("by_day_end"),
+        F.count_if(F.col("_days_late") <= 1).alias("by_1d"),
+        F.count_if(F.col("_days_late") <= 7).alias("by_7d"),
+    ).withColumn("share_by_7d", F.col("by_7d") / F.col("loads"))

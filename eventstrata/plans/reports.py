@@ -236,6 +236,10 @@ def run_approx_load_time_percentiles(spark, tables_dir):
     return intake.approx_load_time_percentiles(_posts(spark, tables_dir))
 
 
+def run_day_completeness(spark, tables_dir):
+    return intake.day_completeness(_posts(spark, tables_dir))
+
+
 def run_heavy_hitter_users(spark, tables_dir):
     return intake.heavy_hitter_users(_posts(spark, tables_dir))
 

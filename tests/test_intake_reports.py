@@ -175,3 +175,21 @@ def test_heavy_hitters_and_percentiles(spark, data_root, posts_by_scale, scale):
             target = q * len(values)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(rank - target) for rank in ranks) <= slack + 1
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_day_completeness(spark, data_root, posts_by_scale, scale):
+    _, accepted = posts_by_scale[scale]
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for r, doc, ts in accepted:
+        if doc["metadata"]["name"] != "page_load":
+            continue
+        late = (_naive(r.received_at).date() - ts.date()).days
+        cell = want[ts.date()]
+        cell[0] += 1
+        cell[1] += late <= 0
+        cell[2] += late <= 1
+        cell[3] += late <= 7
+    got = {r.date: (r.loads, r.by_day_end, r.by_1d, r.by_7d, r.share_by_7d)
+           for r in reports.run_day_completeness(spark, f"{data_root}/{scale}").collect()}
+    assert got == {d: (*v, v[3] / v[0]) for d, v in want.items()}
