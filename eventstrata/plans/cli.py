@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventstrata.plans import jobs, reports
 from eventstrata.session import use_utc
 from eventstrata.sources.catalog import Lake
-from eventstrata.streaming import jobs as stream
+from eventstrata.streaming import common, landing
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -92,14 +92,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
         result = jobs.land_posts(spark.read.parquet(args.posts), raw, os.path.join(args.root, "quarantine"))
     elif args.command == "stream-land":
         state = os.path.join(args.root, "state", "landing")
-        stream.start_landing(stream.intake_stream(spark, args.posts_folder), raw, state, available_now=args.once)
+        landing.start_landing(common.intake_stream(spark, args.posts_folder), raw, state, available_now=args.once)
         if not args.once:
             spark.streams.awaitAnyTermination()
-        result = stream.landing_report(spark, state)
+        result = landing.landing_report(spark, state)
     elif args.command == "bronze":
         result = jobs.load_bronze(spark, lake, raw, args.name, args.version)
     elif args.command == "bronze-incremental":
-        stream.start_bronze_incremental(
+        landing.start_bronze_incremental(
             spark, jobs.event_type_folder(raw, args.name, args.version),
             os.path.join(args.root, "bronze_incremental", table),
             os.path.join(args.root, "state", f"bronze_{table}"),

@@ -18,7 +18,7 @@ from eventstrata.plans import jobs
 from eventstrata.session import fresh_dir, use_utc
 from eventstrata.sources import tables
 from eventstrata.sources.catalog import Lake
-from eventstrata.streaming import jobs as stream
+from eventstrata.streaming import common, counts, landing, layers, retries, sessions
 
 from pyspark.sql import functions as F
 
@@ -62,45 +62,45 @@ def run_land_intake_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream.intake_stream(spark, tables_dir, INTAKE_FILE)
+    return common.intake_stream(spark, tables_dir, INTAKE_FILE)
 
 
 def run_land_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, root = new_lake(spark, "land_intake_stream")
     state = os.path.join(root, "state")
-    stream.start_landing(_intake_stream(spark, tables_dir), os.path.join(root, "raw"), state, available_now=True)
-    return stream.landed_events(spark, state)
+    landing.start_landing(_intake_stream(spark, tables_dir), os.path.join(root, "raw"), state, available_now=True)
+    return landing.landed_events(spark, state)
 
 
 def run_streaming_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, root = new_lake(spark, "streaming_page_counts")
-    stream.start_page_counts(_intake_stream(spark, tables_dir), root, available_now=True)
-    return stream.page_counts(spark, root)
+    counts.start_page_counts(_intake_stream(spark, tables_dir), root, available_now=True)
+    return counts.page_counts(spark, root)
 
 
 def run_streaming_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, root = new_lake(spark, "streaming_reject_counts")
-    stream.start_reject_counts(_intake_stream(spark, tables_dir), root, available_now=True)
-    return stream.reject_counts(spark, root)
+    counts.start_reject_counts(_intake_stream(spark, tables_dir), root, available_now=True)
+    return counts.reject_counts(spark, root)
 
 
 def run_streaming_dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, root = new_lake(spark, "streaming_dedup_posts")
-    stream.start_dedup_posts(_intake_stream(spark, tables_dir), root, available_now=True)
-    return stream.deduped_posts(spark, root)
+    retries.start_dedup_posts(_intake_stream(spark, tables_dir), root, available_now=True)
+    return retries.deduped_posts(spark, root)
 
 
 def run_streaming_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, root = new_lake(spark, "streaming_user_sessions")
-    stream.start_user_sessions(_intake_stream(spark, tables_dir), root, available_now=True)
-    return stream.user_sessions(spark, root)
+    sessions.start_user_sessions(_intake_stream(spark, tables_dir), root, available_now=True)
+    return sessions.user_sessions(spark, root)
 
 
 def run_intake_to_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, root = new_lake(spark, "intake_to_gold_stream")
     state = os.path.join(root, "state")
-    stream.start_intake_to_gold(_intake_stream(spark, tables_dir), os.path.join(root, "raw"), state, available_now=True)
-    return stream.gold_from_increments(spark, state)
+    layers.start_intake_to_gold(_intake_stream(spark, tables_dir), os.path.join(root, "raw"), state, available_now=True)
+    return layers.gold_from_increments(spark, state)
 
 
 def run_encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
