@@ -115,7 +115,8 @@ def with_envelope(df: DataFrame, body: str = "body") -> DataFrame:
         is_object(meta).alias("_meta_ok"),
         is_object(field(doc, "$.payload")).alias("_payload_ok"),
     )
-    instant = event_instant(F.col("event_time"))
+    staged = staged.withColumn("_instant", event_instant(F.col("event_time")))
+    instant = F.col("_instant")
     year, month, day = written_date(F.col("event_time"))
     reason = (
         F.when(doc.isNull() | ~F.col("_is_object"), F.lit("bad_json"))
