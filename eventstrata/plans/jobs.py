@@ -62,7 +62,8 @@ def load_bronze(spark: SparkSession, lake: Lake, raw_root: str, name: str, versi
     """Append every raw line of one event type to its bronze table, creating it on first use.
 
     A payload field the table does not declare stops the load with the field names; fields the
-    lines lack load as null. Each run appends all lines again (k runs give k copies).
+    lines lack load as null. Each run appends all lines again (k runs give k copies). Returns the
+    bronze table after the append.
     """
     lake.create_layer(BRONZE)
     rows = read_event_type(spark, raw_root, name, version)
