@@ -101,23 +101,25 @@ def _payload_leaf_reducer():
     needs nothing but the standard library and pandas there.
     """
 
-    def leaf_kinds(value, path, out):
-        if isinstance(value, dict):
-            for key, inner in value.items():
-                leaf_kinds(inner, f"{path}.{key}" if path else key, out)
-        elif isinstance(value, list):
-            for inner in value:
-                leaf_kinds(inner, f"{path}[]", out)
-        elif isinstance(value, bool):
-            out.add((path, "boolean"))
-        elif isinstance(value, int):
-            out.add((path, "integer"))
-        elif isinstance(value, float):
-            out.add((path, "fraction"))
-        elif isinstance(value, str):
-            out.add((path, "string"))
-        elif value is None:
-            out.add((path, "null"))
+    def leaf_kinds(payload, out):
+        # Walk with an explicit stack, so deeply nested payloads cannot exhaust the call stack.
+        stack = [(payload, "")]
+        while stack:
+            value, path = stack.pop()
+            if isinstance(value, dict):
+                stack.extend((inner, f"{path}.{key}" if path else key) for key, inner in value.items())
+            elif isinstance(value, list):
+                stack.extend((inner, f"{path}[]") for inner in value)
+            elif isinstance(value, bool):
+                out.add((path, "boolean"))
+            elif isinstance(value, int):
+                out.add((path, "integer"))
+            elif isinstance(value, float):
+                out.add((path, "fraction"))
+            elif isinstance(value, str):
+                out.add((path, "string"))
+            elif value is None:
+                out.add((path, "null"))
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set = set()
@@ -128,7 +130,7 @@ def _payload_leaf_reducer():
                 if payload is None:
                     continue
                 leaves: set = set()
-                leaf_kinds(json.loads(payload), "", leaves)
+                leaf_kinds(json.loads(payload), leaves)
                 for path, kind in leaves:
                     if path:
                         seen.add((name, version, path, kind))
