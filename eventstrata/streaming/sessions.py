@@ -88,7 +88,12 @@ def start_user_sessions(posts, state_root, gap_seconds=timeline.SESSION_GAP_SECO
             .where(F.col("user_name").isNotNull())
         )
         spans = new.groupBy("user_name").agg(F.min("event_ts").alias("_lo"), F.max("event_ts").alias("_hi"))
-        live = current_sessions(spark, state_root, before=batch_id)
+        micros = F.unix_micros("event_ts")
+        lo, hi = new.agg(F.min(micros), F.max(micros)).first()
+        if lo is None:
+            return
+        margin = gap_seconds * 1_000_000
+        live = current_sessions(spark, state_root, before=batch_id, window=(lo - margin, hi + margin))
         near = checkpointed(
             live.join(spans, "user_name")
             .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
@@ -110,10 +115,23 @@ def start_user_sessions(posts, state_root, gap_seconds=timeline.SESSION_GAP_SECO
     return wait_when_once([with_trigger(writer, available_now, interval).start()], available_now)[0]
 
 
-def current_sessions(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame:
-    """Sessions written and not replaced since (up to batch ``before``, exclusive)."""
+def current_sessions(
+    spark: SparkSession,
+    state_root: str,
+    before: int | None = None,
+    window: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Sessions written and not replaced since (up to batch ``before``, exclusive).
+
+    ``window`` (epoch microseconds) keeps only sessions overlapping it; the bounds reach the
+    Parquet scans, so files of sessions far from it are skipped by their statistics.
+    """
     sessions = BatchLog(spark, os.path.join(state_root, "sessions"), SESSIONS).read(before)
     replaced = BatchLog(spark, os.path.join(state_root, "replaced_sessions"), REPLACED).read(before)
+    if window is not None:
+        lo, hi = (F.timestamp_micros(F.lit(v)) for v in window)
+        sessions = sessions.where((F.col("session_end") >= lo) & (F.col("session_start") <= hi))
+        replaced = replaced.where(F.col("session_start") <= hi)
     return sessions.join(
         replaced.select("user_name", "session_start", "born"),
         ["user_name", "session_start", "born"],
