@@ -120,6 +120,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
     elif args.command == "compact":
         result = jobs.compact_raw_layer(spark, raw, args.out)
     elif args.command == "sql":
+        for layer, name in ((jobs.BRONZE, table), (jobs.SILVER, jobs.SILVER_TABLE), (jobs.GOLD, jobs.GOLD_TABLE)):
+            lake.attach(layer, name)
         result = spark.sql(args.query)
         result.show(args.limit, truncate=False)
     return result

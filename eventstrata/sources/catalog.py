@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -97,6 +98,8 @@ class Lake:
         ``partition_by`` names a column of ``schema`` whose values become folders, so jobs can
         replace single partitions instead of the whole table.
         """
+        if self.exists(layer, table):
+            return
         self.create_layer(layer)
         fields = [f for f in schema.fields if f.name != partition_by]
         fields += [f for f in schema.fields if f.name == partition_by]
@@ -106,10 +109,46 @@ class Lake:
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet"
             f"{partitioned} LOCATION '{self.location(layer, table)}'"
         )
+        if partition_by and self._has_files(layer, table):
+            self._recover_partitions(layer, table)
+
+    def _has_files(self, layer: str, table: str) -> bool:
+        """Whether the table's folder already holds Parquet files."""
+        try:
+            self.spark.read.parquet(self.location(layer, table)).schema
+        except AnalysisException:
+            return False
+        return True
+
+    def _recover_partitions(self, layer: str, table: str) -> None:
+        """Register the partition folders already present at a newly registered table's location.
+
+        The session catalog tracks a partitioned table's partitions itself; without this, a new
+        session would see an existing table as empty, and a merge would overwrite the days it
+        could not see.
+        """
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} RECOVER PARTITIONS")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
+    def attach(self, layer: str, table: str) -> bool:
+        """Register a table whose files exist at its folder (say, written by an earlier session:
+        the session catalog keeps no memory of it). Schema and partitions are read from the files.
+        Returns whether the table is now registered."""
+        if self.exists(layer, table):
+            return True
+        if not self._has_files(layer, table):
+            return False
+        self.create_layer(layer)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} USING parquet "
+            f"LOCATION '{self.location(layer, table)}'"
+        )
+        if self.partition_columns(layer, table):
+            self._recover_partitions(layer, table)
+        return True
+
     def partition_columns(self, layer: str, table: str) -> list[str]:
         return [
             c.name

@@ -18,6 +18,14 @@ def test_land_refresh_and_query(spark, data_root):
     assert total == silver.first().n
     again = cli.run(["--root", root, "--prefix", "cli_", "upsert-gold-days"], spark)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, gold.collect()), key=str)
+    # A second catalog prefix over the same root stands for a new session: the tables are attached
+    # from their files.
+    reattached = cli.run(["--root", root, "--prefix", "cli_new_", "sql",
+                          "SELECT sum(page_load_count) AS n FROM cli_new_gold.page_loads_per_day"], spark)
+    assert reattached.first().n == total
+    days = cli.run(["--root", root, "--prefix", "cli_new_", "sql",
+                    "SELECT count(DISTINCT event_day) AS n FROM cli_new_silver.page_load"], spark)
+    assert days.first().n > 1
     report = cli.run(["report", "daily_active_users", "--tables", f"{data_root}/sf0.001"], spark)
     assert report.count() > 0
     assert os.path.isdir(os.path.join(root.removeprefix("file:"), "raw"))

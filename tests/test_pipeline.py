@@ -148,3 +148,18 @@ def test_silver_upsert_rewrites_only_touched_days(spark):
     assert merged.count() == 7
     assert _files(untouched) == before
     assert jobs.upsert_silver(spark, lake, late).count() == 7
+
+
+def test_new_session_sees_partitioned_tables(spark):
+    lake = _lake(spark, "sessions")
+    jobs.build_silver(spark, lake, _bronze(spark))
+    # Another catalog prefix over the same root stands for a new session with an empty catalog.
+    again = Lake(spark, lake.root, prefix=f"t{uuid.uuid4().hex[:8]}_")
+    late = spark.createDataFrame(
+        [Row(metadata=Row(name="page_load", timestamp="2024-03-05T12:00:00", version="v1"),
+             payload=Row(browser="Edge", page="/about", user_name="u9"))],
+        BRONZE_PAGE_LOAD,
+    )
+    merged = jobs.upsert_silver(spark, again, late)
+    assert merged.count() == 7
+    assert jobs.read_silver(lake).count() == 7
