@@ -173,7 +173,7 @@ class Lake:
         Rows with a field the table lacks fail with the field names; fields the rows lack load as
         null. Returns the rows as written.
         """
-        if not self.exists(layer, table):
+        if not self.attach(layer, table):
             self.create_table(layer, table, rows.schema, partition_by)
         target = self.schema(layer, table)
         extra = new_fields(rows.schema, target)

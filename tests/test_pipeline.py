@@ -103,6 +103,9 @@ def test_new_payload_field_stops_bronze_load(spark, tmp_path):
     assert loaded.count() == 1
     extra = rows.withColumn("line", F.regexp_replace("line", '"page":"/"', '"page":"/","load_ms":5'))
     write_raw_layer(extra, raw)
+    # Another catalog prefix over the same root stands for a new session: the existing table's
+    # schema still decides.
+    lake = Lake(spark, lake.root, prefix=f"t{uuid.uuid4().hex[:8]}_")
     try:
         jobs.load_bronze(spark, lake, raw, "page_load", "v1")
         raise AssertionError("expected a schema mismatch")
