@@ -130,6 +130,7 @@ def run_page_spelling_variants(spark, tables_dir):
 
 
 def run_trunc_day(spark, tables_dir):
+    """Each distinct silver event instant with midnight UTC of its day."""
     silver = _silver(spark, tables_dir)
     return (
         silver.where(F.col("event_ts").isNotNull())
@@ -181,6 +182,7 @@ def run_duplicate_groups(spark, tables_dir):
 
 
 def run_cast_event_time(spark, tables_dir):
+    """Each distinct bronze event-time text with the UTC instant it names (null when unreadable)."""
     texts = _bronze(spark, tables_dir).select(F.col("metadata.timestamp").alias("timestamp_text"))
     return texts.distinct().select(
         "timestamp_text", event_instant(F.col("timestamp_text")).alias("event_ts")

@@ -33,12 +33,14 @@ def new_lake(spark: SparkSession, label: str) -> tuple[Lake, str]:
 
 
 def run_build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild silver from the bronze table in a fresh lake; returns silver."""
     lake, _ = new_lake(spark, "build_silver")
     silver, _audit = jobs.build_silver(spark, lake, tables.bronze_page_load(spark, tables_dir))
     return silver
 
 
 def run_build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild gold from the silver table in a fresh lake; returns gold."""
     lake, _ = new_lake(spark, "build_gold")
     return jobs.build_gold(spark, lake, tables.silver_page_load(spark, tables_dir))
 
@@ -52,6 +54,7 @@ def run_build_gold_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_land_intake_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every post once as a batch (raw files and quarantine); returns the accepted posts as landed."""
     _, root = new_lake(spark, "land_intake_batch")
     landed = jobs.land_posts(
         tables.intake_posts(spark, tables_dir),
@@ -66,6 +69,7 @@ def _intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_land_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the posts as a stream run to completion; returns the accepted posts from the landing ledger."""
     _, root = new_lake(spark, "land_intake_stream")
     state = os.path.join(root, "state")
     landing.start_landing(_intake_stream(spark, tables_dir), os.path.join(root, "raw"), state, available_now=True)
@@ -73,30 +77,35 @@ def run_land_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_streaming_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live page-load counts per UTC day and page, after the stream has consumed every post."""
     _, root = new_lake(spark, "streaming_page_counts")
     counts.start_page_counts(_intake_stream(spark, tables_dir), root, available_now=True)
     return counts.page_counts(spark, root)
 
 
 def run_streaming_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live reject counts per arrival hour and reason, after the stream has consumed every post."""
     _, root = new_lake(spark, "streaming_reject_counts")
     counts.start_reject_counts(_intake_stream(spark, tables_dir), root, available_now=True)
     return counts.reject_counts(spark, root)
 
 
 def run_streaming_dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first post of each distinct body, emitted by the retry-removal stream."""
     _, root = new_lake(spark, "streaming_dedup_posts")
     retries.start_dedup_posts(_intake_stream(spark, tables_dir), root, available_now=True)
     return retries.deduped_posts(spark, root)
 
 
 def run_streaming_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User sessions maintained by the sessions stream over every post."""
     _, root = new_lake(spark, "streaming_user_sessions")
     sessions.start_user_sessions(_intake_stream(spark, tables_dir), root, available_now=True)
     return sessions.user_sessions(spark, root)
 
 
 def run_intake_to_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold counts from the continuous intake-to-gold stream over every post."""
     _, root = new_lake(spark, "intake_to_gold_stream")
     state = os.path.join(root, "state")
     layers.start_intake_to_gold(_intake_stream(spark, tables_dir), os.path.join(root, "raw"), state, available_now=True)
@@ -104,6 +113,7 @@ def run_intake_to_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows encoded as envelope JSON lines (UTC times, explicit nulls)."""
     use_utc(spark)
     silver = tables.silver_page_load(spark, tables_dir)
     line = envelope_line(
@@ -114,16 +124,19 @@ def run_encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_inject_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with the browser nulled in about a tenth of the rows, seeded."""
     use_utc(spark)
     return synth.inject_nulls(tables.silver_page_load(spark, tables_dir), "browser", 0.1, seed=7)
 
 
 def run_forecast_page_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day forecast of each page's daily loads from the gold history."""
     use_utc(spark)
     return forecast.forecast_page_loads(tables.gold_page_loads(spark, tables_dir))
 
 
 def run_detect_bot_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose page loads look automated, with the evidence."""
     use_utc(spark)
     return quality.detect_bot_users(
         tables.silver_page_load(spark, tables_dir), tables.intake_posts(spark, tables_dir)
