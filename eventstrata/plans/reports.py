@@ -46,10 +46,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Silver and gold reports.
 def run_page_loads_per_day(spark, tables_dir):
+    """Silver page loads per midnight UTC of the event day and page: the gold aggregate."""
     return metrics.page_loads_per_day(_silver(spark, tables_dir))
 
 
 def run_page_loads_per_day_browser(spark, tables_dir):
+    """Silver page loads per UTC day, page and browser."""
     return metrics.page_loads_per_day(_silver(spark, tables_dir), "browser")
 
 
