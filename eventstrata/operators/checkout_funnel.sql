@@ -7,10 +7,9 @@ s3 AS (SELECT r.user_name, r.date, min(r.event_ts) AS t FROM r JOIN s2 USING (us
        WHERE r.page = '/cart' AND r.event_ts >= s2.t GROUP BY 1, 2),
 s4 AS (SELECT r.user_name, r.date, min(r.event_ts) AS t FROM r JOIN s3 USING (user_name, date)
        WHERE r.page = '/checkout' AND r.event_ts >= s3.t GROUP BY 1, 2),
-days AS (SELECT DISTINCT date FROM s1),
-steps AS (SELECT * FROM (VALUES (1, 'home'), (2, 'products'), (3, 'cart'), (4, 'checkout')) v(step, step_name)),
-reached AS (SELECT date, 1 AS step FROM s1 UNION ALL SELECT date, 2 FROM s2
-            UNION ALL SELECT date, 3 FROM s3 UNION ALL SELECT date, 4 FROM s4)
-SELECT d.date, CAST(s.step AS INTEGER) AS step, s.step_name,
-       (SELECT count(*) FROM reached x WHERE x.date = d.date AND x.step = s.step) AS users
-FROM days d CROSS JOIN steps s
+counts AS (
+  SELECT date, 1 AS step, 'home' AS step_name, count(*) AS users FROM s1 GROUP BY 1
+  UNION ALL SELECT s1.date, 2, 'products', count(s2.user_name) FROM s1 LEFT JOIN s2 USING (user_name, date) GROUP BY 1
+  UNION ALL SELECT s1.date, 3, 'cart', count(s3.user_name) FROM s1 LEFT JOIN s3 USING (user_name, date) GROUP BY 1
+  UNION ALL SELECT s1.date, 4, 'checkout', count(s4.user_name) FROM s1 LEFT JOIN s4 USING (user_name, date) GROUP BY 1)
+SELECT date, CAST(step AS INTEGER) AS step, step_name, users FROM counts
