@@ -104,3 +104,18 @@ def test_streaming_sessions_and_gold(spark, data_root, intake, scale):
                    for row in gold_rows)
     got = {(r.date, r.page): r.page_load_count for r in runs.run_intake_to_gold_stream(spark, f"{data_root}/{scale}").collect()}
     assert got == dict(gold)
+
+
+def test_landing_accounts_for_every_post(spark, data_root, scale):
+    import os
+
+    from eventstrata.plans import jobs
+    from eventstrata.session import fresh_dir
+    from eventstrata.sources.raw_layer import read_raw_layer
+
+    root = fresh_dir(spark, "accounting")
+    posts = tables.intake_posts(spark, f"{data_root}/{scale}")
+    jobs.land_posts(posts, os.path.join(root, "raw"), os.path.join(root, "quarantine"))
+    landed = read_raw_layer(spark, os.path.join(root, "raw")).count()
+    rejected = spark.read.parquet(os.path.join(root, "quarantine")).count()
+    assert landed + rejected == posts.count()
