@@ -1,11 +1,14 @@
 """Landing and streaming runs over the whole intake table against plain-Python results."""
 
 import json
+import os
 from collections import Counter, defaultdict
 
 import pytest
 
-from eventstrata.plans import runs
+from eventstrata.plans import jobs, runs
+from eventstrata.session import fresh_dir
+from eventstrata.sources.raw_layer import read_raw_layer
 from eventstrata.sources import tables
 from tests.envelope_rules import classify, parse_instant
 
@@ -107,12 +110,6 @@ def test_streaming_sessions_and_gold(spark, data_root, intake, scale):
 
 
 def test_landing_accounts_for_every_post(spark, data_root, scale):
-    import os
-
-    from eventstrata.plans import jobs
-    from eventstrata.session import fresh_dir
-    from eventstrata.sources.raw_layer import read_raw_layer
-
     root = fresh_dir(spark, "accounting")
     posts = tables.intake_posts(spark, f"{data_root}/{scale}")
     jobs.land_posts(posts, os.path.join(root, "raw"), os.path.join(root, "quarantine"))
