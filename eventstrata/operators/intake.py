@@ -33,13 +33,13 @@ def routing_prefix() -> F.Column:
 
 def validate_envelope(posts: DataFrame) -> DataFrame:
     """One row per post: accepted, and the first failing reason (null when accepted)."""
-    return classify(posts).select("post_seq", "accepted", "reason")
+    return classify(posts.select("post_seq", "body")).select("post_seq", "accepted", "reason")
 
 
 def reject_reason_counts(posts: DataFrame) -> DataFrame:
     """Rejected posts per reason and header name (null unless the name is a JSON string)."""
     return (
-        classify(posts)
+        classify(posts.select("body"))
         .where(~F.col("accepted"))
         .groupBy("reason", "event_name")
         .agg(F.count(F.lit(1)).alias("posts"))
@@ -48,7 +48,7 @@ def reject_reason_counts(posts: DataFrame) -> DataFrame:
 
 def normalize_envelope(posts: DataFrame) -> DataFrame:
     """Declared header and whole payload of each accepted post; unknown envelope keys dropped."""
-    return accepted(posts).select(
+    return accepted(posts.select("post_seq", "body")).select(
         "post_seq",
         F.col("event_name").alias("name"),
         F.col("event_version").alias("version"),
@@ -59,7 +59,7 @@ def normalize_envelope(posts: DataFrame) -> DataFrame:
 
 def routing_key(posts: DataFrame) -> DataFrame:
     """Raw-layer routing key of each accepted post, from the date as written."""
-    return accepted(posts).select(
+    return accepted(posts.select("post_seq", "body")).select(
         "post_seq", "event_name", "event_version", "year", "month", "day",
         routing_prefix().alias("prefix"),
     )
@@ -69,7 +69,7 @@ def landing_counts(posts: DataFrame) -> DataFrame:
     """Accepted posts per raw routing key."""
     keys = ["event_name", "event_version", "year", "month", "day"]
     return (
-        accepted(posts)
+        accepted(posts.select("body"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_events"))
         .select(routing_prefix().alias("prefix"), *keys, "n_events")
@@ -80,7 +80,7 @@ def decode_page_load_payload(posts: DataFrame) -> DataFrame:
     """Typed page-load payload fields of every version; fields a version lacks are null."""
     doc = F.col("doc")
     return (
-        accepted(posts)
+        accepted(posts.select("post_seq", "body"))
         .where(F.col("event_name") == "page_load")
         .select(
             "post_seq",
@@ -97,7 +97,7 @@ def decode_page_load_payload(posts: DataFrame) -> DataFrame:
 def event_type_mix_per_day(posts: DataFrame) -> DataFrame:
     """Accepted events per UTC event date, name and version."""
     return (
-        accepted(posts)
+        accepted(posts.select("body"))
         .groupBy(utc_date(F.col("event_ts")).alias("event_date"), "event_name", "event_version")
         .agg(F.count(F.lit(1)).alias("events"))
     )
@@ -116,7 +116,7 @@ def late_arrival_profile(posts: DataFrame) -> DataFrame:
         .otherwise("over_7d")
     )
     return (
-        accepted(posts)
+        accepted(posts.select("received_at", "body"))
         .select(utc_date(F.col("received_at")).alias("arrival_date"), lag.alias("lag"))
         .groupBy("arrival_date", bucket.alias("bucket"))
         .agg(
@@ -149,7 +149,7 @@ def purchase_revenue_per_day(posts: DataFrame) -> DataFrame:
     """
     doc = F.col("doc")
     orders = (
-        accepted(posts)
+        accepted(posts.select("post_seq", "body"))
         .where(F.col("event_name") == "purchase")
         .select(
             "post_seq",
@@ -174,7 +174,7 @@ def error_events_by_page(posts: DataFrame) -> DataFrame:
     """Client error events per page and integer code, with first and last event instants."""
     doc = F.col("doc")
     return (
-        accepted(posts)
+        accepted(posts.select("body"))
         .where(F.col("event_name") == "error")
         .select(
             env.string_field(doc, "$.payload.page").alias("page"),
@@ -198,7 +198,7 @@ def approx_load_time_percentiles(posts: DataFrame, accuracy: int = 10_000) -> Da
     """
     doc = F.col("doc")
     loads = (
-        accepted(posts)
+        accepted(posts.select("body"))
         .where((F.col("event_name") == "page_load") & (F.col("event_version") == "v2"))
         .select(
             env.string_field(doc, "$.payload.page").alias("page"),
@@ -224,7 +224,7 @@ def heavy_hitter_users(posts: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: a hash aggregation with map-side combining is one pass over the posts, and
     the total joins back as a single broadcast row.
     """
-    users = accepted(posts).select(
+    users = accepted(posts.select("body")).select(
         env.string_field(F.col("doc"), "$.payload.user_name").alias("user_name")
     ).where(F.col("user_name").isNotNull())
     per_user = users.groupBy("user_name").agg(F.count(F.lit(1)).alias("est_posts"))
@@ -265,7 +265,7 @@ def day_completeness(posts: DataFrame) -> DataFrame:
     days later. A day's gold count is settled once ``share_by_7d`` is near 1; the late share shows
     how far early gold rows understate it.
     """
-    loads = accepted(posts).where(F.col("event_name") == "page_load").select(
+    loads = accepted(posts.select("received_at", "body")).where(F.col("event_name") == "page_load").select(
         utc_date(F.col("event_ts")).alias("date"),
         F.datediff(utc_date(F.col("received_at")), utc_date(F.col("event_ts"))).alias("_days_late"),
     )

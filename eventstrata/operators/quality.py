@@ -47,7 +47,7 @@ def detect_bot_users(
     all accepted posts of any event type.
     """
     behaviour = user_behaviour(silver)
-    senders = intake.accepted(posts).select(
+    senders = intake.accepted(posts.select("body")).select(
         env.string_field(F.col("doc"), "$.payload.user_name").alias("user_name")
     ).where(F.col("user_name").isNotNull())
     per_user = senders.groupBy("user_name").agg(F.count(F.lit(1)).alias("posts"))
