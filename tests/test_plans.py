@@ -33,3 +33,14 @@ def test_positions_in_returned_order(spark, data_root):
 def test_preview_is_limited(spark, data_root):
     silver = tables.silver_page_load(spark, f"{data_root}/sf0.01")
     assert explore.preview_limit(silver, 10).count() == 10
+
+
+def test_intake_report_reads_only_bodies(spark, data_root):
+    plan = _plan(reports.run_landing_counts(spark, f"{data_root}/sf0.01"))
+    assert "ReadSchema: struct<body:string>" in plan
+
+
+def test_sessions_use_hash_aggregation(spark, data_root):
+    plan = _plan(reports.run_user_sessions(spark, f"{data_root}/sf0.01"))
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    assert "HashAggregate" in plan
