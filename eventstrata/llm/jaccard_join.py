@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventstrata.llm.bucket_counts import bucket_counts
 from eventstrata.llm.components import connected_components
 from eventstrata.llm.packed_text import distinct_in_rows, mixed, shingle_hashes, text_slices, word_hashes
-from eventstrata.llm.rows import read_documents
+from eventstrata.llm.rows import read_documents, rows_with
 from eventstrata.session import checkpointed
 
 #: Buckets in which shingle frequencies are counted to order shingles; 8 MB for any corpus.
@@ -105,8 +105,8 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = checkpointed(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["id"]))
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = checkpointed(shingle_sets(rows_with(docs, wanted), size).dropDuplicates(["id"]))
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.llm.anchors import anchored_runs
 from eventstrata.llm.packed_text import mixed, powers, prefix_hashes, text_slices
-from eventstrata.llm.rows import read_documents, text_of
+from eventstrata.llm.rows import read_documents, rows_with, text_of
 from eventstrata.session import checkpointed, fresh_dir
 
 LENGTH = 400
@@ -137,11 +137,12 @@ def repeated_ranges(docs: DataFrame, length: int, gram: int, keep_first: bool) -
     anchors = distinct.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count("*").alias("kinds"))
     shared = checkpointed(distinct.join(anchors.filter("places > 1"), "anchor"))
 
+    compared_rows = rows_with(docs, shared.filter("kinds > 1").select("place.row"))
     wanted = shared.filter("kinds > 1").groupBy(F.col("place.row").alias("row")).agg(
         F.collect_list(F.struct("anchor", "digest", "place", "starts")).alias("wanted")
     )
     content = F.encode("text", "utf-8")
-    pieces = docs.join(wanted, "row").select(
+    pieces = compared_rows.join(wanted, "row").select(
         F.explode(
             F.transform(
                 "wanted",

@@ -14,6 +14,17 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
 
 
+#: Up to so many ids (8 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of docs whose id is in the one column of ids, without moving the texts if the ids are few."""
+    ids = checkpointed(ids.distinct())
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, ids.columns[0], "left_semi")
+
+
 def text_of(column: str = "text") -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
