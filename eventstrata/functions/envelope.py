@@ -27,12 +27,14 @@ def parse_document(body: Column) -> Column:
     """The body as a variant when it is exactly one JSON value, else null.
 
     Spark's JSON reader stops after the first complete value and ignores the rest, so the body is
-    parsed as the first element of ``[<body>,0]``. Only a body with nothing after its value gives
-    an array of exactly two elements ending in ``0``: text after the value either breaks the
-    parse, adds elements, or closes the array early. One parse per body; repeated keys fail it.
+    parsed as the first element of ``[<body>,<hash of the body>]``. Only a body with nothing after
+    its value gives an array of exactly these two elements: text after the value breaks the parse,
+    adds elements, or closes the array early, and a body cannot hold its own hash to stand in for
+    the second element. One parse per body; repeated keys fail it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    single = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(
+    mark = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    single = (F.try_variant_get(wrapped, "$[1]", "long") == mark) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))

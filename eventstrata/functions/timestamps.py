@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # the pattern; only the day of the month is checked against the month's length afterwards.
 EVENT_TIME_PATTERN = (
     r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
-    r"(?:[T ]([01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?(Z|[+-]\d{2}:[0-5]\d)?)?$"
+    r"(?:[T ]([01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?(Z|[+-]\d{2}:[0-5]\d)?)?\z"
 )
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -90,7 +90,9 @@ def hour_start(ts: Column) -> Column:
 
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of the instant's UTC calendar date."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(ts)
+    # Taking the time of day off first leaves a whole number of days, which division keeps exact.
+    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
 def utc_date(ts: Column) -> Column:

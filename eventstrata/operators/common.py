@@ -12,20 +12,3 @@ def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     a constant, so no join is planned and nothing but that single value is shipped.
     """
     return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
-
-
-def spread(df: DataFrame, max_width: int = 512) -> DataFrame:
-    """Spread a narrow batch input over the cores before CPU-heavy per-row work (JSON parsing).
-
-    A scan yields one task per file split, so a table stored as a few large row groups would be
-    parsed by a few tasks while the other cores idle. When the input has fewer partitions than the
-    session's default parallelism (capped at ``max_width``) it is round-robin repartitioned to that
-    width; an input that is already wide (many files, as on a cluster) and streaming inputs pass
-    through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    width = min(df.sparkSession.sparkContext.defaultParallelism, max_width)
-    if df.rdd.getNumPartitions() >= width:
-        return df
-    return df.repartition(width)

@@ -100,17 +100,17 @@ def anomaly_days(silver: DataFrame, threshold: float = 3.0) -> DataFrame:
     daily = daily_page_counts(silver)
     prior = _calendar_window(7, -1)
     first = Window.partitionBy("page")
+    exact = F.col("loads").cast("decimal(15,0)")  # sums of squares outgrow 64 bits
     stats = daily.select(
         "date",
         "page",
         "loads",
-        F.coalesce(F.sum("loads").over(prior), F.lit(0)).cast("double").alias("_s"),
-        F.coalesce(F.sum(F.col("loads") * F.col("loads")).over(prior), F.lit(0))
-        .cast("double").alias("_ss"),
+        F.coalesce(F.sum(exact).over(prior), F.lit(0)).cast("decimal(16,0)").alias("_s"),
+        F.coalesce(F.sum(exact * exact).over(prior), F.lit(0)).cast("decimal(34,0)").alias("_ss"),
         F.min("date").over(first).alias("_first"),
     )
-    mean = F.col("_s") / 7.0
-    std = F.sqrt(F.greatest(F.col("_ss") / 7.0 - mean * mean, F.lit(0.0)))
+    mean = F.col("_s").cast("double") / 7.0
+    std = F.sqrt((F.col("_ss") * 7 - F.col("_s") * F.col("_s")).cast("double")) / 7.0
     return (
         stats.where(F.datediff("date", "_first") >= 7)
         .select("date", "page", "loads", mean.alias("mean_7d"), std.alias("std_7d"))
@@ -131,27 +131,15 @@ def daily_active_users(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(
-    silver: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct users per UTC date from HyperLogLog++ sketches.
+def approx_daily_active_users(silver: DataFrame) -> DataFrame:
+    """Estimated distinct users per UTC date, from one scan and one Theta sketch per date.
 
-    Sketches are merged across partitions, so memory per date is fixed whatever the volume. Dates
-    whose estimate is below ``exact_below`` are small by definition and are recounted exactly, so
-    small days carry no estimation error.
+    A sketch is exact for up to some thousand users and within about 2% beyond; its size is fixed
+    whatever the volume, and sketches of different tasks merge.
     """
-    users = silver.where(F.col("event_ts").isNotNull() & F.col("user_name").isNotNull()).select(
-        utc_date(F.col("event_ts")).alias("date"), "user_name"
-    )
-    approx = users.groupBy("date").agg(F.approx_count_distinct("user_name", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("date")
-    exact = (
-        users.join(small, "date", "left_semi")
-        .groupBy("date")
-        .agg(F.countDistinct("user_name").alias("exact"))
-    )
-    return approx.join(exact, "date", "left").select(
-        "date", F.coalesce("exact", "approx").cast("long").alias("approx_users")
+    users = silver.where(F.col("event_ts").isNotNull() & F.col("user_name").isNotNull())
+    return users.groupBy(utc_date(F.col("event_ts")).alias("date")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_name", 14)).alias("approx_users")
     )
 
 

@@ -1,4 +1,4 @@
-"""Seeded data shaping: null injection for testing null handling, and load-test envelopes.
+"""Seeded null injection, for testing how later steps handle nulls.
 
 Random choices are hashes of a row's values (or id) with a seed, not ``rand()``, so results do not
 depend on partitioning and reruns give the same rows.
@@ -6,9 +6,7 @@ depend on partitioning and reruns give the same rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNIT = float(2**53)
@@ -34,56 +32,3 @@ def inject_nulls(df: DataFrame, column: str, rate: float, seed: int) -> DataFram
             for c in df.columns
         ]
     )
-
-
-def _weighted_choice(u: Column, weights: dict[str, int]) -> Column:
-    total = float(sum(weights.values()))
-    expr = None
-    upper = 0.0
-    for value, weight in weights.items():
-        if weight == 0:
-            continue
-        upper += weight / total
-        expr = (F.when(u < F.lit(upper), F.lit(value)) if expr is None
-                else expr.when(u < F.lit(upper), F.lit(value)))
-    return expr.otherwise(F.lit(list(weights)[-1]))
-
-
-# Load-test defaults: page weights, browser weights, share of null browsers.
-PAGE_WEIGHTS = {"/home": 10, "/about": 2, "/contact": 3, "/products": 2, "/cart": 2, "/checkout": 1}
-BROWSER_WEIGHTS = {"Chrome": 1, "Firefox": 3, "Safari": 2, "Edge": 3}
-NULL_BROWSER_RATE = 10 / 101
-
-
-def generate_events(
-    spark: SparkSession,
-    n: int,
-    seed: int,
-    start: dt.datetime,
-    end: dt.datetime,
-    users: int = 20,
-) -> DataFrame:
-    """``n`` page-load envelopes (metadata and payload structs) for load tests.
-
-    Event times are uniform in [start, end); pages and browsers follow the default weights; user
-    ``user_<i>`` has weight ``i`` for i in 0..users-1; the browser is null in 10 of 101 events.
-    """
-    ident = F.col("id")
-    start_us = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    span_us = int((end - start).total_seconds() * 1_000_000)
-    ts = F.timestamp_micros(F.lit(start_us) + (uniform(seed, F.lit("ts"), ident) * span_us).cast("long"))
-    user_weights = {f"user_{i}": i for i in range(users)}
-    browser = F.when(uniform(seed, F.lit("null"), ident) >= F.lit(NULL_BROWSER_RATE),
-                     _weighted_choice(uniform(seed, F.lit("browser"), ident), BROWSER_WEIGHTS))
-    return spark.range(n).select(
-        F.struct(
-            F.lit("page_load").alias("name"),
-            F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-            F.lit("v1").alias("version"),
-        ).alias("metadata"),
-        F.struct(
-            browser.alias("browser"),
-            _weighted_choice(uniform(seed, F.lit("page"), ident), PAGE_WEIGHTS).alias("page"),
-            _weighted_choice(uniform(seed, F.lit("user"), ident), user_weights).alias("user_name"),
-        ).alias("payload"),
-    )

@@ -213,6 +213,8 @@ def page_transition_rank(
         scores = nxt.drop("_old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"page ranks still change by {change} after {max_iterations} iterations")
     ranked = with_position(scores.select("page", "score"), [F.col("score").desc(), F.col("page").asc()])
     return ranked.select("page", "score", F.col("position").cast("int").alias("rank"))
 

@@ -17,9 +17,9 @@ from eventstrata.functions.envelope import payload_text
 from eventstrata.functions.timestamps import utc_date
 from eventstrata.operators import intake, metrics, refine
 from eventstrata.sources import raw_layer
-from eventstrata.sources.catalog import Lake
+from eventstrata.sources.catalog import Lake, with_fields
 from eventstrata.session import checkpointed, use_utc
-from eventstrata.sources.tables import GOLD_PAGE_LOADS, SILVER_PAGE_LOAD
+from eventstrata.sources.tables import BRONZE_PAGE_LOAD, GOLD_PAGE_LOADS, SILVER_PAGE_LOAD
 from pyspark.sql.types import DateType, StructField, StructType
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -43,9 +43,9 @@ def bronze_table_name(name: str, version: str) -> str:
 
 
 def event_type_folder(raw_root: str, name: str, version: str) -> str:
-    """Folder of one event name and version in a raw layer written by the landing jobs."""
+    """Folders of one event name and version, of batch and stream landings, as one path pattern."""
     return os.path.join(
-        raw_root, f"name={escape_path_value(name)}", f"version={escape_path_value(version)}"
+        raw_root, "*", f"name={escape_path_value(name)}", f"version={escape_path_value(version)}"
     )
 
 
@@ -69,6 +69,10 @@ def load_bronze(spark: SparkSession, lake: Lake, raw_root: str, name: str, versi
     rows = read_event_type(spark, raw_root, name, version)
     keep = [c for c in ("metadata", "payload") if c in rows.columns]
     table = bronze_table_name(name, version)
+    if (name, version) == ("page_load", "v1") and not lake.attach(BRONZE, table):
+        # A field that the first lines lack is still part of the table.
+        schema = with_fields(rows.select(*keep).schema, BRONZE_PAGE_LOAD)
+        lake.create_table(BRONZE, table, with_written_day(spark.createDataFrame([], schema)).schema, BRONZE_PARTITION)
     lake.create_or_append(with_written_day(rows.select(*keep)), BRONZE, table, BRONZE_PARTITION)
     return read_bronze(lake, table)
 
@@ -211,7 +215,7 @@ def reload_bronze_days(
         lines = raw.where(
             (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
         )
-        fresh = lines.select(F.from_json("line", data.simpleString()).alias("_row")).select("_row.*")
+        fresh = lines.select(F.from_json("line", data).alias("_row")).select("_row.*")
         lake.replace_partition(fresh, BRONZE, table, BRONZE_PARTITION, day)
         day += dt.timedelta(days=1)
     return read_bronze(lake, table)

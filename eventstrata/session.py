@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +18,8 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs keep their tables, stream checkpoints and lineage cuts below it. On a local master with no
-    setting, a fresh folder is made and registered so that single-machine runs work the same way; on
-    a cluster the setting is required.
+    Jobs keep their tables, stream checkpoints and lineage cuts below it. Without
+    the setting, a fresh folder below the warehouse takes its place, which all executors share too.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
@@ -31,9 +29,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if sc.getCheckpointDir() is not None:
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventstrata-"))
+    below_warehouse = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_eventstrata", uuid.uuid4().hex)
+    sc.setCheckpointDir(below_warehouse)
     return sc.getCheckpointDir().rstrip("/")
 
 

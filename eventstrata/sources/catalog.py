@@ -13,7 +13,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from eventstrata.session import checkpointed
 
@@ -51,9 +51,35 @@ def new_fields(incoming: StructType, table: StructType, prefix: str = "") -> lis
             out.append(dotted)
         elif isinstance(f.dataType, StructType) and isinstance(have[f.name], StructType):
             out.extend(new_fields(f.dataType, have[f.name], dotted + "."))
+        elif isinstance(f.dataType, ArrayType) and isinstance(have[f.name], ArrayType):
+            inner = [StructType([StructField("element", t.elementType)]) for t in (f.dataType, have[f.name])]
+            out.extend(name.replace("element", dotted, 1) for name in new_fields(*inner))
     return out
 
 
+def ddl_type(data_type: DataType) -> str:
+    """A type as DDL text with every nested field name quoted."""
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'{_quote(f.name)}: {ddl_type(f.dataType)}' for f in data_type.fields)}>"
+    if isinstance(data_type, ArrayType):
+        return f"array<{ddl_type(data_type.elementType)}>"
+    if isinstance(data_type, MapType):
+        return f"map<{ddl_type(data_type.keyType)}, {ddl_type(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
+def with_fields(schema: StructType, declared: StructType) -> StructType:
+    """``schema`` with the declared fields that it lacks, at any depth of structs."""
+    wanted = {f.name: f for f in declared.fields}
+    fields = [
+        StructField(f.name, with_fields(f.dataType, wanted[f.name].dataType))
+        if f.name in wanted and isinstance(f.dataType, StructType) and isinstance(wanted[f.name].dataType, StructType)
+        else f
+        for f in schema.fields
+    ]
+    return StructType([*fields, *(f for name, f in wanted.items() if name not in schema.fieldNames())])
+
+
 class SchemaMismatch(ValueError):
     """Incoming rows carry fields the target table does not declare."""
 
@@ -103,7 +129,7 @@ class Lake:
         self.create_layer(layer)
         fields = [f for f in schema.fields if f.name != partition_by]
         fields += [f for f in schema.fields if f.name == partition_by]
-        ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+        ddl = ", ".join(f"{_quote(f.name)} {ddl_type(f.dataType)}" for f in fields)
         partitioned = f" PARTITIONED BY ({_quote(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet"
@@ -130,6 +156,8 @@ class Lake:
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} RECOVER PARTITIONS")
 
     def read(self, layer: str, table: str) -> DataFrame:
+        """The table, also when an earlier session wrote it and this one has not used it yet."""
+        self.attach(layer, table)
         return self.spark.table(self.name(layer, table))
 
     def attach(self, layer: str, table: str) -> bool:

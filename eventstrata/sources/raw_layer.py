@@ -8,9 +8,16 @@ Spark escapes on write and prunes on read.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Folders below the raw root. The streaming sink lists its committed files in a log, and a folder with
+# such a log is read by it alone, so batch files need a folder of their own.
+BATCH_FOLDER, STREAM_FOLDER = "batch", "stream"
 ROUTING_KEYS = ["name", "version", "year", "month", "day"]
 _PATH_PATTERN = r"^(.*)/([^/]+)/([^/]+)/([^/]+)/([^/]+)/([^/]+)$"
 
@@ -68,7 +75,7 @@ def write_raw_layer(events: DataFrame, root: str, lines_per_file: int = 500_000)
         .drop("_file")
         .write.mode("append")
         .partitionBy(*ROUTING_KEYS)
-        .text(root)
+        .text(os.path.join(root, BATCH_FOLDER))
     )
 
 
@@ -78,17 +85,32 @@ _PARTITION_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 def read_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """All lines of a raw folder with their routing columns and file path.
 
-    Works for folders written by batch jobs and by the streaming file sink (whose log then lists
-    the committed files). Partition values are read as text, so a version such as ``2026.1`` or a
+    Combines what batch jobs wrote with what the streaming sink's log lists as committed. Partition values are read as text, so a version such as ``2026.1`` or a
     name of digits is never retyped, and only year, month and day become numbers; filters on the
     routing columns prune folders before their files are read.
     """
     previous = spark.conf.get(_PARTITION_TYPES)
     spark.conf.set(_PARTITION_TYPES, "false")
     try:
-        lines = spark.read.option("basePath", root).text(root)
+        folders = [os.path.join(root, folder) for folder in (BATCH_FOLDER, STREAM_FOLDER)]
+        found = [lines for lines in map(lambda folder: _lines_below(spark, folder), folders) if lines is not None]
     finally:
         spark.conf.set(_PARTITION_TYPES, previous)
+    if not found:
+        raise FileNotFoundError(f"no raw lines below {root}")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _lines_below(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The lines and routing columns of one folder; None if nothing was written there."""
+    try:
+        lines = spark.read.option("basePath", folder).text(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if "name" not in lines.columns:
+        return None
     return lines.select(
         F.col("value").alias("line"),
         "name",

@@ -76,7 +76,9 @@ def start_landing(
         .partitionBy(*raw_layer.ROUTING_KEYS)
         .option("checkpointLocation", os.path.join(state_root, "raw_checkpoint"))
     )
-    raw_query = with_trigger(raw_writer, available_now, interval).start(raw_root)
+    raw_query = with_trigger(raw_writer, available_now, interval).start(
+        os.path.join(raw_root, raw_layer.STREAM_FOLDER)
+    )
 
     ledger = BatchLog(spark, os.path.join(state_root, "ledger"), LEDGER)
     quarantine = BatchLog(spark, os.path.join(state_root, "quarantine"), QUARANTINE)

@@ -57,3 +57,21 @@ def test_stream_and_maintenance_commands(spark, data_root):
     assert doubled.agg({"page_load_count": "sum"}).first()[0] == 2 * silver.count()
     compacted = cli.run(base + ["compact", "--out", os.path.join(root, "raw_compacted")], spark)
     assert compacted.count() == landed
+
+
+def test_batch_and_stream_landings_share_a_lake(spark, data_root):
+    root = fresh_dir(spark, "cli3")
+    base = ["--root", root, "--prefix", "cli3_"]
+    posts = tables.table_path(f"{data_root}/sf0.001", "intake_posts")
+    posts_dir = os.path.join(root.removeprefix("file:"), "incoming")
+    spark.read.parquet(posts).write.parquet(posts_dir)
+    batch = cli.run(base + ["land", "--posts", posts], spark).count()
+    once = cli.run(base + ["bronze"], spark).count()
+    cli.run(base + ["stream-land", "--posts-folder", posts_dir, "--once"], spark)
+    assert cli.run(base + ["compact", "--out", os.path.join(root, "raw_compacted")], spark).count() == 2 * batch
+    assert cli.run(base + ["bronze"], spark).count() == 3 * once
+    # A new catalog prefix stands for a new process, which finds the tables by their files.
+    later = ["--root", root, "--prefix", "cli3_later_"]
+    silver = cli.run(later + ["silver"], spark).count()
+    assert cli.run(["--root", root, "--prefix", "cli3_last_", "gold"], spark).agg({"page_load_count": "sum"}).first()[0] == silver
+    assert cli.run(later + ["reload-days", "--first", "2026-03-01", "--last", "2026-03-02"], spark).count() < 3 * once

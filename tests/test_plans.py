@@ -1,7 +1,6 @@
 """Plan properties: pushed filters, pruned nested reads, ordered positions without a second sort."""
 
 from eventstrata.operators import explore, refine
-from eventstrata.operators.common import spread
 from eventstrata.plans import reports
 from eventstrata.sources import tables
 from eventstrata.sources.tables import INTAKE_POSTS
@@ -46,13 +45,3 @@ def test_sessions_use_hash_aggregation(spark, data_root):
     plan = _plan(reports.run_user_sessions(spark, f"{data_root}/sf0.01"))
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
     assert "HashAggregate" in plan
-
-
-def test_spread_widens_only_narrow_batch_inputs(spark, data_root):
-    width = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == min(width, 512)
-    wide = spark.range(100).repartition(width + 3)
-    assert spread(wide).rdd.getNumPartitions() == width + 3
-    streaming = spark.readStream.schema(INTAKE_POSTS).parquet(f"{data_root}/sf0.001")
-    assert spread(streaming) is streaming

@@ -1,4 +1,4 @@
-"""Operators without one fixed answer: load-test generation, forecasting and bot detection."""
+"""Operators without one fixed answer: null injection, forecasting and bot detection."""
 
 import datetime as dt
 from collections import Counter
@@ -9,21 +9,15 @@ from eventstrata.operators import forecast, quality, synth, timeline
 from eventstrata.sources import tables
 
 
-def test_generated_events_follow_weights(spark):
-    start, end = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 8)
-    events = synth.generate_events(spark, 20_000, seed=3, start=start, end=end)
-    again = synth.generate_events(spark, 20_000, seed=3, start=start, end=end).repartition(7)
-    assert sorted(map(str, events.collect())) == sorted(map(str, again.collect()))
-    rows = events.select("metadata.timestamp", "payload.*").collect()
-    n = len(rows)
-    pages = Counter(r.page for r in rows)
-    for page, weight in synth.PAGE_WEIGHTS.items():
-        assert abs(pages[page] / n - weight / 20) < 0.015
-    assert "user_0" not in {r.user_name for r in rows}
-    nulls = sum(r.browser is None for r in rows) / n
-    assert abs(nulls - 10 / 101) < 0.01
-    times = [dt.datetime.fromisoformat(r.timestamp) for r in rows]
-    assert min(times) >= start and max(times) < end
+def test_null_injection_is_seeded_and_spares_other_columns(spark, data_root):
+    silver = tables.silver_page_load(spark, f"{data_root}/sf0.01")
+    nulled = synth.inject_nulls(silver, "browser", 0.25, seed=3)
+    again = synth.inject_nulls(silver.repartition(5), "browser", 0.25, seed=3)
+    assert sorted(map(str, nulled.collect())) == sorted(map(str, again.collect()))
+    others = [c for c in silver.columns if c != "browser"]
+    assert nulled.select(others).exceptAll(silver.select(others)).isEmpty()
+    had, left = (df.where(F.col("browser").isNotNull()).count() for df in (silver, nulled))
+    assert abs(left / had - 0.75) < 0.03
 
 
 def test_forecast_beats_naive_on_held_out_week(spark, data_root):
