@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventstrata.llm.bucket_counts import bucket_counts
 from eventstrata.llm.components import connected_components
 from eventstrata.llm.packed_text import distinct_in_rows, mixed, shingle_hashes, text_slices, word_hashes
-from eventstrata.llm.rows import read_documents, rows_with
+from eventstrata.llm.rows import BROADCAST_IDS, read_documents, rows_with
 from eventstrata.session import checkpointed
 
 #: Buckets in which shingle frequencies are counted to order shingles; 8 MB for any corpus.
@@ -110,7 +110,8 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(side("b"), "b").join(side("a"), "a").filter(100 * shared >= percent * union).select("a", "b")
+    few = pairs.count() <= BROADCAST_IDS  # then the sets need to be shuffled for one side of the pairs only
+    return side("b").join(F.broadcast(pairs) if few else pairs, "b").join(side("a"), "a").filter(100 * shared >= percent * union).select("a", "b")
 
 
 def similar_components(
