@@ -66,7 +66,26 @@ class PairTable(dict):
                 b_until, b = b_rank, b_left
 
 
-class BpeCodec:
+class TokenTable:
+    """The bytes of all tokens in one run, with the offset at which each token begins."""
+
+    def __init__(self, vocabulary: ByteVocabulary):
+        everything = vocabulary.tokens | {i: text.encode() for text, i in vocabulary.special.items()}
+        ordered = [everything.get(i, b"") for i in range(max(everything, default=-1) + 1)]
+        self.offsets = np.cumsum([0, *map(len, ordered)])
+        self.bytes = np.frombuffer(b"".join(ordered), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """Bytes of the tokens, gathered from the table of all tokens by their offsets."""
+        out = []
+        for first in range(0, len(ids), IDS_AT_A_TIME):
+            some = ids[first : first + IDS_AT_A_TIME]
+            lengths = self.offsets[some + 1] - self.offsets[some]
+            shift = self.offsets[some] - (np.cumsum(lengths) - lengths)
+            out.append(self.bytes[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes())
+        return b"".join(out)
+
+class BpeEncoder:
     def __init__(self, vocabulary: ByteVocabulary):
         self.special_ids = vocabulary.special
         self.special = vocabulary.special_pattern()
@@ -82,10 +101,6 @@ class BpeCodec:
         }
         self.by_piece = UnitCache(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes())
         self.by_unit = UnitCache(lambda unit: b"".join(map(self.by_piece.__getitem__, pieces(" " + unit))))
-        everything = vocabulary.tokens | {i: text.encode() for text, i in vocabulary.special.items()}
-        ordered = [everything.get(i, b"") for i in range(max(everything, default=-1) + 1)]
-        self.offsets = np.cumsum([0, *map(len, ordered)])
-        self.bytes = np.frombuffer(b"".join(ordered), np.uint8)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         longest: list = [None] * len(piece)
@@ -122,21 +137,17 @@ class BpeCodec:
         first, *rest = spaced_units(text)
         return b"".join([*map(self.by_piece.__getitem__, pieces(first)), *map(self.by_unit.__getitem__, rest)])
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """Bytes of the tokens, gathered from the table of all tokens by their offsets."""
-        out = []
-        for first in range(0, len(ids), IDS_AT_A_TIME):
-            some = ids[first : first + IDS_AT_A_TIME]
-            lengths = self.offsets[some + 1] - self.offsets[some]
-            shift = self.offsets[some] - (np.cumsum(lengths) - lengths)
-            out.append(self.bytes[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes())
-        return b"".join(out)
+
+@lru_cache(maxsize=2)
+def bpe_encoder(path: str) -> BpeEncoder:
+    """One encoder for each vocabulary and Python worker."""
+    return BpeEncoder(ByteVocabulary.load(path))
 
 
 @lru_cache(maxsize=2)
-def bpe_codec(path: str) -> BpeCodec:
-    """One codec for each vocabulary and Python worker."""
-    return BpeCodec(ByteVocabulary.load(path))
+def token_table(path: str) -> TokenTable:
+    """One table for each vocabulary and Python worker."""
+    return TokenTable(ByteVocabulary.load(path))
 
 
 def encoded(text: Column, vocabulary_path: str) -> Column:
@@ -144,11 +155,11 @@ def encoded(text: Column, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = bpe_codec(vocabulary_path)
+        encoder = bpe_encoder(vocabulary_path)
         for batch in batches:
             out, sizes = [], []
             for first in range(0, len(batch), TEXTS_AT_A_TIME):
-                ids = [None if t is None else codec.encode(t) for t in batch.slice(first, TEXTS_AT_A_TIME).to_pylist()]
+                ids = [None if t is None else encoder.encode(t) for t in batch.slice(first, TEXTS_AT_A_TIME).to_pylist()]
                 sizes += [None if x is None else len(x) // 4 for x in ids]
                 out.append(b"".join(x for x in ids if x))
             ends = np.cumsum([0, *(size or 0 for size in sizes)], dtype=np.int32)
@@ -164,12 +175,12 @@ def decoded(ids: Column, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = bpe_codec(vocabulary_path)
+        table = token_table(vocabulary_path)
         for batch in batches:
             texts = []
             for row in batch:
                 values = row.values
-                texts.append(None if values is None else codec.decode(values.to_numpy(zero_copy_only=False)).decode("utf-8", "replace"))
+                texts.append(None if values is None else table.decode(values.to_numpy(zero_copy_only=False)).decode("utf-8", "replace"))
             yield pa.array(texts, pa.string())
 
     return decode(ids)

@@ -1,4 +1,3 @@
-import hashlib
 import os
 
 import pytest
@@ -6,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from eventstrata.llm.bpe_codec import bpe_codec, decoded, encode_documents
+from eventstrata.llm.bpe_codec import bpe_encoder, decoded, encode_documents
 from eventstrata.llm.token_counts import token_counter, token_counts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -18,7 +17,7 @@ PARTS = [" ", "  ", "\n", "\t", "a", "the", "ing", "A", "12", "'s", "'re", "!",
 @given(st.one_of(st.text(max_size=60), st.lists(st.sampled_from(PARTS), max_size=20).map("".join)))
 def test_any_text_encodes_like_the_library(text):
     expected = TOKENIZER.encode(text, add_special_tokens=False).ids
-    ids = list(memoryview(bpe_codec(PATH).encode(text)).cast("i"))
+    ids = list(memoryview(bpe_encoder(PATH).encode(text)).cast("i"))
     assert ids == expected
     assert token_counter(PATH).count(text) == len(expected)
 
