@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstrata.llm.bpe_codec import decoded, encode_documents
+from eventstrata.llm.bpe_codec import encode_documents
 from eventstrata.llm.byte_vocabulary import default_tokenizer_dir
 from eventstrata.llm.jaccard_join import drop_near_copies
 from eventstrata.llm.quality_machine import drop_low_quality, read_labels
@@ -44,8 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids; the text is the one that the ids decode to."""
     path = os.path.join(default_tokenizer_dir(), "byte_bpe_50k.json")
-    ids = encode_documents(docs, path)
-    return ids.withColumn("text", decoded(F.col("token_ids"), path)).withColumn("n_tokens", F.size("token_ids"))
+    both = encode_documents(docs, path).withColumn("text", F.col("decoded")).drop("decoded")
+    return both.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

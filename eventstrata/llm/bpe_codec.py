@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import inf
 
@@ -36,7 +36,7 @@ class PairTable(dict):
     could merge before either is used up by its own token shows that the tokens would not have come about.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __init__(self, vocabulary: ByteVocabulary):
         super().__init__()
@@ -85,6 +85,7 @@ class TokenTable:
             out.append(self.bytes[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes())
         return b"".join(out)
 
+
 class BpeEncoder:
     def __init__(self, vocabulary: ByteVocabulary):
         self.special_ids = vocabulary.special
@@ -150,6 +151,27 @@ def token_table(path: str) -> TokenTable:
     return TokenTable(ByteVocabulary.load(path))
 
 
+def in_slices(batch: pa.Array, convert: Callable[[pa.Array], pa.Array], empty: pa.DataType) -> pa.Array:
+    """The batch converted a few rows at a time, so that few of them are Python objects at once."""
+    parts = [convert(batch.slice(first, TEXTS_AT_A_TIME)) for first in range(0, len(batch), TEXTS_AT_A_TIME)]
+    return pa.concat_arrays(parts) if parts else pa.array([], empty)
+
+
+def ids_of(encoder: BpeEncoder, texts: pa.Array) -> pa.ListArray:
+    ids = [None if text is None else encoder.encode(text) for text in texts.to_pylist()]
+    ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)], dtype=np.int32)
+    missing = np.array([*(x is None for x in ids), False])
+    offsets = pa.array(ends, pa.int32(), mask=missing if missing.any() else None)
+    values = pa.py_buffer(b"".join(x for x in ids if x))
+    return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, values]))
+
+
+def texts_of(table: TokenTable, ids: pa.ListArray) -> pa.StringArray:
+    rows = (row.values for row in ids)
+    texts = [None if row is None else table.decode(row.to_numpy(zero_copy_only=False)).decode("utf-8", "replace") for row in rows]
+    return pa.array(texts, pa.string())
+
+
 def encoded(text: Column, vocabulary_path: str) -> Column:
     """Token ids of a text column as an array of integers; null for null."""
 
@@ -157,15 +179,7 @@ def encoded(text: Column, vocabulary_path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = bpe_encoder(vocabulary_path)
         for batch in batches:
-            out, sizes = [], []
-            for first in range(0, len(batch), TEXTS_AT_A_TIME):
-                ids = [None if t is None else encoder.encode(t) for t in batch.slice(first, TEXTS_AT_A_TIME).to_pylist()]
-                sizes += [None if x is None else len(x) // 4 for x in ids]
-                out.append(b"".join(x for x in ids if x))
-            ends = np.cumsum([0, *(size or 0 for size in sizes)], dtype=np.int32)
-            missing = np.array([*(size is None for size in sizes), False])
-            offsets = pa.array(ends, pa.int32(), mask=missing if missing.any() else None)
-            yield pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(out))]))
+            yield in_slices(batch, lambda texts: ids_of(encoder, texts), pa.list_(pa.int32()))
 
     return encode(text)
 
@@ -177,26 +191,45 @@ def decoded(ids: Column, vocabulary_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_table(vocabulary_path)
         for batch in batches:
-            texts = []
-            for row in batch:
-                values = row.values
-                texts.append(None if values is None else table.decode(values.to_numpy(zero_copy_only=False)).decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
+            yield in_slices(batch, lambda ids: texts_of(table, ids), pa.string())
 
     return decode(ids)
 
 
+def round_trip(text: Column, vocabulary_path: str) -> Column:
+    """A struct of the text's ``token_ids`` and of the text ``decoded`` from them; both null for null.
+
+    One Python worker does both, where ``decoded(encoded(...))`` would keep two of them busy in each task.
+    """
+    kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, table = bpe_encoder(vocabulary_path), token_table(vocabulary_path)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = ids_of(encoder, texts)
+            return pa.StructArray.from_arrays([ids, texts_of(table, ids)], fields=list(kind))
+
+        for batch in batches:
+            yield in_slices(batch, both, kind)
+
+    return there_and_back(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """All columns of the documents with their token ids as ``token_ids``; null texts count as empty."""
-    return docs.withColumn("token_ids", encoded(text_of(), vocabulary_path))
+    """All columns of the documents with ``token_ids`` and the text ``decoded`` from them; null texts count as empty.
+
+    Columns that already have these names are replaced.
+    """
+    both = docs.withColumn("token_ids", round_trip(text_of(), vocabulary_path))
+    return both.withColumns({"token_ids": F.col("token_ids.token_ids"), "decoded": F.col("token_ids.decoded")})
 
 
 def run_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded text."""
     path = os.path.join(default_tokenizer_dir(), "byte_bpe_50k.json")
-    ids = encode_documents(read_documents(spark, tables_dir).select("doc_id", "text"), path)
-    texts = ids.select("doc_id", "token_ids", decoded(F.col("token_ids"), path).alias("decoded"))
-    return texts.select(
+    return encode_documents(read_documents(spark, tables_dir).select("doc_id", "text"), path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

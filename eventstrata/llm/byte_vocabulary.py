@@ -78,7 +78,7 @@ class UnitCache(dict):
     When it is full it starts afresh but keeps its former content at hand, so strings in use survive.
     """
 
-    LIMIT = 150_000
+    LIMIT = 100_000
 
     def __init__(self, compute):
         super().__init__()

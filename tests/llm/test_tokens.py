@@ -31,7 +31,7 @@ def test_counts_and_round_trip_of_odd_rows(table, odd_rows):
     for row in rows:
         expected = TOKENIZER.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == expected
-        assert row.again == (row.text or "")
+        assert row.again == row.decoded == (row.text or "")
         assert (counts[row.doc_id].n_tokens, counts[row.doc_id].over_limit) == (len(expected), len(expected) > 1024)
         assert counts[row.doc_id].n_bytes == len((row.text or "").encode())
 
