@@ -222,13 +222,13 @@ def heavy_hitter_users(posts: DataFrame, share: float = 0.01) -> DataFrame:
     """Users sending at least ``share`` of accepted posts that carry a string ``user_name``.
 
     Counts are exact: a hash aggregation with map-side combining is one pass over the posts, and
-    the total joins back as a single broadcast row.
+    the total, added up from the shuffled counts, joins back as a single broadcast row.
     """
     users = accepted(posts.select("body")).select(
         env.string_field(F.col("doc"), "$.payload.user_name").alias("user_name")
     ).where(F.col("user_name").isNotNull())
     per_user = users.groupBy("user_name").agg(F.count(F.lit(1)).alias("est_posts"))
-    total = users.agg(F.count(F.lit(1)).alias("n"))
+    total = per_user.agg(F.sum("est_posts").alias("n"))
     return (
         with_single_row(per_user, total)
         .where(F.col("est_posts") >= F.lit(share) * F.col("n"))
