@@ -3,8 +3,9 @@
 Shingles have one global order, rare ones first. Two sets with Jaccard similarity t share at least one
 shingle among their first ``n - ceil(t * n) + 1``, their prefixes. Documents with equal sets form one class,
 and classes with the same prefix and size form one group. Groups that share a prefix shingle are candidates
-if enough shingles follow it in both; these are expanded to their members, and each pair is checked on the
-whole sets. As rare shingles come first, near copies with many edits of their own fail this early.
+if enough shingles follow it in both; these are expanded to their members. As rare shingles come first, near
+copies with many edits of their own fail this early. A sketch of 128 bytes then rules out most pairs that only
+share a phrase, and each pair left is checked on the whole sets.
 
 Groups of near copies would give all pairs of their members. As components are wanted, each shingle first
 offers only the pairs of one group with all others, the one with the fewest rare shingles of its own: it is
@@ -29,6 +30,8 @@ from eventstrata.session import checkpointed
 
 #: Buckets in which shingle frequencies are counted to order shingles; 8 MB for any corpus.
 FREQUENCY_BUCKETS = 1 << 20
+#: 64-bit words in the sketch of a set; a power of two.
+SKETCH_WORDS = 16
 #: Different groups that the shingles of one cluster offer as the one to compare with, at equal places.
 PIVOTS = 4
 
@@ -42,8 +45,22 @@ def shingle_bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
+def sketches(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each row, one bit per hash value range that tells whether an odd number of its shingles fall there.
+
+    ``hashes`` are in order within each row. Each shingle that only one of two sets has changes one bit, so
+    sketches differ in at most as many bits as the sets differ in shingles.
+    """
+    out = np.zeros(n_rows * SKETCH_WORDS, np.uint64)
+    if len(rows):
+        word = rows * SKETCH_WORDS + (hashes >> np.uint64(65 - SKETCH_WORDS.bit_length())).astype(np.int64)
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        out[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), first)
+    return out
+
+
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n, set_digest, prefix_digest, prefix) from docs (doc_id, text).
+    """(doc_id, n, set_digest, prefix_digest, prefix, sketch) from docs (doc_id, text).
 
     ``n`` is the number of distinct shingles; the digests stand for the whole set and for the prefix.
     """
@@ -74,6 +91,7 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
                 fixed = lambda raw: pa.Array.from_buffers(pa.binary(16), n_rows, [None, pa.py_buffer(raw)]).cast(pa.binary())
                 ends = pa.array(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32))
+                words = pa.array(np.arange(n_rows + 1, dtype=np.int32) * SKETCH_WORDS)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, n_rows),
@@ -81,11 +99,12 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         fixed(digest(rows, hashes)),
                         fixed(digest(prefix_rows, prefix)),
                         pa.ListArray.from_arrays(ends, pa.array((prefix & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))),
+                        pa.ListArray.from_arrays(words, pa.array(sketches(rows, hashes, n_rows).view(np.int64))),
                     ],
-                    names=["doc_id", "n", "set_digest", "prefix_digest", "prefix"],
+                    names=["doc_id", "n", "set_digest", "prefix_digest", "prefix", "sketch"],
                 )
 
-    schema = "doc_id long, n long, set_digest binary, prefix_digest binary, prefix array<int>"
+    schema = "doc_id long, n long, set_digest binary, prefix_digest binary, prefix array<int>, sketch array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -103,10 +122,20 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches do not differ in more bits than similar sets may in shingles."""
+    side = lambda name: classes.select(F.col("member").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}"))
+    bits = F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    close = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(close).select("a", "b").distinct()
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets are similar enough."""
+    pairs = checkpointed(plausible(pairs, classes, percent))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
-    sets = checkpointed(shingle_sets(rows_with(docs, wanted), size).dropDuplicates(["id"]))
+    sets = shingle_sets(rows_with(docs, wanted), size).dropDuplicates(["id"])  # one shuffle serves both sides
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
@@ -128,7 +157,7 @@ def similar_components(
     table = checkpointed(prefixes(docs, size, percent))
     filled = table.filter("n > 0 AND doc_id IS NOT NULL")
     classes = checkpointed(
-        filled.groupBy("set_digest", "n", "prefix_digest").agg(F.min("doc_id").alias("member"))
+        filled.groupBy("set_digest", "n", "prefix_digest").agg(F.min("doc_id").alias("member"), F.first("sketch").alias("sketch"))
     )
     members = checkpointed(
         classes.join(
@@ -155,7 +184,7 @@ def similar_components(
     ).distinct()
     within = members.filter("grp <> member").select(F.col("grp").alias("a"), F.col("member").alias("b"))
     pairs = checkpointed(stars.join(members, "grp").select("a", F.col("member").alias("b")).union(within))
-    links = checkpointed(verified(pairs, docs, size, percent))
+    links = checkpointed(verified(pairs, classes, docs, size, percent))
 
     known = connected_components(links)
     placed = checkpointed(
@@ -176,7 +205,7 @@ def similar_components(
     of = lambda group, name: placed.select(F.col("grp").alias(group), F.col("member").alias(name), F.col("component").alias(f"c_{name}"))
     more = group_pairs.join(of("g", "a"), "g").join(of("h", "b"), "h").filter("c_a <> c_b AND (g <> h OR a < b)").select("a", "b")
     more = checkpointed(more.join(pairs, ["a", "b"], "left_anti"))
-    found = connected_components(links.union(verified(more, docs, size, percent)))
+    found = connected_components(links.union(verified(more, classes, docs, size, percent)))
 
     of_class = classes.select("set_digest", "n", F.col("member").alias("id")).join(found, "id", "left")
     of_class = of_class.select("set_digest", "n", F.coalesce("component", "id").alias("component"))

@@ -3,7 +3,9 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from eventstrata.llm.jaccard_join import drop_near_copies, similar_components
+import numpy as np
+
+from eventstrata.llm.jaccard_join import drop_near_copies, similar_components, sketches
 from eventstrata.llm.recipe_dedup import copy_groups, drop_copies
 from eventstrata.llm.repeated_passages import remove_repeats
 from tests.llm.conftest import prose
@@ -49,6 +51,18 @@ def test_near_copies_match_brute_force(table, odd_rows):
     assert similar_components(table([])).count() == 0
 
 
+def test_sketches_differ_no_more_than_their_sets():
+    random = np.random.default_rng(3)
+    pool = np.unique(random.integers(0, 1 << 64, 3000, dtype=np.uint64))
+    sets = [pool[random.random(len(pool)) < share] for share in (0, 0.01, 0.1, 0.1, 0.5, 1, 1)]
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    found = sketches(rows, np.concatenate(sets), len(sets)).reshape(len(sets), -1)
+    for a, b in combinations(range(len(sets)), 2):
+        differ = int(np.bitwise_count(found[a] ^ found[b]).sum())
+        assert differ <= len(np.setxor1d(sets[a], sets[b]))
+        assert (differ == 0) == np.array_equal(sets[a], sets[b])
+
+
 def brute_repeats(rows, length, keep_first):
     places = defaultdict(list)
     for i, text in sorted(rows):
