@@ -101,7 +101,13 @@ class BpeEncoder:
             i: next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), None) for token, i in ids.items()
         }
         self.by_piece = UnitCache(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes())
-        self.by_unit = UnitCache(lambda unit: b"".join(map(self.by_piece.__getitem__, pieces(" " + unit))))
+        self.by_unit = UnitCache(self.encode_unit)
+
+    def encode_unit(self, unit: str) -> bytes:
+        found = pieces(" " + unit)
+        if len(found) == 1:  # the unit's own entry is enough
+            return array("i", self.encode_piece(found[0].encode())).tobytes()
+        return b"".join(map(self.by_piece.__getitem__, found))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         longest: list = [None] * len(piece)
