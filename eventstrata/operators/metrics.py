@@ -198,3 +198,21 @@ def new_vs_returning_users(silver: DataFrame) -> DataFrame:
             F.count_if(F.col("date") != F.col("first_date")).alias("returning_users"),
         )
     )
+
+
+def weekly_retention(silver: DataFrame) -> DataFrame:
+    """Per week of users' first loads, how many of them have loads in that and in each later week.
+
+    Loads shrink to one row per user and week before anything is joined, so a busy user weighs no
+    more than others.
+    """
+    rows = silver.where(F.col("user_name").isNotNull() & F.col("event_ts").isNotNull())
+    active = rows.select("user_name", F.trunc(utc_date(F.col("event_ts")), "week").alias("week")).distinct()
+    cohorts = active.groupBy("user_name").agg(F.min("week").alias("cohort_week"))
+    later = F.floor(F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = active.join(cohorts, "user_name").groupBy("cohort_week", later.alias("weeks_later")).agg(_count("active_users"))
+    sizes = counts.where("weeks_later = 0").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_later", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("share"),
+    )

@@ -51,7 +51,7 @@ def detect_bot_users(
         env.string_field(F.col("doc"), "$.payload.user_name").alias("user_name")
     ).where(F.col("user_name").isNotNull())
     per_user = senders.groupBy("user_name").agg(F.count(F.lit(1)).alias("posts"))
-    total = senders.agg(F.count(F.lit(1)).alias("_all_posts"))
+    total = per_user.agg(F.sum("posts").alias("_all_posts"))
     shares = with_single_row(per_user, total).select(
         "user_name", "posts", (F.col("posts") / F.col("_all_posts")).alias("post_share")
     )

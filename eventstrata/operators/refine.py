@@ -51,6 +51,26 @@ def refine_page_loads(bronze: DataFrame) -> DataFrame:
     return dedup_rows(flatten_page_loads(bronze))
 
 
+def silver_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Rows in which stored silver differs from a rebuild of it from bronze.
+
+    ``status`` is ``missing`` (expected, not stored), ``extra`` (stored, not expected) or
+    ``repeated`` (expected, stored more than once). Both tables are counted in one aggregation, so
+    copies shrink before the shuffle and nulls equal nulls.
+    """
+    side = lambda rows, expected: rows.select(
+        *SILVER_COLUMNS, F.lit(expected).alias("expected"), F.lit(0 if expected else 1).alias("stored")
+    )
+    both = side(flatten_page_loads(bronze), True).unionAll(side(silver, False))
+    counts = both.groupBy(*SILVER_COLUMNS).agg(F.max("expected").alias("expected"), F.sum("stored").alias("stored_copies"))
+    status = (
+        F.when(F.col("stored_copies") == 0, "missing")
+        .when(~F.col("expected"), "extra")
+        .when(F.col("stored_copies") > 1, "repeated")
+    )
+    return counts.select(*SILVER_COLUMNS, status.alias("status"), "stored_copies").where("status IS NOT NULL")
+
+
 def row_count_audit(bronze: DataFrame) -> DataFrame:
     """One row: bronze rows read, silver rows kept and rows removed by de-duplication."""
     rows_in = bronze.agg(F.count(F.lit(1)).alias("rows_in"))

@@ -112,18 +112,12 @@ def build_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> tuple[Da
     return read_silver(lake), audit
 
 
-def merge_silver(existing: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Existing silver rows together with newly mapped bronze rows, without repeats."""
-    fresh = refine.flatten_page_loads(bronze)
-    return existing.select(*refine.SILVER_COLUMNS).unionByName(fresh).dropDuplicates()
-
-
 def upsert_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:
     """Merge bronze page loads into the silver table; rerunning changes nothing.
 
-    Only the event days the new rows fall on are read and rewritten: the day list (one value per
-    calendar day) becomes a partition filter on the silver scan, and the merged days replace their
-    partitions while every other day stays untouched.
+    Only rows that silver lacks are appended, so no stored file is rewritten. They are found by
+    comparing with the event days they fall on: the day list (one value per calendar day) becomes a
+    partition filter on the silver scan.
     """
     lake.create_table(SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION)
     fresh = checkpointed(with_event_day(refine.refine_page_loads(bronze)))
@@ -135,8 +129,8 @@ def upsert_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFra
     if None in days:
         touched = touched | day.isNull()
     current = lake.read(SILVER, SILVER_TABLE).where(touched)
-    merged = current.unionByName(fresh).dropDuplicates()
-    lake.replace_partitions(merged, SILVER, SILVER_TABLE)
+    lacking = fresh.join(current, [fresh[c].eqNullSafe(current[c]) for c in fresh.columns], "left_anti")
+    lake.insert(lacking.select(*current.columns), SILVER, SILVER_TABLE)
     return read_silver(lake)
 
 
@@ -230,13 +224,13 @@ def refresh_all_layers(spark: SparkSession, lake: Lake, raw_root: str) -> DataFr
 
 
 def landing_rows(posts: DataFrame) -> DataFrame:
-    """Classified posts with the landed line of each accepted post and its routing columns."""
+    """Classified posts: accepted ones with their landed line and routing columns, others with their body."""
     classified = intake.classify(posts)
     line = envelope_line_from_text(
         F.col("event_name"), F.col("event_version"), F.col("event_time"), payload_text(F.col("body"))
     )
     return classified.select(
-        "post_seq", "received_at", "body", "accepted", "reason",
+        "post_seq", "received_at", F.when(~F.col("accepted"), F.col("body")).alias("body"), "accepted", "reason",
         F.col("event_name"), F.col("event_version"), "year", "month", "day", "event_time",
         F.when(F.col("accepted"), line).alias("line"),
     )

@@ -111,6 +111,18 @@ def run_new_vs_returning_users(spark, tables_dir):
     return metrics.new_vs_returning_users(_silver(spark, tables_dir))
 
 
+def run_weekly_retention(spark, tables_dir):
+    return metrics.weekly_retention(_silver(spark, tables_dir))
+
+
+def run_silver_page_load_from_bronze(spark, tables_dir):
+    """Differences between a stored silver table and a rebuild from its own bronze table."""
+    use_utc(spark)
+    return refine.silver_differences(
+        tables.read_table(spark, tables_dir, "lineage_bronze"), tables.read_table(spark, tables_dir, "lineage_silver")
+    )
+
+
 def run_null_profile(spark, tables_dir):
     return explore.null_profile(_silver(spark, tables_dir))
 

@@ -57,23 +57,16 @@ def header_columns(line: Column) -> list[Column]:
 def write_raw_layer(events: DataFrame, root: str, lines_per_file: int = 500_000) -> None:
     """Append JSON Lines under ``root``, one folder per routing key.
 
-    ``events`` has a ``line`` column and the routing columns. Each key is written as
-    ``ceil(lines / lines_per_file)`` files, so a quiet key makes one file and a hot day is split
-    over many writer tasks instead of landing in one; the per-key line counts are one small
-    aggregate. Each write adds new uniquely named files; existing files are never touched.
+    ``events`` has a ``line`` column and the routing columns. The rows of a key are written
+    together, at most ``lines_per_file`` to a file, so a quiet key makes one file; adaptive execution
+    splits a hot day over several writer tasks. The events are read once. Each write adds new
+    uniquely named files; existing files are never touched.
     """
-    rows = events.select("line", *ROUTING_KEYS)
-    sizes = rows.groupBy(*ROUTING_KEYS).agg(F.count(F.lit(1)).alias("_lines")).select(
-        *[F.col(k).alias(f"_size_{k}") for k in ROUTING_KEYS], "_lines"
-    )
-    files = F.greatest(F.lit(1), F.ceil(F.col("_lines") / F.lit(lines_per_file)))
-    salted = rows.join(
-        sizes, [F.col(k).eqNullSafe(F.col(f"_size_{k}")) for k in ROUTING_KEYS]
-    ).select("line", *ROUTING_KEYS, F.pmod(F.xxhash64("line"), files).alias("_file"))
     (
-        salted.repartition(*[F.col(k) for k in ROUTING_KEYS], F.col("_file"))
-        .drop("_file")
+        events.select("line", *ROUTING_KEYS)
+        .hint("rebalance", *ROUTING_KEYS)
         .write.mode("append")
+        .option("maxRecordsPerFile", lines_per_file)
         .partitionBy(*ROUTING_KEYS)
         .text(os.path.join(root, BATCH_FOLDER))
     )

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from eventstrata.operators import refine
 from eventstrata.plans import jobs
 from eventstrata.session import fresh_dir
 from eventstrata.sources.catalog import Lake
@@ -63,6 +64,20 @@ def test_silver_and_gold_of_hand_case(spark):
     assert silver_again.count() == 6
 
 
+def test_silver_differences_of_hand_case(spark):
+    expected = refine.refine_page_loads(_bronze(spark))
+    assert refine.silver_differences(_bronze(spark), expected).count() == 0
+    no_browser = expected.where("browser IS NULL")
+    stored = expected.where("page <> '/cart' OR page IS NULL").unionAll(no_browser).unionAll(
+        expected.where("browser = 'Safari'").withColumn("user_name", F.lit(None).cast("string"))
+    )
+    found = refine.silver_differences(_bronze(spark), stored).collect()
+    assert {(r.page, r.user_name, r.browser, r.status, r.stored_copies) for r in found} == {
+        ("/cart", "u2", "Edge", "missing", 0), ("/home", "u1", None, "repeated", 2), ("/home", None, "Safari", "extra", 1)
+    }
+    assert len(found) == 3
+
+
 def test_gold_append_doubles(spark):
     lake = _lake(spark, "append")
     silver, _ = jobs.build_silver(spark, lake, _bronze(spark))
@@ -135,7 +150,7 @@ def _files(folder):
     )
 
 
-def test_silver_upsert_rewrites_only_touched_days(spark):
+def test_silver_upsert_only_adds_files(spark):
     lake = _lake(spark, "touched")
     jobs.build_silver(spark, lake, _bronze(spark))
     location = lake.location(jobs.SILVER, jobs.SILVER_TABLE).removeprefix("file:")
@@ -147,9 +162,11 @@ def test_silver_upsert_rewrites_only_touched_days(spark):
              payload=Row(browser="Edge", page="/about", user_name="u9"))],
         BRONZE_PAGE_LOAD,
     )
+    stored = _files(location)
     merged = jobs.upsert_silver(spark, lake, late)
     assert merged.count() == 7
     assert _files(untouched) == before
+    assert set(stored) < set(_files(location))
     assert jobs.upsert_silver(spark, lake, late).count() == 7
 
 
