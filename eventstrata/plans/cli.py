@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_parser("bronze", help="append every raw line of one event type to bronze")
     sub.add_parser("bronze-incremental", help="append only raw files not loaded before")
     sub.add_parser("silver", help="rebuild silver from bronze")
-    sub.add_parser("upsert-silver", help="merge bronze into silver, rewriting touched days only")
+    sub.add_parser("upsert-silver", help="merge bronze into silver, appending the rows it lacks")
     gold = sub.add_parser("gold", help="rebuild gold from silver")
     gold.add_argument("--append", action="store_true", help="append a full aggregate instead")
     sub.add_parser("upsert-gold-days", help="replace the gold days silver covers")

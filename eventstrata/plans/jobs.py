@@ -25,9 +25,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SILVER_TABLE = "page_load"
 GOLD_TABLE = "page_loads_per_day"
-# Partition columns: bronze by the day written in the event time, silver by the UTC event day.
+# Partition columns: bronze by the day written in the event time, silver and gold by the UTC event day.
 BRONZE_PARTITION = "written_day"
 SILVER_PARTITION = "event_day"
+GOLD_PARTITION = "load_day"
+GOLD_STORED = StructType([*GOLD_PAGE_LOADS.fields, StructField(GOLD_PARTITION, DateType())])
 SILVER_STORED = StructType([*SILVER_PAGE_LOAD.fields, StructField(SILVER_PARTITION, DateType())])
 
 _SPARK_PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
@@ -92,6 +94,15 @@ def read_silver(lake: Lake) -> DataFrame:
     return lake.read(SILVER, SILVER_TABLE).drop(SILVER_PARTITION)
 
 
+def read_gold(lake: Lake) -> DataFrame:
+    """The gold table's rows without the partition column."""
+    return lake.read(GOLD, GOLD_TABLE).drop(GOLD_PARTITION)
+
+
+def with_gold_day(gold: DataFrame) -> DataFrame:
+    return gold.withColumn(GOLD_PARTITION, utc_date(F.col("date")))
+
+
 def with_event_day(silver: DataFrame) -> DataFrame:
     return silver.withColumn(SILVER_PARTITION, utc_date(F.col("event_ts")))
 
@@ -112,23 +123,31 @@ def build_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> tuple[Da
     return read_silver(lake), audit
 
 
+def on_days(days: list[dt.date | None]) -> F.Column:
+    """Whether a silver row lies on one of the event days, of which null is one."""
+    day = F.col(SILVER_PARTITION)
+    listed = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(False))
+    return listed | day.isNull() if None in days else listed
+
+
 def upsert_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:
     """Merge bronze page loads into the silver table; rerunning changes nothing.
 
-    Only rows that silver lacks are appended, so no stored file is rewritten. They are found by
-    comparing with the event days they fall on: the day list (one value per calendar day) becomes a
-    partition filter on the silver scan.
+    Only rows that silver lacks are appended. They are found by comparing with the event days they
+    fall on: the day list (one value per calendar day) becomes a partition filter on the silver scan.
+    Stored files stay as they are, except for those days that already held repeated rows.
     """
     lake.create_table(SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION)
     fresh = checkpointed(with_event_day(refine.refine_page_loads(bronze)))
     days = [r[0] for r in fresh.select(SILVER_PARTITION).distinct().collect()]
     if not days:
         return read_silver(lake)
-    day = F.col(SILVER_PARTITION)
-    touched = day.isin([d for d in days if d is not None])
-    if None in days:
-        touched = touched | day.isNull()
-    current = lake.read(SILVER, SILVER_TABLE).where(touched)
+    current = lake.read(SILVER, SILVER_TABLE).where(on_days(days))
+    repeated = current.groupBy(*current.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    spoilt = [r[0] for r in repeated.select(SILVER_PARTITION).distinct().collect()]
+    if spoilt:
+        lake.replace_partitions(current.where(on_days(spoilt)).dropDuplicates(), SILVER, SILVER_TABLE)
+        current = lake.read(SILVER, SILVER_TABLE).where(on_days(days))
     lacking = fresh.join(current, [fresh[c].eqNullSafe(current[c]) for c in fresh.columns], "left_anti")
     lake.insert(lacking.select(*current.columns), SILVER, SILVER_TABLE)
     return read_silver(lake)
@@ -140,36 +159,26 @@ def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, mode: str = "
     ``overwrite`` (default) replaces the table, so reruns are stable; ``append`` adds a complete
     aggregate per run, matching columns by position, so reruns duplicate every (date, page).
     """
-    fresh = metrics.page_loads_per_day(silver)
+    fresh = with_gold_day(metrics.page_loads_per_day(silver))
     if mode == "overwrite":
-        lake.overwrite(fresh, GOLD, GOLD_TABLE, GOLD_PAGE_LOADS, reads_target=False)
+        lake.overwrite(fresh, GOLD, GOLD_TABLE, GOLD_STORED, GOLD_PARTITION, reads_target=False)
     elif mode == "append":
-        lake.create_table(GOLD, GOLD_TABLE, GOLD_PAGE_LOADS)
+        lake.create_table(GOLD, GOLD_TABLE, GOLD_STORED, GOLD_PARTITION)
         lake.insert(fresh, GOLD, GOLD_TABLE)
     else:
         raise ValueError(f"mode must be overwrite or append, not {mode!r}")
-    return lake.read(GOLD, GOLD_TABLE)
+    return read_gold(lake)
 
 
-def merge_gold_days(gold: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Gold rows of days the fresh aggregate does not cover, plus every fresh row.
+def upsert_gold_days(spark: SparkSession, lake: Lake, silver: DataFrame) -> DataFrame:
+    """Replace the gold rows of every day the silver aggregate covers.
 
-    The null date is a day of its own (null-safe comparison). Recomputed days are few (one row per
-    day), and the anti join on them keeps every other row with its repeats.
+    Gold is partitioned by day, so other days are neither read nor rewritten. Unreadable times (a
+    null date) count as a day of their own.
     """
-    days = fresh.select(F.col("date").alias("_day")).distinct()
-    kept = gold.join(days, gold["date"].eqNullSafe(days["_day"]), "left_anti")
-    return kept.select("date", "page", "page_load_count").unionByName(
-        fresh.select("date", "page", "page_load_count")
-    )
-
-
-def upsert_gold_days(spark: SparkSession, lake: Lake, silver: DataFrame) -> DataFrame:
-    """Replace the gold rows of every day the silver aggregate covers; keep all other days."""
-    lake.create_table(GOLD, GOLD_TABLE, GOLD_PAGE_LOADS)
-    merged = merge_gold_days(lake.read(GOLD, GOLD_TABLE), metrics.page_loads_per_day(silver))
-    lake.overwrite(merged, GOLD, GOLD_TABLE, GOLD_PAGE_LOADS)
-    return lake.read(GOLD, GOLD_TABLE)
+    lake.create_table(GOLD, GOLD_TABLE, GOLD_STORED, GOLD_PARTITION)
+    lake.replace_partitions(with_gold_day(metrics.page_loads_per_day(silver)), GOLD, GOLD_TABLE)
+    return read_gold(lake)
 
 
 def written_day(stamp: F.Column) -> F.Column:

@@ -244,6 +244,8 @@ class Lake:
 
         The rows are checkpointed first, as in :meth:`overwrite`.
         """
+        if not self.partition_columns(layer, table):
+            raise ValueError(f"{layer}.{table} has no partitions; replacing some would replace all rows")
         staged = checkpointed(conform(rows, self.schema(layer, table)))
         with _overwrite_mode(self.spark, "dynamic"):
             self._balanced(staged, layer, table).write.insertInto(self.name(layer, table), overwrite=True)

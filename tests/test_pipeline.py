@@ -90,16 +90,19 @@ def test_gold_append_doubles(spark):
 def test_upsert_gold_days_keeps_other_days(spark):
     lake = _lake(spark, "upsert")
     silver, _ = jobs.build_silver(spark, lake, _bronze(spark))
-    lake.create_table(jobs.GOLD, jobs.GOLD_TABLE, jobs.GOLD_PAGE_LOADS)
+    lake.create_table(jobs.GOLD, jobs.GOLD_TABLE, jobs.GOLD_STORED, jobs.GOLD_PARTITION)
     old = spark.createDataFrame(
         [(dt.datetime(2024, 3, 1), "/home", 4), (dt.datetime(2024, 3, 1), "/home", 4),
          (dt.datetime(2024, 3, 5), "/home", 9), (None, "/home", 7)],
         jobs.GOLD_PAGE_LOADS,
     )
-    lake.insert(old, jobs.GOLD, jobs.GOLD_TABLE)
+    lake.insert(jobs.with_gold_day(old), jobs.GOLD, jobs.GOLD_TABLE)
+    other_day = os.path.join(lake.location(jobs.GOLD, jobs.GOLD_TABLE).removeprefix("file:"), "load_day=2024-03-01")
+    before = _files(other_day)
     first = sorted(map(str, _gold_rows(jobs.upsert_gold_days(spark, lake, silver))))
     second = sorted(map(str, _gold_rows(jobs.upsert_gold_days(spark, lake, silver))))
     assert first == second
+    assert before and _files(other_day) == before
     assert first == sorted(map(str, list(GOLD) + [(dt.datetime(2024, 3, 1), "/home", 4)] * 2))
 
 
