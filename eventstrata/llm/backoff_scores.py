@@ -3,11 +3,10 @@
 The score of a word after another is ``count(pair) / count(first word)``; if no other document has the pair, it
 is 0.4 times the second word's share of all words. A document's own pairs are no evidence for it.
 
-Pairs are exploded from the texts, dealt out by hash, counted where they meet, joined to the places they came
-from and summed for each document. So that a corpus of many more pairs than documents can be moved, they travel
-in packed columns, one row for a chunk of documents and a part of the hash range, not one row for each pair.
-Word counts are kept in a fixed number of hash buckets, so a few rare words share a count. Pairs that make up
-more than one in ``HOT_SHARE`` of all pairs are counted beforehand and never shuffled.
+Words and pairs are counted in tables dealt out by hash, and the counts are joined back to the texts. So that a
+corpus of many more pairs than documents can be moved, they travel in packed columns, one row for a chunk of
+documents and a part of the hash range. A chunk lists every word and pair once, with how often it has it, so the
+most common ones are no more work for a part than others.
 """
 
 from __future__ import annotations
@@ -20,27 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstrata.llm.bucket_counts import bucket_counts
 from eventstrata.llm.packed_text import mixed, text_slices, word_hashes
 from eventstrata.llm.rows import read_documents
 
 BACKOFF = 0.4
-WORD_BUCKETS = 1 << 20
-PAIR_BUCKETS = 1 << 18
-HOT_SHARE = 1000
-#: Pairs that one task counts at a time, and words whose pairs are packed together. Raise both for larger corpora.
-PAIRS_IN_PART = 1_500_000
+#: Words of the corpus for each part of the hash range, and words whose counts are asked for together. Raise both for
+#: larger corpora.
+WORDS_IN_PART = 1_500_000
 WORDS_IN_CHUNK = 1_000_000
 
 
-def word_bucket(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(44)).astype(np.int64)
-
-
-def pair_bucket(pairs: np.ndarray) -> np.ndarray:
-    return (pairs >> np.uint64(46)).astype(np.int64)
-
-
 def word_pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hash of the pair that ends at each word, whether the word has one before it in its row)."""
     follows = np.ones(len(words), dtype=bool)
@@ -49,99 +37,60 @@ def word_pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mixed(before * np.uint64(0x9FB21C651E98DF25) + words), follows
 
 
-def corpus_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Buckets of all words, and after them buckets of all pairs."""
-    words, word_offsets = word_hashes(data, offsets)
-    pairs, follows = word_pairs(words, word_offsets)
-    return np.concatenate([word_bucket(words), WORD_BUCKETS + pair_bucket(pairs[follows])])
+def to_planes(values: np.ndarray, first: int = 0, last: int = 8) -> bytes:
+    """Bytes ``first`` to ``last`` of 64-bit values, all first bytes before all second ones, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, first:last].T.tobytes()
+
 
+def from_planes(planes: bytes, first: int = 0, last: int = 8) -> np.ndarray:
+    values = np.zeros((len(planes) // (last - first), 8), np.uint8)
+    values[:, first:last] = np.frombuffer(planes, np.uint8).reshape(last - first, -1).T
+    return values.view("<u8").ravel()
 
-def hot_pairs(docs: DataFrame, pair_counts: np.ndarray) -> dict[int, int]:
-    """Exact counts of the pairs that are more than one in ``HOT_SHARE`` of all pairs: fewer than that many."""
-    least = max(1, pair_counts.sum() // HOT_SHARE)
-    hot = pair_counts > least
 
+def count_words(docs: DataFrame) -> int:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
-                pairs, follows = word_pairs(*word_hashes(data, offsets))
-                found, n = np.unique(pairs[follows & hot[pair_bucket(pairs)]], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"pair": found.view(np.int64), "n": n})
+            n = sum(len(word_hashes(data, offsets)[0]) for _, data, offsets in text_slices(batch.column(0)))
+            yield pa.RecordBatch.from_pydict({"n": [n]})
 
-    counts = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return {row["pair"]: row["n"] for row in counts.filter(F.col("n") > int(least)).collect()}
+    return docs.select("text").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
 
 
-def pair_scores(pairs: np.ndarray, documents: np.ndarray, totals: np.ndarray | None, seen: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-    """The score of each pair, given in order of documents; ``totals`` are counted from the pairs if missing.
+def by_part(keys: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order of the keys by part of the hash range, where each part starts and ends in it)."""
+    part = (keys % np.uint64(n_parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(n_parts + 1))
 
-    ``seen`` is what a counted pair adds to the logarithm of its count, ``unseen`` the score by backing off.
-    """
-    order = np.argsort(pairs, kind="stable")
-    sorted_pairs, sorted_documents = pairs[order], documents[order]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = sorted_pairs[1:] != sorted_pairs[:-1]
-    new_own = new.copy()
-    new_own[1:] |= sorted_documents[1:] != sorted_documents[:-1]
-    run_lengths = lambda starts: np.diff(np.append(np.flatnonzero(starts), len(order)))[np.cumsum(starts) - 1]
-    own = run_lengths(new_own)
-    total = run_lengths(new) if totals is None else totals[order]
-    scores = np.empty(len(order))
-    scores[order] = np.where(total > own, np.log(total) + seen[order], unseen[order])
-    return scores
 
+PACKED = "part int, chunk long, keys binary, counts binary, ids array<long>, sizes array<long>, vocabulary binary, words binary"
+COUNTED = "part int, chunk long, counts binary, ids array<long>, sizes array<long>, vocabulary binary, words binary"
 
-PACKED = "part int, chunk long, size int, ids array<long>, words array<long>, base binary, pairs binary, documents binary, seen binary, unseen binary"
-SUMS = "chunk long, ids array<long>, words array<long>, sums binary"
 
+def packed_counts(docs: DataFrame, n_parts: int) -> DataFrame:
+    """Counts of the words and pairs in each chunk of docs (doc_id, text), by part of the hash range.
 
-def packed_pairs(docs: DataFrame, word_counts: np.ndarray, hot: dict[int, int], n_parts: int) -> DataFrame:
-    """Pairs of docs (doc_id, text) in packed columns, by part of the hash range and chunk of documents.
-
-    Of each chunk, one part also has the documents' ids, numbers of words, and scores of first words and hot pairs.
+    Of each chunk, one part also has the documents: their ids, numbers of words, and words.
     """
-    log_counts = np.log(np.maximum(word_counts, 1)).astype(np.float32)
-    log_all = float(np.log(max(1, word_counts.sum())))
-    hot_keys = np.array(sorted(np.array(list(hot), np.int64).view(np.uint64)), np.uint64)
-    hot_counts = np.array([hot[int(k)] for k in hot_keys.view(np.int64)], np.int64)
-
-    def chunk_rows(number: int, ids: pa.Array, words: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        size = len(offsets) - 1
-        documents = np.repeat(np.arange(size, dtype=np.int32), np.diff(offsets))
-        pairs, follows = word_pairs(words, offsets)
-        alone = log_counts[word_bucket(words)] - log_all
-        seen = -np.concatenate([[0], log_counts[word_bucket(words[:-1])]]).astype(np.float32)
-        unseen = (alone + np.log(BACKOFF)).astype(np.float32)
-        base = np.bincount(documents[~follows], alone[~follows], minlength=size)
-        if len(hot_keys):
-            at = np.minimum(np.searchsorted(hot_keys, pairs), len(hot_keys) - 1)
-            is_hot = follows & (hot_keys[at] == pairs)
-            scores = pair_scores(pairs[is_hot], documents[is_hot], hot_counts[at[is_hot]], seen[is_hot], unseen[is_hot])
-            base += np.bincount(documents[is_hot], scores, minlength=size)
-            follows &= ~is_hot
-        pairs, documents, seen, unseen = pairs[follows], documents[follows], seen[follows], unseen[follows]
-        part = (pairs % np.uint64(n_parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(n_parts + 1))
-        home = number % n_parts
+    longs, raw = pa.list_(pa.int64()), pa.binary()
+    kinds = {"part": pa.int32(), "chunk": pa.int64(), "keys": raw, "counts": raw, "ids": longs, "sizes": longs, "vocabulary": raw, "words": raw}
+
+    def chunk_rows(number: int, ids: pa.Array, words: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        pairs, follows = word_pairs(words, np.cumsum([0, *sizes]))
+        keys, counts = np.unique(np.concatenate([words, pairs[follows]]), return_counts=True)
+        order, ends = by_part(keys, n_parts)
+        vocabulary, places = np.unique(words, return_inverse=True)
+        home = int(mixed(np.array([number], np.uint64))[0] % np.uint64(n_parts))
+        documents = {"ids": ids.to_pylist(), "sizes": sizes.tolist(), "vocabulary": vocabulary.tobytes(), "words": to_planes(places, 0, 4)}
         rows = []
-        for p in range(n_parts):
-            chosen = order[ends[p] : ends[p + 1]]
-            if len(chosen) or p == home:
-                short = (pairs[chosen] // np.uint64(n_parts)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]  # 48 bits tell pairs of a part apart
-                rows.append(
-                    {
-                        "part": p, "chunk": number, "size": size,
-                        "ids": ids.to_pylist() if p == home else None,
-                        "words": np.diff(offsets).tolist() if p == home else None,
-                        "base": base.tobytes() if p == home else None,
-                        "pairs": short.tobytes(), "documents": documents[chosen].tobytes(),
-                        "seen": seen[chosen].astype(np.float16).tobytes(), "unseen": unseen[chosen].astype(np.float16).tobytes(),
-                    }
-                )
-        longs, raw = pa.list_(pa.int64()), pa.binary()
-        kinds = [pa.int32(), pa.int64(), pa.int32(), longs, longs, raw, raw, raw, raw, raw]
-        return pa.RecordBatch.from_pylist(rows, pa.schema([*zip(rows[0], kinds)]))
+        for part in range(n_parts):
+            chosen = order[ends[part] : ends[part + 1]]
+            if len(chosen) or part == home:
+                # the upper 48 bits tell the keys of a part apart
+                row = {"part": part, "chunk": number, "keys": to_planes(keys[chosen], 2), "counts": to_planes(counts[chosen], 0, 4)}
+                rows.append(row | documents if part == home else row)
+        return pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -153,40 +102,38 @@ def packed_pairs(docs: DataFrame, word_counts: np.ndarray, hot: dict[int, int],
                 words.append(found)
                 sizes.append(np.diff(word_offsets))
                 if sum(map(len, words)) >= WORDS_IN_CHUNK:
-                    yield chunk_rows(number, pa.concat_arrays(ids), np.concatenate(words), np.cumsum([0, *np.concatenate(sizes)]))
+                    yield chunk_rows(number, pa.concat_arrays(ids), np.concatenate(words), np.concatenate(sizes))
                     number += 1
                     ids, words, sizes = [], [], []
         if ids:
-            yield chunk_rows(number, pa.concat_arrays(ids), np.concatenate(words), np.cumsum([0, *np.concatenate(sizes)]))
+            yield chunk_rows(number, pa.concat_arrays(ids), np.concatenate(words), np.concatenate(sizes))
 
     return docs.select("doc_id", "text").mapInArrow(run, PACKED)
 
 
-def score_part(table: pa.Table) -> pa.Table:
-    """Counts the pairs of one part and sums their scores for each chunk's documents."""
-    joined = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
-    short = joined("pairs", np.uint8).reshape(-1, 6)
-    pairs = np.zeros((len(short), 8), np.uint8)
-    pairs[:, :6] = short
-    sizes = table.column("size").to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    in_row = [len(x.as_buffer()) // 4 for x in table.column("documents")]
-    documents = joined("documents", np.int32) + np.repeat(starts, in_row)
-    scores = pair_scores(pairs.view("<u8").ravel(), documents, None, joined("seen", np.float16), joined("unseen", np.float16))
-    sums = np.bincount(documents, scores, minlength=int(sizes.sum()))
-    out = []
-    for start, size, base in zip(starts, sizes, table.column("base")):
-        own = sums[start : start + size]
-        out.append((own if base.as_py() is None else own + np.frombuffer(base.as_py())).astype(np.float32).tobytes())
-    return pa.table({"chunk": table.column("chunk"), "ids": table.column("ids"), "words": table.column("words"), "sums": pa.array(out, pa.binary())})
-
-
-def add_parts(table: pa.Table) -> pa.Table:
-    """Adds up the sums that all parts have for one chunk."""
-    total = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in table.column("sums"))
-    home = table.filter(table.column("ids").is_valid())
-    ids, words = (home.column(name).combine_chunks().flatten() for name in ("ids", "words"))
-    return pa.table({"doc_id": ids, "n_words": words, "log_score": pa.array(total)})
+def add_counts(table: pa.Table) -> pa.Table:
+    """Replaces each chunk's counts in one part of the hash range by those of the whole corpus."""
+    keys = [from_planes(x.as_py(), 2) for x in table.column("keys")]
+    ends = np.cumsum([len(x) for x in keys])
+    keys = np.concatenate(keys)
+    counts = np.concatenate([from_planes(x.as_py(), 0, 4) for x in table.column("counts")])
+    order = np.argsort(keys, kind="stable")
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    if len(keys):
+        counts[order] = np.add.reduceat(counts[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    totals = pa.array([to_planes(x) for x in np.split(counts, ends[:-1])], pa.binary())
+    return table.drop_columns(["keys"]).set_column(2, "counts", totals)
+
+
+def own_counts(pairs: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """How often the document of each pair has it."""
+    order = np.lexsort((documents, pairs))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (pairs[order[1:]] != pairs[order[:-1]]) | (documents[order[1:]] != documents[order[:-1]])
+    own = np.empty(len(order), np.int64)
+    own[order] = np.diff(np.append(np.flatnonzero(new), len(order)))[np.cumsum(new) - 1]
+    return own
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -197,12 +144,30 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = bucket_counts(docs.select("text"), corpus_buckets, WORD_BUCKETS + PAIR_BUCKETS)
-    word_counts, pair_counts = counts[:WORD_BUCKETS], counts[WORD_BUCKETS:]
-    n_parts = 1 + int(pair_counts.sum()) // PAIRS_IN_PART
-    packed = packed_pairs(docs, word_counts, hot_pairs(docs, pair_counts), n_parts)
-    sums = packed.groupBy("part").applyInArrow(score_part, SUMS)
-    scores = sums.groupBy("chunk").applyInArrow(add_parts, "doc_id long, n_words long, log_score double")
+    n_words = count_words(docs)
+    n_parts = 1 + n_words // WORDS_IN_PART
+
+    def score_chunk(table: pa.Table) -> pa.Table:
+        """Joins the counts from all parts to the words and pairs of one chunk's documents."""
+        table = table.sort_by("part")
+        home = table.filter(table.column("ids").is_valid()).to_pylist()[0]
+        words = np.frombuffer(home["vocabulary"], np.uint64)[from_planes(home["words"], 0, 4).astype(np.int64)]
+        sizes = np.array(home["sizes"], np.int64)
+        pairs, follows = word_pairs(words, np.cumsum([0, *sizes]))
+        keys, places = np.unique(np.concatenate([words, pairs[follows]]), return_inverse=True)
+        totals = np.empty(len(keys), np.int64)
+        totals[by_part(keys, n_parts)[0]] = np.concatenate([from_planes(x.as_py()) for x in table.column("counts")])
+        word_counts, pair_counts = np.split(totals[places], [len(words)])
+        documents = np.repeat(np.arange(len(sizes)), sizes)
+        scores = np.log(word_counts) - np.log(max(1, n_words))
+        second = np.flatnonzero(follows)
+        seen = pair_counts > own_counts(places[len(words) :], documents[second])
+        scores[second] = np.where(seen, np.log(pair_counts) - np.log(word_counts[second - 1]), scores[second] + np.log(BACKOFF))
+        sums = np.bincount(documents, scores, minlength=len(sizes)).astype(float)  # whole numbers if there are no words
+        return pa.table({"doc_id": pa.array(home["ids"], pa.int64()), "n_words": sizes, "log_score": sums})
+
+    counted = packed_counts(docs, n_parts).groupBy("part").applyInArrow(add_counts, COUNTED)
+    scores = counted.groupBy("chunk").applyInArrow(score_chunk, "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 

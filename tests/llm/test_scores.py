@@ -10,9 +10,9 @@ from eventstrata.llm.quality_machine import drop_low_quality, quality_scores
 from tests.llm.conftest import prose
 
 
-def test_backoff_scores_match_counting(table, odd_rows):
-    # without the longest text there are so few words that no two share a bucket
-    rows = [*(r for r in odd_rows if r[0] != 13), (20, odd_rows[0][1] + " more")]
+def test_backoff_scores_match_counting(table, odd_rows, monkeypatch):
+    monkeypatch.setattr("eventstrata.llm.backoff_scores.WORDS_IN_PART", 5_000)
+    rows = [*odd_rows, (20, odd_rows[0][1] + " more")]
     words = {i: (text or "").lower().split() if i != 12 else (text or "").split(" ") for i, text in rows}
     words = {i: [w for w in found if w] for i, found in words.items() if i != 12}
     rows = [r for r in rows if r[0] != 12]
@@ -28,7 +28,7 @@ def test_backoff_scores_match_counting(table, odd_rows):
             known = pairs[a, b] > own[a, b]
             score += math.log(pairs[a, b] / singles[a]) if known else math.log(0.4 * singles[b] / total)
         assert scores[i].n_words == len(found)
-        assert scores[i].log_score == pytest.approx(score, abs=0.05 * len(found) + 0.01)
+        assert scores[i].log_score == pytest.approx(score, rel=1e-9)
     assert backoff_scores(table([])).count() == 0
 
 
