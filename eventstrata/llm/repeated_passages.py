@@ -7,7 +7,8 @@ anchor are a run. Runs whose anchor occurs once hold nothing repeated; equal run
 where different runs share an anchor are suffixes compared: their starts are put in suffix order, and for each
 start the previous and next smaller positions in that order tell whether an earlier text has the same string
 (the longest previous factor reaches ``LENGTH``). As no longer match is of interest, suffixes are ordered by
-their first ``LENGTH`` bytes.
+their first ``LENGTH`` bytes. A licence or footer in very many documents gives one anchor too many different runs to
+order in one place; their starts are dealt out once more, by a hash of the string, and matched where they meet.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstrata.llm.anchors import anchored_runs
+from eventstrata.llm.anchors import anchored_runs, window_hashes
 from eventstrata.llm.packed_text import mixed, powers, prefix_hashes, text_slices
 from eventstrata.llm.rows import read_documents, rows_with, text_of
 from eventstrata.session import checkpointed, fresh_dir
 
 LENGTH = 400
+#: Different runs with one anchor whose suffixes one task orders, at up to 80 KB each; more are dealt out by string.
+RUNS_TOGETHER = 1_000
 
 
 def previous_factors(strings: list[bytes]) -> tuple[list[bool], list[bool]]:
@@ -126,23 +129,42 @@ def compared_runs(pieces: DataFrame, length: int) -> DataFrame:
     return together.mapInArrow(run, f"anchor long, digest long, earlier {ranges}, anywhere {ranges}")
 
 
-def repeated_ranges(docs: DataFrame, length: int, gram: int, keep_first: bool) -> DataFrame:
-    """(row, ranges): byte ranges (start, end) to remove from docs (row, document, text); they may overlap."""
-    path = fresh_dir(docs.sparkSession, "text-runs")
-    text_runs(docs, length, gram).write.parquet(path)
-    runs = docs.sparkSession.read.parquet(path)
-    distinct = runs.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("document", "row", "first")).alias("place"), F.max("starts").alias("starts")
-    )
-    anchors = distinct.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count("*").alias("kinds"))
-    shared = checkpointed(distinct.join(anchors.filter("places > 1"), "anchor"))
+def matched_runs(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as ``compared_runs`` for any number of runs with one anchor; runs without repeated starts are left out."""
 
-    compared_rows = rows_with(docs, shared.filter("kinds > 1").select("place.row"))
-    wanted = shared.filter("kinds > 1").groupBy(F.col("place.row").alias("row")).agg(
-        F.collect_list(F.struct("anchor", "digest", "place", "starts")).alias("wanted")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, piece in enumerate(batch.column("piece")):
+                strings = window_hashes(prefix_hashes(np.frombuffer(piece.as_buffer(), np.uint8)), length)
+                member = batch.select(["anchor", "digest", "order"]).take(pa.array(np.full(len(strings), i)))
+                yield member.append_column("start", pa.array(np.arange(len(strings), dtype=np.int32))).append_column("string", pa.array(strings.view(np.int64)))
+
+    def joined(starts: pa.Array) -> pa.Array:
+        out = []
+        for places in starts:
+            flags = np.zeros(length, dtype=bool)
+            flags[places.values.to_numpy()] = True
+            out.append(stretches(flags))
+        return pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+
+    order = pieces.schema["order"].dataType.simpleString()
+    starts = pieces.mapInArrow(run, f"anchor long, digest long, order {order}, start int, string long")
+    path = fresh_dir(pieces.sparkSession, "run-starts")
+    starts.write.parquet(path)
+    starts = pieces.sparkSession.read.parquet(path).withColumn("at", F.struct("order", "start"))
+    repeated = starts.groupBy("anchor", "string").agg(F.min("at").alias("least"), F.max("at").alias("most")).filter("least != most")
+    found = starts.join(repeated, ["anchor", "string"]).groupBy("anchor", "digest").agg(
+        F.collect_list(F.when(F.col("at") != F.col("least"), F.col("start"))).alias("earlier"), F.collect_list("start").alias("anywhere")
     )
+    ranges = F.arrow_udf(joined, "array<struct<first: int, last: int>>")
+    return found.select("anchor", "digest", ranges("earlier").alias("earlier"), ranges("anywhere").alias("anywhere"))
+
+
+def run_pieces(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """(anchor, digest, order, piece): the bytes of runs (anchor, digest, place, starts), cut from docs (row, document, text)."""
+    wanted = runs.groupBy(F.col("place.row").alias("row")).agg(F.collect_list(F.struct("anchor", "digest", "place", "starts")).alias("wanted"))
     content = F.encode("text", "utf-8")
-    pieces = compared_rows.join(wanted, "row").select(
+    pieces = rows_with(docs, runs.select("place.row")).join(wanted, "row").select(
         F.explode(
             F.transform(
                 "wanted",
@@ -155,7 +177,24 @@ def repeated_ranges(docs: DataFrame, length: int, gram: int, keep_first: bool) -
             )
         ).alias("run")
     )
-    compared = compared_runs(pieces.select("run.*"), length).dropDuplicates(["anchor", "digest"])
+    return pieces.select("run.*")
+
+
+def repeated_ranges(docs: DataFrame, length: int, gram: int, keep_first: bool) -> DataFrame:
+    """(row, ranges): byte ranges (start, end) to remove from docs (row, document, text); they may overlap."""
+    path = fresh_dir(docs.sparkSession, "text-runs")
+    text_runs(docs, length, gram).write.parquet(path)
+    runs = docs.sparkSession.read.parquet(path)
+    distinct = runs.groupBy("anchor", "digest").agg(
+        F.count("*").alias("copies"), F.min(F.struct("document", "row", "first")).alias("place"), F.max("starts").alias("starts")
+    )
+    anchors = distinct.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count("*").alias("kinds"))
+    shared = checkpointed(distinct.join(anchors.filter("places > 1"), "anchor"))
+
+    few, many = shared.filter(F.col("kinds").between(2, RUNS_TOGETHER)), shared.filter(F.col("kinds") > RUNS_TOGETHER)
+    compared = compared_runs(run_pieces(docs, few, length), length).dropDuplicates(["anchor", "digest"])
+    if not many.isEmpty():
+        compared = compared.unionByName(matched_runs(run_pieces(docs, many, length), length))
     judged = shared.join(compared, ["anchor", "digest"], "left").select("anchor", "digest", "copies", "place", "earlier", "anywhere")
 
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("starts") - 1).alias("last")))
@@ -197,8 +236,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     one in it. Matches never cross documents, and ``kept`` holds bytes, as a cut can split a character. Null texts
     count as empty. Rows equal in id and text are copies of each other and are cut alike. Extra columns are
     dropped.
-
-    One task compares the different surroundings of one repeated part of half the length.
     """
     text = text_of()
     docs = docs.select(F.col("doc_id").cast("long").alias("document"), text.alias("text"), F.xxhash64("doc_id", text).alias("row"))

@@ -7,7 +7,7 @@ import numpy as np
 
 from eventstrata.llm.jaccard_join import drop_near_copies, similar_components, sketches
 from eventstrata.llm.recipe_dedup import copy_groups, drop_copies
-from eventstrata.llm.repeated_passages import remove_repeats
+from eventstrata.llm.repeated_passages import compared_runs, remove_repeats
 from tests.llm.conftest import prose
 
 
@@ -85,3 +85,19 @@ def test_repeated_passages_match_brute_force(table, odd_rows):
         assert {r.doc_id: bytes(r.kept) for r in cut} == expected
         assert all(r.n_bytes - r.n_removed == len(r.kept) for r in cut)
     assert remove_repeats(table([])).count() == 0
+
+
+def test_passage_in_many_documents_is_compared_in_parts(table, monkeypatch):
+    rows = [(i, prose(1000 + i, 60) + " " + prose(2, 120) + " " + prose(1000 + i // 2, 60)) for i in range(60)]
+    largest = []
+
+    def compared(pieces, length):
+        largest.append(pieces.groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0)
+        return compared_runs(pieces, length)
+
+    monkeypatch.setattr("eventstrata.llm.repeated_passages.compared_runs", compared)
+    monkeypatch.setattr("eventstrata.llm.repeated_passages.RUNS_TOGETHER", 20, raising=False)
+    for keep_first in (True, False):
+        cut = remove_repeats(table(rows), keep_first=keep_first).collect()
+        assert {r.doc_id: bytes(r.kept) for r in cut} == brute_repeats(rows, 400, keep_first)
+    assert max(largest) <= 20
