@@ -1,9 +1,10 @@
 """Shards of equal row counts that keep linked documents together.
 
-Balanced label propagation: documents start in shards picked by hash. In each round a document asks for
-the shard where most documents linked to it are, and requests are granted within quotas: a shard takes
-in what leaves it for the other shard, plus its free room. A last step moves the few surplus rows, those
-without links first, so that row counts differ by one at most.
+Balanced label propagation: documents start in shards picked by hash, and a group of linked documents asks for
+the shard where most of it is. As a document has one group, one round settles what each group wants. Requests are
+granted to whole groups, largest first, as long as a shard's equal share has room; the others get the shard with
+most room. Only a group that fits nowhere is split, over as few shards as hold it. Documents without links then
+fill up the shards, so that row counts differ by one at most.
 """
 
 from __future__ import annotations
@@ -18,52 +19,72 @@ from eventstrata.session import checkpointed
 #: Rows that one task numbers at a time.
 ROWS_PER_BUCKET = 20_000
 
-#: Room beyond an equal share that a shard has during propagation; levelling takes it back from unlinked rows.
-SLACK = 0.1
+#: Groups larger than one in so many rows of a shard are placed one by one, smaller ones in as many parcels a shard.
+PARCELS = 200
 
 
-def grant_quotas(wishes: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], float]:
-    """Share of each (from, to) request that is granted, given each shard's free room.
+def even_shares(total: int, n_shards: int) -> list[int]:
+    return [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
 
-    Exchanges between two shards cancel out; what is left shares the target's room in proportion.
-    """
-    excess = {(a, b): n - min(n, wishes.get((b, a), 0)) for (a, b), n in wishes.items()}
-    asked = [sum(n for (_, b), n in excess.items() if b == shard) for shard in range(len(room))]
-    return {
-        (a, b): (n - excess[a, b] + excess[a, b] * min(1.0, max(0, room[b]) / max(1, asked[b]))) / n
-        for (a, b), n in wishes.items()
-    }
+
+def grant_room(wishes: list[tuple[int, int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """(parcel, first, end, shard): which rows of each parcel go where, given (parcel, wanted shard, rows)."""
+    room, spans = list(room), []
+    for parcel, wish, size in sorted(wishes, key=lambda x: (-x[2], x[0])):
+        first = 0
+        while first < size:
+            left = size - first
+            shard = wish if room[wish] >= left else max(range(len(room)), key=room.__getitem__)
+            taken = min(left, room[shard])
+            spans.append((parcel, first, first + taken, shard))
+            room[shard] -= taken
+            first += taken
+    return spans
+
+
+def with_slots(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Adds gapless slots from 0 for each key; rows are numbered within a bucket, after those of the buckets before it."""
+    before = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(key, "bucket").count().select(
+        key, "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
+    )
+    within = Window.partitionBy(key, "bucket").orderBy(*order)
+    ranked = rows.withColumn("rank", F.row_number().over(within) - 1).join(starts, [key, "bucket"])
+    return ranked.withColumn("slot", F.col("start") + F.col("rank")).drop("bucket", "start", "rank")
 
 
-def propagate(labels: DataFrame, links: DataFrame, n_shards: int, rounds: int) -> DataFrame:
-    """(row, shard) after the given rounds; links are (row, hub): rows that share a hub are neighbours.
+def propagate(labels: DataFrame, links: DataFrame, n_shards: int) -> DataFrame:
+    """(row, shard, linked) with groups together; links are (row, hub): rows that share a hub are a group.
 
     A hub stands for links between all its rows without listing the pairs.
     """
     total = labels.count()
-    capacity = int(total / n_shards * (1 + SLACK)) + 1
-    for turn in range(rounds):
-        pull = (
-            links.join(labels, "row")
-            .groupBy("hub", "shard")
-            .count()
-            .groupBy("hub")
-            .agg(F.max(F.struct("count", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("pull"))
-        )
-        wishes = links.join(pull, "hub").groupBy("row").agg(F.max("pull").alias("pull"))
-        asked = labels.join(wishes, "row", "left").select("row", "shard", F.col("pull.shard").alias("wish"))
-        asked = checkpointed(asked)
-        tally = asked.groupBy("shard", "wish").count().collect()  # n_shards * (n_shards + 1) rows at most
-        sizes = [sum(t["count"] for t in tally if t["shard"] == s) for s in range(n_shards)]
-        moves = {(t["shard"], t["wish"]): t["count"] for t in tally if t["wish"] not in (None, t["shard"])}
-        if not moves:
-            return asked.select("row", "shard")
-        quotas = grant_quotas(moves, [capacity - size for size in sizes])
-        quota = F.create_map(*[F.lit(x) for (a, b), q in quotas.items() for x in (a * n_shards + b, q)])
-        chance = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        granted = chance < F.coalesce(quota[F.col("shard") * n_shards + F.col("wish")], F.lit(0.0))
-        labels = asked.select("row", F.when(granted, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
-    return labels
+    large = F.col("size") > total // (n_shards * PARCELS)
+    groups = (
+        links.join(labels, "row")
+        .groupBy("hub", "shard")
+        .count()
+        .groupBy("hub")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("pull"))
+        .select("hub", "size", F.col("pull.shard").alias("wish"), large.alias("large"))
+    )
+    small_parcel = F.col("wish") * PARCELS + F.pmod(F.xxhash64("hub"), F.lit(PARCELS))
+    groups = checkpointed(groups.withColumn("parcel", F.when(F.col("large"), F.xxhash64("hub")).otherwise(small_parcel)))
+    wishes = groups.groupBy("parcel").agg(F.min("wish"), F.sum("size")).collect()  # 2 * n_shards * PARCELS rows at most
+    spans = grant_room([tuple(w) for w in wishes], even_shares(total, n_shards))
+    split = sorted({parcel for parcel, first, _, _ in spans if first})  # each fills a shard, so there are few
+    members = links.join(groups.select("hub", "parcel", "large"), "hub")
+    is_split = F.col("parcel").isin(split)
+    spread = F.pmod(F.xxhash64("row"), F.lit(1 + total // ROWS_PER_BUCKET))
+    placed = members.filter(~is_split).select("row", "parcel", F.lit(0).cast("long").alias("slot"))
+    if split:
+        cut = members.filter(is_split).withColumn("bucket", F.when(F.col("large"), spread).otherwise(0))
+        placed = placed.union(with_slots(cut, "parcel", "hub", "row").select("row", "parcel", "slot"))
+    targets = labels.sparkSession.createDataFrame(spans, "parcel long, first long, end long, target int")
+    placed = placed.join(F.broadcast(targets), "parcel").filter("slot >= first and slot < end").select("row", "target")
+    return labels.join(placed, "row", "left").select(
+        "row", F.coalesce("target", "shard").alias("shard"), F.col("target").isNotNull().alias("linked")
+    )
 
 
 def level(labels: DataFrame, n_shards: int) -> DataFrame:
@@ -82,13 +103,8 @@ def level(labels: DataFrame, n_shards: int) -> DataFrame:
         "bucket",
         F.pmod(F.xxhash64("row", F.lit("bucket")), F.lit(buckets)) + F.when(F.col("linked"), 0).otherwise(buckets),
     )
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "bucket").count().select(
-        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
-    )
-    within = Window.partitionBy("shard", "bucket").orderBy("row")
-    slots = placed.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["shard", "bucket"])
-    quotas = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
+    slots = with_slots(placed, "shard", "row")
+    quotas = even_shares(total, n_shards)
     spare, lack = 0, 0
     spare_starts, lacking = [], []
     for shard in range(n_shards):
@@ -98,7 +114,7 @@ def level(labels: DataFrame, n_shards: int) -> DataFrame:
             lacking.append((lack, shard, sizes[shard]))
             lack += quotas[shard] - sizes[shard]
     of = lambda values: F.array(*[F.lit(v).cast("long") for v in values])[F.col("shard")]
-    slots = slots.select("row", "shard", (F.col("start") + F.col("rank")).alias("slot")).withColumn(
+    slots = slots.select("row", "shard", "slot").withColumn(
         "surplus", F.when(F.col("slot") >= of(quotas), of(spare_starts) + F.col("slot") - of(quotas))
     )
     shard, slot = F.col("shard"), F.col("slot")
@@ -109,14 +125,14 @@ def level(labels: DataFrame, n_shards: int) -> DataFrame:
 
 
 def shard_documents(
-    docs: DataFrame, n_shards: int = 16, rounds: int = 4, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, n_shards: int = 16, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Every row's shard and slot; documents with equal texts are linked.
 
     Columns: ``doc_id, size, text_crc32, law, shard, slot, grown_shard``. The law is ``rows``: row counts
     of shards differ by one at most, so ``grown_shard`` is null. Null texts count as empty, repeated and
     null ids are rows of their own, and an empty table gives an empty result. A group of copies larger
-    than a shard fills one or more shards.
+    than a shard fills one or more shards, and the rest of it stays together where it fits.
     """
     text = text_of(text_column)
     rows = numbered(
@@ -129,9 +145,7 @@ def shard_documents(
     shared = rows.groupBy("hub").count().filter("count > 1").select("hub")
     links = checkpointed(rows.select("row", "hub").join(shared, "hub").select("row", "hub"))
     start = rows.select("row", F.pmod(F.xxhash64("row"), F.lit(n_shards)).cast("int").alias("shard"))
-    labels = propagate(start, links, n_shards, rounds)
-    linked = labels.join(links.select("row", F.lit(True).alias("linked")), "row", "left")
-    placed = level(linked.withColumn("linked", F.coalesce("linked", F.lit(False))), n_shards)
+    placed = level(propagate(start, links, n_shards), n_shards)
     return rows.join(placed, "row").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

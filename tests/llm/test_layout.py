@@ -18,6 +18,17 @@ def test_shards_are_even_and_keep_copies_together(table, odd_rows):
     assert shard_documents(table([])).count() == 0
 
 
+def test_groups_share_a_shard_where_they_fit(table):
+    texts = ["larger than a shard"] * 350 + ["fits a shard"] * 200 + [f"pair {i // 2}" for i in range(300)] + [f"single {i}" for i in range(350)]
+    placed = shard_documents(table(list(enumerate(texts))), n_shards=4).collect()
+    groups = {}
+    for r in placed:
+        groups.setdefault(texts[r.doc_id], Counter())[r.shard] += 1
+    assert sorted(Counter(r.shard for r in placed).values()) == [300] * 4
+    assert sorted(groups.pop("larger than a shard").values()) == [50, 300]
+    assert all(len(shards) == 1 for shards in groups.values())
+
+
 def test_mix_meets_weights_and_repeats(spark, table, odd_rows):
     rows = [(i, f"text {i}", "en", source, "x", 1) for i, source in enumerate(["a"] * 3000 + ["b"] * 300 + [None] * 30)]
     docs = spark.createDataFrame(rows, SCHEMA)
