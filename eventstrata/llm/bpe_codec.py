@@ -103,6 +103,12 @@ class BpeEncoder:
         self.by_piece = UnitCache(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes())
         self.by_unit = UnitCache(self.encode_unit)
 
+    def forget(self) -> None:
+        """Free what earlier texts left in the caches."""
+        self.by_piece.forget()
+        self.by_unit.forget()
+        self.may_follow.clear()
+
     def encode_unit(self, unit: str) -> bytes:
         found = pieces(" " + unit)
         if len(found) == 1:  # the unit's own entry is enough
@@ -202,10 +208,12 @@ def decoded(ids: Column, vocabulary_path: str) -> Column:
     return decode(ids)
 
 
-def round_trip(text: Column, vocabulary_path: str) -> Column:
+def round_trip(text: Column, vocabulary_path: str, keep_caches: bool = True) -> Column:
     """A struct of the text's ``token_ids`` and of the text ``decoded`` from them; both null for null.
 
     One Python worker does both, where ``decoded(encoded(...))`` would keep two of them busy in each task.
+    Spark keeps idle workers. Without ``keep_caches`` they give back the memory of the encoder's caches after each
+    task, for jobs that also do other work; this costs some speed.
     """
     kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
@@ -219,16 +227,18 @@ def round_trip(text: Column, vocabulary_path: str) -> Column:
 
         for batch in batches:
             yield in_slices(batch, both, kind)
+        if not keep_caches:
+            encoder.forget()
 
     return there_and_back(text)
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary_path: str, keep_caches: bool = True) -> DataFrame:
     """All columns of the documents with ``token_ids`` and the text ``decoded`` from them; null texts count as empty.
 
     Columns that already have these names are replaced.
     """
-    both = docs.withColumn("token_ids", round_trip(text_of(), vocabulary_path))
+    both = docs.withColumn("token_ids", round_trip(text_of(), vocabulary_path, keep_caches))
     return both.withColumns({"token_ids": F.col("token_ids.token_ids"), "decoded": F.col("token_ids.decoded")})
 
 

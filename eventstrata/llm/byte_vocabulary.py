@@ -94,3 +94,7 @@ class UnitCache(dict):
             value = self.compute(string)
         self[string] = value
         return value
+
+    def forget(self) -> None:
+        self.clear()
+        self.former = {}

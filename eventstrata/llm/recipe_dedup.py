@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstrata.llm.rows import numbered, read_documents, text_of
+from eventstrata.session import checkpointed
 
 #: A chunk ends at the first sentence end or line break after 1,024 characters, or after 8,192 characters.
 CHUNK_PATTERN = r"(?s).{1024,8192}?(?:[.!?]\s|\n)|.{1,8192}"
 
+#: Up to so many ids with their digests (about 100 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 200_000
+
 
 def chunk_recipes(entries: DataFrame) -> DataFrame:
     """(row, recipe) from entries (row, chunks), where a chunk is (digest, n_bytes, check).
@@ -85,15 +89,18 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without exact copies, all columns kept; see ``copy_groups`` for which row stays.
 
-    Rows that agree in id and text are one document; any one of them stays.
+    Rows that agree in id and text are one document; any one of them stays. Only ids and digests are looked up,
+    so texts are moved just for ids that occur more than once with the same text, or where very many rows go.
     """
-    digest, key = "__text_sha256", "__kept_id"
-    kept = copy_groups(docs, id_column, text_column).filter("kept").select(
-        F.col("doc_id").alias(key), F.col("text_sha256").alias("__kept_sha256")
-    )
-    marked = docs.withColumn(digest, F.sha2(text_of(text_column), 256))
-    same = marked[digest].eqNullSafe(kept["__kept_sha256"]) & marked[id_column].eqNullSafe(kept[key])
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, digest]).drop(digest)
+    key = F.struct(F.col(id_column).alias("doc_id"), F.sha2(text_of(text_column), 256).alias("text_sha256"))
+    groups = copy_groups(docs, id_column, text_column).groupBy(F.struct("doc_id", "text_sha256").alias("__key"))
+    judged = checkpointed(groups.agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).filter("NOT kept OR rows > 1"))
+    few = judged.count() <= BROADCAST_KEYS
+    sent = lambda keys: F.broadcast(keys.select("__key")) if few else keys.select("__key")
+    marked = docs.withColumn("__key", key)
+    single = marked.join(sent(judged), "__key", "left_anti")
+    repeated = marked.join(sent(judged.filter("kept")), "__key", "left_semi").dropDuplicates(["__key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def run_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
