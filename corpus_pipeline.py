@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids; the text is the one that the ids decode to."""
     path = os.path.join(default_tokenizer_dir(), "byte_bpe_50k.json")
-    both = encode_documents(docs, path).withColumn("text", F.col("decoded")).drop("decoded")
+    both = encode_documents(docs, path, keep_caches=False).withColumn("text", F.col("decoded")).drop("decoded")
     return both.withColumn("n_tokens", F.size("token_ids"))
 
 
