@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventstrata.plans import jobs, reports
 from eventstrata.session import use_utc
 from eventstrata.sources.catalog import Lake
-from eventstrata.streaming import common, landing
+from eventstrata.streaming import common, landing, raw_loads
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub.add_parser("bronze", help="append every raw line of one event type to bronze")
     sub.add_parser("bronze-incremental", help="append only raw files not loaded before")
+    sub.add_parser("silver-incremental", help="carry page loads from new raw files through bronze into silver")
     sub.add_parser("silver", help="rebuild silver from bronze")
     sub.add_parser("upsert-silver", help="merge bronze into silver, appending the rows it lacks")
     gold = sub.add_parser("gold", help="rebuild gold from silver")
@@ -87,6 +88,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
     lake = Lake(spark, args.root, args.prefix)
     raw = os.path.join(args.root, "raw")
     table = jobs.bronze_table_name(args.name, args.version)
+    load_state = lambda table: os.path.join(args.root, "state", f"bronze_{table}")
     result: DataFrame | None = None
     if args.command == "land":
         result = jobs.land_posts(spark.read.parquet(args.posts), raw, os.path.join(args.root, "quarantine"))
@@ -99,11 +101,12 @@ def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
     elif args.command == "bronze":
         result = jobs.load_bronze(spark, lake, raw, args.name, args.version)
     elif args.command == "bronze-incremental":
-        landing.start_bronze_incremental(
-            spark, jobs.event_type_folder(raw, args.name, args.version),
-            os.path.join(args.root, "bronze_incremental", table),
-            os.path.join(args.root, "state", f"bronze_{table}"),
-        )
+        if (args.name, args.version) not in jobs.DECLARED_BRONZE and not lake.attach(jobs.BRONZE, table):
+            raise SystemExit("load this event type once with 'bronze', which takes its schema from the lines")
+        raw_loads.start_raw_loads(spark, lake, raw, load_state(table), args.name, args.version, jobs.bronze_fields(lake, table))
+        result = jobs.read_bronze(lake, table)
+    elif args.command == "silver-incremental":
+        result = raw_loads.load_new_files(spark, lake, raw, load_state(table))
     elif args.command == "silver":
         result, audit = jobs.build_silver(spark, lake, jobs.read_bronze(lake, table))
         print(f"bronze rows read: {audit['rows_in']}, silver rows kept: {audit['rows_out']}")

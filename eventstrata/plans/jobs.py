@@ -7,8 +7,10 @@ namespaces below a root folder) and return what they wrote, read back lazily.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import hashlib
+import re
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,76 +19,136 @@ from eventstrata.functions.envelope import payload_text
 from eventstrata.functions.timestamps import utc_date
 from eventstrata.operators import intake, metrics, refine
 from eventstrata.sources import raw_layer
-from eventstrata.sources.catalog import Lake, with_fields
+from eventstrata.sources.catalog import Lake, SchemaMismatch, with_fields
 from eventstrata.session import checkpointed, use_utc
 from eventstrata.sources.tables import BRONZE_PAGE_LOAD, GOLD_PAGE_LOADS, SILVER_PAGE_LOAD
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SILVER_TABLE = "page_load"
 GOLD_TABLE = "page_loads_per_day"
-# Partition columns: bronze by the day written in the event time, silver and gold by the UTC event day.
-BRONZE_PARTITION = "written_day"
+# Partition columns: bronze by the day written in the event time and by the load that brought the rows (a stream
+# batch can so replace what a stopped attempt left), silver and gold by the UTC event day.
+BRONZE_PARTITION = ["written_day", "load"]
+# Bronze tables with fields that exist even where no line has them.
+DECLARED_BRONZE = {("page_load", "v1"): BRONZE_PAGE_LOAD}
+BRONZE_KEYS = [StructField("written_day", DateType()), StructField("load", StringType())]
 SILVER_PARTITION = "event_day"
 GOLD_PARTITION = "load_day"
 GOLD_STORED = StructType([*GOLD_PAGE_LOADS.fields, StructField(GOLD_PARTITION, DateType())])
 SILVER_STORED = StructType([*SILVER_PAGE_LOAD.fields, StructField(SILVER_PARTITION, DateType())])
 
-_SPARK_PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
+def bronze_table_name(name: str, version: str) -> str:
+    """A table name that no other event type has.
 
+    Plain names keep their text (``page_load_v1``). Others end with a digest, as table names ignore case and
+    have no place for special characters.
+    """
+    if re.fullmatch(r"[a-z][a-z0-9_]*", name) and re.fullmatch(r"v\d+", version):
+        return f"{name}_{version}"
+    digest = hashlib.sha256(f"{name}/{version}".encode()).hexdigest()[:12]
+    readable = re.sub(r"[^a-z0-9]+", "_", f"{name}_{version}".lower()).strip("_")
+    return f"{readable[:60]}_{digest}"
 
-def escape_path_value(value: str) -> str:
-    """A partition value as Spark writes it into a folder name (``%XX`` for special characters)."""
-    return "".join(f"%{ord(c):02X}" if c in _SPARK_PATH_ESCAPES else c for c in value)
 
+def event_lines(spark: SparkSession, raw_root: str, name: str, version: str) -> DataFrame:
+    """The lines of one event name and version; only its folders are read."""
+    return raw_layer.read_raw_layer(spark, raw_root).where((F.col("name") == name) & (F.col("version") == version)).select("line")
 
-def bronze_table_name(name: str, version: str) -> str:
-    return "".join(c if c.isalnum() else "_" for c in f"{name}_{version}")
 
+def unknown_fields(line: F.Column, schema: StructType, path: str = "$", prefix: str = "") -> F.Column:
+    """Dotted names of the fields in a JSON line that ``schema`` lacks, at any depth of objects."""
+    found = []
+    for f in schema.fields:
+        if isinstance(f.dataType, StructType):
+            inner = f"{path}['{f.name}']"
+            keys = F.coalesce(F.json_object_keys(F.get_json_object(line, inner)), F.array().cast("array<string>"))
+            new = F.array_except(keys, F.array(*[F.lit(n) for n in f.dataType.names]).cast("array<string>"))
+            dotted = f"{prefix}{f.name}."
+            found.append(F.transform(new, lambda key: F.concat(F.lit(dotted), key)))
+            found.append(unknown_fields(line, f.dataType, inner, dotted))
+    return F.concat(F.array().cast("array<string>"), *found)
 
-def event_type_folder(raw_root: str, name: str, version: str) -> str:
-    """Folders of one event name and version, of batch and stream landings, as one path pattern."""
-    return os.path.join(
-        raw_root, "*", f"name={escape_path_value(name)}", f"version={escape_path_value(version)}"
-    )
 
+def parsed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Lines as typed rows; fields they lack are null, fields that ``schema`` lacks are left out."""
+    return lines.select(F.from_json("line", schema).alias("row")).select("row.*")
 
-def read_event_type(spark: SparkSession, raw_root: str, name: str, version: str, schema=None) -> DataFrame:
-    """Every line of one event type, at any depth below its folder, parsed as JSON.
 
-    Without a schema, Spark infers one over all the files (a distributed pass); with a declared
-    schema the inference pass is skipped.
-    """
-    return raw_layer.scan_jsonl_recursive(spark, event_type_folder(raw_root, name, version), schema)
+UNKNOWN_FIELDS = "the lines have fields that the table lacks: "
 
 
 def load_bronze(spark: SparkSession, lake: Lake, raw_root: str, name: str, version: str) -> DataFrame:
     """Append every raw line of one event type to its bronze table, creating it on first use.
 
-    A payload field the table does not declare stops the load with the field names; fields the
-    lines lack load as null. Each run appends all lines again (k runs give k copies). Returns the
-    bronze table after the append.
+    The first load takes the table's schema from its lines. Later, a payload field the table does not
+    declare stops the load with the field's name; fields the lines lack load as null. Each run appends
+    all lines again (k runs give k copies). Returns the bronze table after the append.
+
+    The raw files are read once: each line is parsed with the table's schema and looked through for
+    other fields in the same pass, and a stopped write leaves no rows.
     """
     lake.create_layer(BRONZE)
-    rows = read_event_type(spark, raw_root, name, version)
-    keep = [c for c in ("metadata", "payload") if c in rows.columns]
+    lines = event_lines(spark, raw_root, name, version)
     table = bronze_table_name(name, version)
-    if (name, version) == ("page_load", "v1") and not lake.attach(BRONZE, table):
-        # A field that the first lines lack is still part of the table.
-        schema = with_fields(rows.select(*keep).schema, BRONZE_PAGE_LOAD)
-        lake.create_table(BRONZE, table, with_written_day(spark.createDataFrame([], schema)).schema, BRONZE_PARTITION)
-    lake.create_or_append(with_written_day(rows.select(*keep)), BRONZE, table, BRONZE_PARTITION)
+    is_new = not lake.attach(BRONZE, table)
+    if is_new:
+        lines = lines.persist()  # read once for the schema and the rows
+    try:
+        if is_new:
+            fields = first_schema(lines, DECLARED_BRONZE.get((name, version))).fields
+            lake.create_table(BRONZE, table, StructType([*fields, *BRONZE_KEYS]), BRONZE_PARTITION)
+        _append_lines(lake, lines, table)
+    finally:
+        if is_new:
+            lines.unpersist()
     return read_bronze(lake, table)
 
 
-def with_written_day(bronze: DataFrame) -> DataFrame:
-    """Bronze rows with their partition column, the day written in ``metadata.timestamp``."""
-    return bronze.withColumn(BRONZE_PARTITION, written_day(F.col("metadata.timestamp")))
+def _append_lines(lake: Lake, lines: DataFrame, table: str) -> None:
+    schema = bronze_fields(lake, table)
+    unknown = unknown_fields(F.col("line"), schema)
+    stop = F.raise_error(F.concat(F.lit(UNKNOWN_FIELDS), F.array_join(unknown, ", "))).cast("boolean")
+    known = lines.where(F.when(F.size(unknown) > 0, stop).otherwise(True))
+    try:
+        lake.create_or_append(with_written_day(parsed_lines(known, schema)), BRONZE, table)
+    except PySparkException as error:
+        found = re.search(re.escape(UNKNOWN_FIELDS) + r"(.*?)(?: SQLSTATE|\n|$)", str(error))
+        if found is None:
+            raise
+        raise SchemaMismatch(f"fields not in {BRONZE}.{table}: {found[1]}") from error
+
+
+def first_schema(lines: DataFrame, declared: StructType | None) -> StructType:
+    """The schema of a table's first lines: the declared fields, and any others the lines have."""
+    if declared is None:
+        return inferred_schema(lines)
+    if lines.where(F.size(unknown_fields(F.col("line"), declared)) > 0).isEmpty():
+        return declared
+    return with_fields(inferred_schema(lines), declared)
+
+
+def inferred_schema(lines: DataFrame) -> StructType:
+    """Metadata and payload as Spark's JSON reader types them over all lines."""
+    rows = lines.sparkSession.read.json(lines.rdd.map(lambda row: row[0]))
+    return rows.select(*[c for c in ("metadata", "payload") if c in rows.columns]).schema
+
+
+def with_written_day(bronze: DataFrame, load: str = "batch") -> DataFrame:
+    """Bronze rows with their partition columns: the day written in ``metadata.timestamp``, and the load."""
+    return bronze.withColumns({"written_day": written_day(F.col("metadata.timestamp")), "load": F.lit(load)})
+
+
+def bronze_fields(lake: Lake, table: str) -> StructType:
+    """A bronze table's schema without the partition columns; the declared one while there is no table."""
+    if not lake.attach(BRONZE, table):
+        return next(schema for event, schema in DECLARED_BRONZE.items() if bronze_table_name(*event) == table)
+    return StructType([f for f in lake.schema(BRONZE, table).fields if f.name not in BRONZE_PARTITION])
 
 
 def read_bronze(lake: Lake, table: str) -> DataFrame:
-    """A bronze table's rows without the partition column."""
-    return lake.read(BRONZE, table).drop(BRONZE_PARTITION)
+    """A bronze table's rows without the partition columns."""
+    return lake.read(BRONZE, table).drop(*BRONZE_PARTITION)
 
 
 def read_silver(lake: Lake) -> DataFrame:
@@ -209,7 +271,7 @@ def reload_bronze_days(
     Other days are neither read nor rewritten.
     """
     table = bronze_table_name(name, version)
-    data = StructType([f for f in lake.schema(BRONZE, table).fields if f.name != BRONZE_PARTITION])
+    data = bronze_fields(lake, table)
     raw = raw_layer.read_raw_layer(spark, raw_root).where(
         (F.col("name") == name) & (F.col("version") == version)
     )
@@ -218,8 +280,8 @@ def reload_bronze_days(
         lines = raw.where(
             (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
         )
-        fresh = lines.select(F.from_json("line", data).alias("_row")).select("_row.*")
-        lake.replace_partition(fresh, BRONZE, table, BRONZE_PARTITION, day)
+        fresh = parsed_lines(lines, data).withColumn("load", F.lit("batch"))
+        lake.replace_partition(fresh, BRONZE, table, "written_day", day)
         day += dt.timedelta(days=1)
     return read_bronze(lake, table)
 
@@ -232,19 +294,29 @@ def refresh_all_layers(spark: SparkSession, lake: Lake, raw_root: str) -> DataFr
     return build_gold(spark, lake, silver)
 
 
-def landing_rows(posts: DataFrame) -> DataFrame:
-    """Classified posts: accepted ones with their landed line and routing columns, others with their body."""
+def landing_rows(posts: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Classified posts: accepted ones with their landed line and routing columns, others with their body.
+
+    ``carried`` names further columns to keep.
+    """
     classified = intake.classify(posts)
     line = envelope_line_from_text(
         F.col("event_name"), F.col("event_version"), F.col("event_time"), payload_text(F.col("body"))
     )
     return classified.select(
-        "post_seq", "received_at", F.when(~F.col("accepted"), F.col("body")).alias("body"), "accepted", "reason",
+        *carried, "post_seq", "received_at", F.when(~F.col("accepted"), F.col("body")).alias("body"), "accepted", "reason",
         F.col("event_name"), F.col("event_version"), "year", "month", "day", "event_time",
         F.when(F.col("accepted"), line).alias("line"),
     )
 
 
+def routed_lines(rows: DataFrame) -> DataFrame:
+    """The accepted rows as lines with the raw layer's routing columns."""
+    return rows.where(F.col("accepted")).select(
+        "line", F.col("event_name").alias("name"), F.col("event_version").alias("version"), "year", "month", "day"
+    )
+
+
 def landed_view(rows: DataFrame) -> DataFrame:
     """Accepted posts as landed: routing key, event time text and payload JSON text."""
     return rows.where(F.col("accepted")).select(
@@ -262,13 +334,7 @@ def land_posts(posts: DataFrame, raw_root: str, quarantine_root: str, lines_per_
     rejected equals the posts read.
     """
     rows = checkpointed(landing_rows(posts))
-    accepted = rows.where(F.col("accepted")).select(
-        "line",
-        F.col("event_name").alias("name"),
-        F.col("event_version").alias("version"),
-        "year", "month", "day",
-    )
-    raw_layer.write_raw_layer(accepted, raw_root, lines_per_file)
+    raw_layer.write_raw_layer(routed_lines(rows), raw_root, lines_per_file)
     rows.where(~F.col("accepted")).select("post_seq", "received_at", "body", "reason").write.mode(
         "append"
     ).parquet(quarantine_root)

@@ -1,5 +1,5 @@
 """Layered tables in the session catalog: ``bronze``, ``silver`` and ``gold`` namespaces, each
-rooted at a folder below the lake's root, holding Parquet tables.
+rooted at a folder below the lake's root, holding Parquet tables (or those of another file format).
 
 Tables are always declared with ``CREATE ... IF NOT EXISTS ... LOCATION`` before they are written,
 so a new session that finds files but no catalog entry re-attaches them instead of replacing them.
@@ -88,13 +88,18 @@ class Lake:
     """Namespaces and tables of one lake, rooted at ``root``.
 
     ``prefix`` is prepended to every namespace name so that several lakes can share one session
-    catalog.
+    catalog. ``table_format`` is the file format of all tables, such as ``parquet`` or ``orc``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", table_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.table_format = table_format
+
+    def within(self, session: SparkSession) -> Lake:
+        """The same lake for rows of another session, such as the one a stream gives each batch."""
+        return Lake(session, self.root, self.prefix, self.table_format)
 
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -117,31 +122,31 @@ class Lake:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{table}")
 
     def create_table(
-        self, layer: str, table: str, schema: StructType, partition_by: str | None = None
+        self, layer: str, table: str, schema: StructType, partition_by: str | list[str] | None = None
     ) -> None:
-        """Declare a Parquet table at its folder if absent; an existing definition is kept.
+        """Declare a table at its folder if absent; an existing definition is kept.
 
-        ``partition_by`` names a column of ``schema`` whose values become folders, so jobs can
-        replace single partitions instead of the whole table.
+        ``partition_by`` names one or more columns of ``schema`` whose values become folders, so jobs
+        can replace single partitions instead of the whole table.
         """
         if self.exists(layer, table):
             return
         self.create_layer(layer)
-        fields = [f for f in schema.fields if f.name != partition_by]
-        fields += [f for f in schema.fields if f.name == partition_by]
+        keys = [partition_by] if isinstance(partition_by, str) else partition_by or []
+        fields = [f for f in schema.fields if f.name not in keys] + [schema[key] for key in keys]
         ddl = ", ".join(f"{_quote(f.name)} {ddl_type(f.dataType)}" for f in fields)
-        partitioned = f" PARTITIONED BY ({_quote(partition_by)})" if partition_by else ""
+        partitioned = f" PARTITIONED BY ({', '.join(map(_quote, keys))})" if keys else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING {self.table_format}"
             f"{partitioned} LOCATION '{self.location(layer, table)}'"
         )
         if partition_by and self._has_files(layer, table):
             self._recover_partitions(layer, table)
 
     def _has_files(self, layer: str, table: str) -> bool:
-        """Whether the table's folder already holds Parquet files."""
+        """Whether the table's folder already holds files."""
         try:
-            self.spark.read.parquet(self.location(layer, table)).schema
+            self.spark.read.format(self.table_format).load(self.location(layer, table)).schema
         except AnalysisException:
             return False
         return True
@@ -156,8 +161,10 @@ class Lake:
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} RECOVER PARTITIONS")
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The table, also when an earlier session wrote it and this one has not used it yet."""
-        self.attach(layer, table)
+        """The table's current contents, also when an earlier session made it, or a stream, whose batches run
+        in sessions of their own, has written to it since."""
+        if self.attach(layer, table):
+            self.spark.catalog.refreshTable(self.name(layer, table))
         return self.spark.table(self.name(layer, table))
 
     def attach(self, layer: str, table: str) -> bool:
@@ -170,7 +177,7 @@ class Lake:
             return False
         self.create_layer(layer)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} USING {self.table_format} "
             f"LOCATION '{self.location(layer, table)}'"
         )
         if self.partition_columns(layer, table):
@@ -194,7 +201,7 @@ class Lake:
         return self.read(layer, table).schema
 
     def create_or_append(
-        self, rows: DataFrame, layer: str, table: str, partition_by: str | None = None
+        self, rows: DataFrame, layer: str, table: str, partition_by: str | list[str] | None = None
     ) -> DataFrame:
         """Create the table from the rows' schema on first use, else append.
 
@@ -221,7 +228,7 @@ class Lake:
         layer: str,
         table: str,
         schema: StructType,
-        partition_by: str | None = None,
+        partition_by: str | list[str] | None = None,
         reads_target: bool = True,
     ) -> None:
         """Replace the whole table with rows conformed to its declared schema.
@@ -239,19 +246,24 @@ class Lake:
         with _overwrite_mode(self.spark, "static"):
             self._balanced(staged, layer, table).write.insertInto(self.name(layer, table), overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, layer: str, table: str) -> None:
+    def replace_partitions(self, rows: DataFrame, layer: str, table: str, reads_target: bool = True) -> None:
         """Replace exactly the partitions that ``rows`` has values for; all others stay as they are.
 
-        The rows are checkpointed first, as in :meth:`overwrite`.
+        Rows computed from the table itself are checkpointed first, as in :meth:`overwrite`.
         """
         if not self.partition_columns(layer, table):
             raise ValueError(f"{layer}.{table} has no partitions; replacing some would replace all rows")
-        staged = checkpointed(conform(rows, self.schema(layer, table)))
+        staged = conform(rows, self.schema(layer, table))
+        if reads_target:
+            staged = checkpointed(staged)
         with _overwrite_mode(self.spark, "dynamic"):
             self._balanced(staged, layer, table).write.insertInto(self.name(layer, table), overwrite=True)
 
     def replace_partition(self, rows: DataFrame, layer: str, table: str, column: str, value) -> None:
-        """Replace one partition, named by value, with ``rows`` (which may be empty)."""
+        """Replace one partition, named by value, with ``rows`` (which may be empty).
+
+        In a table with further partition columns, everything below this partition is replaced.
+        """
         data_cols = [f for f in self.schema(layer, table).fields if f.name != column]
         staged = checkpointed(conform(rows, StructType(data_cols)))
         view = f"_replace_{uuid.uuid4().hex}"
@@ -259,10 +271,12 @@ class Lake:
         try:
             literal = str(value).replace("\\", "\\\\").replace("'", "\\'")
             cols = ", ".join(_quote(f.name) for f in data_cols)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(layer, table)} "
-                f"PARTITION ({_quote(column)} = '{literal}') SELECT {cols} FROM {view}"
-            )
+            inner = "".join(f", {_quote(c)}" for c in self.partition_columns(layer, table) if c != column)
+            with _overwrite_mode(self.spark, "static"):
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.name(layer, table)} "
+                    f"PARTITION ({_quote(column)} = '{literal}'{inner}) SELECT {cols} FROM {view}"
+                )
         finally:
             self.spark.catalog.dropTempView(view)
 

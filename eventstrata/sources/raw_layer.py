@@ -9,14 +9,17 @@ Spark escapes on write and prunes on read.
 from __future__ import annotations
 
 import os
+import re
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Folders below the raw root. The streaming sink lists its committed files in a log, and a folder with
-# such a log is read by it alone, so batch files need a folder of their own.
+# Folders below the raw root. Batch jobs append to the first; the second holds one folder per stream batch
+# (``landing=…``), which appears there complete or not at all.
 BATCH_FOLDER, STREAM_FOLDER = "batch", "stream"
 ROUTING_KEYS = ["name", "version", "year", "month", "day"]
 _PATH_PATTERN = r"^(.*)/([^/]+)/([^/]+)/([^/]+)/([^/]+)/([^/]+)$"
@@ -62,13 +65,40 @@ def write_raw_layer(events: DataFrame, root: str, lines_per_file: int = 500_000)
     splits a hot day over several writer tasks. The events are read once. Each write adds new
     uniquely named files; existing files are never touched.
     """
+    _write_lines(events, os.path.join(root, BATCH_FOLDER), lines_per_file)
+
+
+def write_landing(events: DataFrame, root: str, landing: str, lines_per_file: int = 500_000) -> None:
+    """Land one stream batch under a name of its own; landing it again changes nothing."""
+    target = os.path.join(root, STREAM_FOLDER, f"landing={landing}")
+    publish_once(events.sparkSession, target, lambda folder: _write_lines(events, folder, lines_per_file))
+
+
+def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Write a folder aside and move it to ``target`` in one step, unless ``target`` is there already.
+
+    Readers never see half of it, and a writer that is stopped leaves only a hidden folder behind. The move is
+    one step on file systems that rename folders, such as HDFS; an object store without that copies file by file.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    place = jvm_path(target)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place):
+        return
+    staged = os.path.join(os.path.dirname(target), "_staged", uuid.uuid4().hex)
+    write(staged)
+    if not files.rename(jvm_path(staged), place):
+        raise OSError(f"could not move {staged} to {target}")
+
+
+def _write_lines(events: DataFrame, folder: str, lines_per_file: int) -> None:
     (
         events.select("line", *ROUTING_KEYS)
         .hint("rebalance", *ROUTING_KEYS)
         .write.mode("append")
         .option("maxRecordsPerFile", lines_per_file)
         .partitionBy(*ROUTING_KEYS)
-        .text(os.path.join(root, BATCH_FOLDER))
+        .text(folder)
     )
 
 
@@ -78,9 +108,9 @@ _PARTITION_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 def read_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """All lines of a raw folder with their routing columns and file path.
 
-    Combines what batch jobs wrote with what the streaming sink's log lists as committed. Partition values are read as text, so a version such as ``2026.1`` or a
-    name of digits is never retyped, and only year, month and day become numbers; filters on the
-    routing columns prune folders before their files are read.
+    Combines what batch jobs and streams landed. Partition values are read as text, so a version such as
+    ``2026.1`` or a name of digits is never retyped, and only year, month and day become numbers; filters on
+    the routing columns prune folders before their files are read.
     """
     previous = spark.conf.get(_PARTITION_TYPES)
     spark.conf.set(_PARTITION_TYPES, "false")
@@ -113,6 +143,45 @@ def _lines_below(spark: SparkSession, folder: str) -> DataFrame | None:
     )
 
 
+LINES = "value string, name string, version string, year string, month string, day string"
+
+
+def stream_raw_lines(spark: SparkSession, root: str, max_files: int | None = None) -> dict[str, DataFrame]:
+    """The raw layer as streams of new files (``line``, ``name``, ``version``), one for each folder that has lines.
+
+    A batch takes at most ``max_files`` files, if given.
+    """
+    streams = {}
+    for folder in (BATCH_FOLDER, STREAM_FOLDER):
+        path = os.path.join(root, folder)
+        if _lines_below(spark, path) is not None:
+            schema = LINES if folder == BATCH_FOLDER else f"{LINES}, landing string"
+            reader = spark.readStream.schema(schema)
+            files = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).text(path)
+            streams[folder] = files.select(F.col("value").alias("line"), "name", "version")
+    return streams
+
+
+def _without_scheme(path: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/", path)
+
+
+def read_plain_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of a tree ``<name>/<version>/<year>/<month>/<day>/<file>`` of bare folder names.
+
+    Columns: ``line``, the routing columns, and ``path`` below the root. The last five parts of a path are the
+    version, year, month, day and file, so a name may span several folders.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(root)
+    # File paths come percent-encoded; a plus sign stands for itself there.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    full = F.regexp_replace(full, r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
+    top = _without_scheme(root).rstrip("/") + "/"
+    path = F.expr("substring(_full, instr(_full, _top) + length(_top))")
+    found = lines.select(F.col("value").alias("line"), full.alias("_full"), F.lit(top).alias("_top")).select("line", path.alias("path"))
+    return found.select("line", "path", *[part.alias(key) for key, part in path_routing(F.col("path")).items()])
+
+
 def scan_jsonl_recursive(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Every JSON line in every file below ``path``, at any depth, as parsed rows."""
     reader = spark.read.option("recursiveFileLookup", True)

@@ -1,4 +1,4 @@
-"""Landing posted bodies in the raw layer, and loading raw files into bronze incrementally."""
+"""Landing posted bodies in the raw layer as they arrive."""
 
 from __future__ import annotations
 
@@ -9,26 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from eventstrata.plans.jobs import landing_rows
-from eventstrata.session import checkpointed
+from eventstrata.plans.jobs import landed_view, landing_rows, routed_lines
 from eventstrata.sources import raw_layer
-from eventstrata.sources.tables import BRONZE_PAGE_LOAD
-from eventstrata.streaming.common import DEFAULT_INTERVAL, wait_when_once, with_trigger
+from eventstrata.streaming.common import DEFAULT_INTERVAL, stream_name, wait_when_once, with_trigger
 from eventstrata.streaming.batch_log import BatchLog
 
-
-# Landing: posted bodies to the raw layer.
+ROUTING = [
+    StructField("event_name", StringType()),
+    StructField("event_version", StringType()),
+    StructField("year", LongType()),
+    StructField("month", LongType()),
+    StructField("day", LongType()),
+]
 LEDGER = StructType(
-    [
-        StructField("post_seq", LongType()),
-        StructField("event_name", StringType()),
-        StructField("event_version", StringType()),
-        StructField("year", LongType()),
-        StructField("month", LongType()),
-        StructField("day", LongType()),
-        StructField("event_time", StringType()),
-        StructField("payload", StringType()),
-    ]
+    [StructField("post_seq", LongType()), *ROUTING, StructField("event_time", StringType()), StructField("payload", StringType())]
 )
 QUARANTINE = StructType(
     [
@@ -46,61 +40,44 @@ def start_landing(
     state_root: str,
     interval: str = DEFAULT_INTERVAL,
     available_now: bool = False,
-    files_per_key: int = 4,
+    report_by: tuple[str, ...] = (),
+    keep_ledger: bool = True,
+    lines_per_file: int = 500_000,
 ) -> list[StreamingQuery]:
-    """Land accepted posts as JSON Lines under ``raw_root`` (one folder per name, version, year,
-    month, day) on every trigger; quarantine rejected posts with their reason; keep a ledger of
-    what each batch landed, from which the events per routing key and batch are reported.
+    """Land accepted posts as JSON Lines under ``raw_root`` (one folder per name, version, year, month, day) on
+    every trigger, quarantine rejected posts with their reason, and count what went to each folder.
 
-    The raw files go through Spark's file sink, whose log makes them exactly-once; the ledger and
-    the quarantine are per-batch folders (:class:`BatchLog`). An idle trigger runs no batch and
-    writes nothing.
+    One writer does all of it from one classification of the batch. Each of its writes can be repeated without
+    effect: the lines of a batch appear as a whole or not at all (:func:`raw_layer.write_landing`), and the other
+    results are folders of that batch (:class:`BatchLog`). So a stop between any two writes loses and repeats
+    nothing. An idle trigger runs no batch and writes nothing.
+
+    ``report_by`` names further columns of the posts to count by. The ledger lists every landed event with its
+    ``post_seq``; it can be left out, as it holds all payloads once more.
     """
     spark = posts.sparkSession
-    rows = landing_rows(posts)
-    # One writer per routing key and salt value: a batch writes at most ``files_per_key`` files per
-    # key, however many tasks read it, and a hot day still has several writers.
-    salt = F.pmod(F.xxhash64("line"), F.lit(files_per_key))
-    lines = (
-        rows.where(F.col("accepted"))
-        .select(
-            "line",
-            F.col("event_name").alias("name"),
-            F.col("event_version").alias("version"),
-            "year", "month", "day",
-        )
-        .repartition(*[F.col(k) for k in raw_layer.ROUTING_KEYS], salt)
-    )
-    raw_writer = (
-        lines.writeStream.format("text")
-        .partitionBy(*raw_layer.ROUTING_KEYS)
-        .option("checkpointLocation", os.path.join(state_root, "raw_checkpoint"))
-    )
-    raw_query = with_trigger(raw_writer, available_now, interval).start(
-        os.path.join(raw_root, raw_layer.STREAM_FOLDER)
-    )
-
-    ledger = BatchLog(spark, os.path.join(state_root, "ledger"), LEDGER)
-    quarantine = BatchLog(spark, os.path.join(state_root, "quarantine"), QUARANTINE)
-    ledger.ensure()
-    quarantine.ensure()
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        staged = checkpointed(batch)
-        ledger.write(
-            staged.where(F.col("accepted")).select(
-                "post_seq", "event_name", "event_version", "year", "month", "day", "event_time",
-                F.get_json_object("line", "$.payload").alias("payload"),
-            ),
-            batch_id,
-        )
-        quarantine.write(staged.where(~F.col("accepted")), batch_id)
-
-    book_writer = rows.writeStream.foreachBatch(record).option(
-        "checkpointLocation", os.path.join(state_root, "ledger_checkpoint")
-    )
-    book_query = with_trigger(book_writer, available_now, interval).start()
-    return wait_when_once([raw_query, book_query], available_now)
+    name = stream_name(spark, state_root)
+    counted = StructType([*(posts.schema[c] for c in report_by), *ROUTING, StructField("n_events", LongType())])
+    logs = [BatchLog(spark, os.path.join(state_root, folder), schema)
+            for folder, schema in (("quarantine", QUARANTINE), ("ledger", LEDGER), ("counts", counted))]
+    for log in logs:
+        log.ensure()
+    quarantine, ledger, counts = logs
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = landing_rows(batch, report_by).persist()
+        try:
+            raw_layer.write_landing(routed_lines(rows), raw_root, f"{name}-{batch_id:09d}", lines_per_file)
+            quarantine.write(rows.where(~F.col("accepted")), batch_id)
+            if keep_ledger:
+                ledger.write(landed_view(rows), batch_id)
+            keys = [*report_by, *(f.name for f in ROUTING)]
+            counts.write(rows.where(F.col("accepted")).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events")), batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = posts.writeStream.foreachBatch(land).option("checkpointLocation", os.path.join(state_root, "landing_checkpoint"))
+    return wait_when_once([with_trigger(writer, available_now, interval).start()], available_now)
 
 
 def landed_events(spark: SparkSession, state_root: str) -> DataFrame:
@@ -113,34 +90,11 @@ def landed_events(spark: SparkSession, state_root: str) -> DataFrame:
     )
 
 
-def landing_report(spark: SparkSession, state_root: str) -> DataFrame:
-    """Events written per batch and routing key."""
-    ledger = BatchLog(spark, os.path.join(state_root, "ledger"), LEDGER).read()
-    return ledger.groupBy("batch_id", "event_name", "event_version", "year", "month", "day").agg(
-        F.count(F.lit(1)).alias("n_events")
-    )
+def quarantined_posts(spark: SparkSession, state_root: str) -> DataFrame:
+    """Rejected posts with their reason."""
+    return BatchLog(spark, os.path.join(state_root, "quarantine"), QUARANTINE).read()
 
 
-# Incremental bronze: raw files not loaded before.
-def start_bronze_incremental(
-    spark: SparkSession,
-    event_folder: str,
-    table_location: str,
-    checkpoint: str,
-    schema: StructType = BRONZE_PAGE_LOAD,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Append to bronze only the raw files not loaded before.
-
-    The file source remembers which files it has read in its checkpoint, so a rerun with no new
-    files appends nothing, and a stopped load resumes where it stopped. The schema is declared, so
-    no inference pass runs; files may arrive in any order and of any age.
-    """
-    lines = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", True)
-        .json(event_folder)
-    )
-    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    query = with_trigger(writer, available_now, DEFAULT_INTERVAL).start(table_location)
-    return wait_when_once([query], available_now)[0]
+def landing_report(spark: SparkSession, state_root: str) -> DataFrame:
+    """Events written per batch and routing key, and by the columns that the stream reports by."""
+    return spark.read.parquet(os.path.join(state_root, "counts"))

@@ -41,13 +41,9 @@ def test_stream_and_maintenance_commands(spark, data_root):
     report = cli.run(base + ["stream-land", "--posts-folder", posts_dir, "--once"], spark)
     landed = report.agg({"n_events": "sum"}).first()[0]
     assert landed > 0
-    bronze = cli.run(base + ["bronze"], spark)
-    n_bronze = bronze.count()
+    n_bronze = cli.run(base + ["bronze-incremental"], spark).count()
     assert 0 < n_bronze <= landed
-    cli.run(base + ["bronze-incremental"], spark)
-    cli.run(base + ["bronze-incremental"], spark)
-    incremental = spark.read.parquet(os.path.join(root, "bronze_incremental", "page_load_v1"))
-    assert incremental.count() == n_bronze
+    assert cli.run(base + ["bronze-incremental"], spark).count() == n_bronze
     reloaded = cli.run(base + ["reload-days", "--first", "2026-03-10", "--last", "2026-03-12"], spark)
     assert reloaded.count() == n_bronze
     silver = cli.run(base + ["silver"], spark)
@@ -55,6 +51,7 @@ def test_stream_and_maintenance_commands(spark, data_root):
     cli.run(base + ["gold"], spark)
     doubled = cli.run(base + ["gold", "--append"], spark)
     assert doubled.agg({"page_load_count": "sum"}).first()[0] == 2 * silver.count()
+    assert cli.run(base + ["silver-incremental"], spark).count() == silver.count()
     compacted = cli.run(base + ["compact", "--out", os.path.join(root, "raw_compacted")], spark)
     assert compacted.count() == landed
 
