@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="eventstrata", description=__doc__.split("\n\n")[0])
     p.add_argument("--root", help="lake root folder (layers live below it)")
     p.add_argument("--prefix", default="", help="prefix for the catalog namespaces")
+    p.add_argument("--format", default="parquet", help="file format of the tables, such as parquet or orc")
     p.add_argument("--name", default="page_load", help="event name of the bronze table")
     p.add_argument("--version", default="v1", help="event version of the bronze table")
     sub = p.add_subparsers(dest="command", required=True)
@@ -41,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sub.add_parser("bronze", help="append every raw line of one event type to bronze")
     sub.add_parser("bronze-incremental", help="append only raw files not loaded before")
+    tree = sub.add_parser("load-tree", help="load a plain name/version/year/month/day tree, one table per event type")
+    tree.add_argument("--tree", required=True, help="root of the tree of raw files")
     sub.add_parser("silver-incremental", help="carry page loads from new raw files through bronze into silver")
     sub.add_parser("silver", help="rebuild silver from bronze")
     sub.add_parser("upsert-silver", help="merge bronze into silver, appending the rows it lacks")
@@ -85,7 +88,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
         return result
     if not args.root:
         raise SystemExit("--root is required for this command")
-    lake = Lake(spark, args.root, args.prefix)
+    lake = Lake(spark, args.root, args.prefix, args.format)
     raw = os.path.join(args.root, "raw")
     table = jobs.bronze_table_name(args.name, args.version)
     load_state = lambda table: os.path.join(args.root, "state", f"bronze_{table}")
@@ -105,6 +108,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
             raise SystemExit("load this event type once with 'bronze', which takes its schema from the lines")
         raw_loads.start_raw_loads(spark, lake, raw, load_state(table), args.name, args.version, jobs.bronze_fields(lake, table))
         result = jobs.read_bronze(lake, table)
+    elif args.command == "load-tree":
+        loaded = jobs.load_event_types(spark, lake, args.tree)
+        print("\n".join(f"{lake.namespace(jobs.EVENTS_LAYER)}.{name}" for name in loaded))
     elif args.command == "silver-incremental":
         result = raw_loads.load_new_files(spark, lake, raw, load_state(table))
     elif args.command == "silver":

@@ -25,6 +25,7 @@ from eventstrata.sources.tables import BRONZE_PAGE_LOAD, GOLD_PAGE_LOADS, SILVER
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+EVENTS_LAYER = "bronze_events"
 SILVER_TABLE = "page_load"
 GOLD_TABLE = "page_loads_per_day"
 # Partition columns: bronze by the day written in the event time and by the load that brought the rows (a stream
@@ -38,17 +39,46 @@ GOLD_PARTITION = "load_day"
 GOLD_STORED = StructType([*GOLD_PAGE_LOADS.fields, StructField(GOLD_PARTITION, DateType())])
 SILVER_STORED = StructType([*SILVER_PAGE_LOAD.fields, StructField(SILVER_PARTITION, DateType())])
 
+# Event names and versions whose table is called by them alone.
+PLAIN_NAME, PLAIN_VERSION = "^[a-z][a-z0-9_]*$", "^v[0-9]+$"
+
+
 def bronze_table_name(name: str, version: str) -> str:
     """A table name that no other event type has.
 
     Plain names keep their text (``page_load_v1``). Others end with a digest, as table names ignore case and
     have no place for special characters.
     """
-    if re.fullmatch(r"[a-z][a-z0-9_]*", name) and re.fullmatch(r"v\d+", version):
+    if re.fullmatch(PLAIN_NAME, name) and re.fullmatch(PLAIN_VERSION, version):
         return f"{name}_{version}"
     digest = hashlib.sha256(f"{name}/{version}".encode()).hexdigest()[:12]
-    readable = re.sub(r"[^a-z0-9]+", "_", f"{name}_{version}".lower()).strip("_")
-    return f"{readable[:60]}_{digest}"
+    return f"{re.sub('[^A-Za-z0-9]+', '_', f'{name}_{version}').lower()[:60]}_{digest}"
+
+
+def bronze_table_column(name: F.Column, version: F.Column) -> F.Column:
+    """:func:`bronze_table_name` of two columns."""
+    both = F.concat_ws("_", name, version)
+    digest = F.substring(F.sha2(F.concat_ws("/", name, version), 256), 1, 12)
+    readable = F.substring(F.lower(F.regexp_replace(both, "[^A-Za-z0-9]+", "_")), 1, 60)
+    return F.when(name.rlike(PLAIN_NAME) & version.rlike(PLAIN_VERSION), both).otherwise(F.concat_ws("_", readable, digest))
+
+
+def load_event_types(spark: SparkSession, lake: Lake, tree_root: str) -> dict[str, DataFrame]:
+    """Load a plain folder tree of raw files into one table per event name and version, in one pass.
+
+    The tree is ``<name>/<version>/<year>/<month>/<day>/<file>`` with bare folder names. The tables are in the
+    layer ``bronze_events``, with the header as text; the payload stays JSON text, so a field may be a
+    number in one line and text in another. Each run appends every line again. Returns the tables that got rows.
+    """
+    lines = raw_layer.read_plain_tree(spark, tree_root)
+    rows = lines.select(
+        F.col("name").alias("event_name"),
+        F.col("version").alias("event_version"),
+        F.get_json_object("line", "$.metadata.timestamp").alias("event_time"),
+        payload_text(F.col("line")).alias("payload"),
+        bronze_table_column(F.col("name"), F.col("version")).alias("event_table"),
+    )
+    return {table: lake.read(EVENTS_LAYER, table) for table in lake.fan_out(rows, EVENTS_LAYER, "event_table")}
 
 
 def event_lines(spark: SparkSession, raw_root: str, name: str, version: str) -> DataFrame:

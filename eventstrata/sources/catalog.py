@@ -7,11 +7,12 @@ so a new session that finds files but no catalog entry re-attaches them instead
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
@@ -218,6 +219,32 @@ class Lake:
         self._balanced(written, layer, table).write.insertInto(self.name(layer, table))
         return written
 
+    def fan_out(self, rows: DataFrame, layer: str, column: str) -> list[str]:
+        """Append rows to the tables that ``column`` names, in one pass; returns these names.
+
+        The column leaves the rows. Each table lies in a folder of its own below the layer and is declared
+        when it first gets rows; all of them share the rows' other columns. Names may hold letters, digits and
+        underscores.
+        """
+        self.create_layer(layer)
+        written = Observation()
+        counted = rows.observe(written, F.to_json(F.collect_set(column)).alias("tables"))
+        writer = counted.hint("rebalance", column).write.mode("append").partitionBy(column)
+        writer.format(self.table_format).save(self.location(layer))
+        tables = sorted(json.loads(written.get.get("tables") or "[]"))
+        for table in tables:
+            self.attach_fanned_out(layer, column, table, rows.drop(column).schema)
+        return tables
+
+    def attach_fanned_out(self, layer: str, column: str, table: str, schema: StructType) -> None:
+        """Declare a table that :meth:`fan_out` wrote, unless this session knows it."""
+        self.create_layer(layer)
+        ddl = ", ".join(f"{_quote(f.name)} {ddl_type(f.dataType)}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING {self.table_format} "
+            f"LOCATION '{os.path.join(self.location(layer), f'{column}={table}')}'"
+        )
+
     def insert(self, rows: DataFrame, layer: str, table: str) -> None:
         """Append rows, matching columns by position."""
         self._balanced(rows, layer, table).write.insertInto(self.name(layer, table))

@@ -100,7 +100,32 @@ def test_landing_that_stops_between_writes(spark, monkeypatch, stop_at):
     assert {r.wave for r in report.collect()} == {0, 1, 2}
 
 
-def test_event_types_never_share_a_table():
+def test_event_types_never_share_a_table(spark):
     names = [("page_load", "v1"), ("Page_Load", "v1"), ("page/load", "v1"), ("page", "load_v1"), ("page_load_v1", ""), ("日", "v1"), ("月", "v1")]
     tables = {jobs.bronze_table_name(*event) for event in names}
     assert len({t.lower() for t in tables}) == len(names) and "page_load_v1" in tables
+    rows = spark.createDataFrame(names, "name string, version string")
+    named = rows.select("name", "version", jobs.bronze_table_column(F.col("name"), F.col("version")).alias("table")).collect()
+    assert all(r.table == jobs.bronze_table_name(r.name, r.version) for r in named)
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_plain_tree_goes_to_a_table_for_each_event_type(spark, tmp_path, table_format):
+    line = lambda payload: '{"metadata":{"name":"x","timestamp":"2026-3","version":"v1"},"payload":%s}' % payload
+    files = {
+        "page_load/v1/2026/3/5/a.jsonl": [line('{"n": 1.0}'), line('{"n": "1.0"}'), line('{"n": "1.0"}')],
+        "page_load/v1/2026/3/6/b c+%20d.jsonl": [line("{}")],
+        "Page_Load/v1/2026/3/5/a.jsonl": [line('{"n": [1, {"m": null}]}')],
+        "web/page_load/v1/2026/3/5/a.jsonl": [line('{"w": true}')],
+    }
+    root = tmp_path / "a tree"
+    for path, lines in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text("\n".join(lines) + "\n")
+    lake = Lake(spark, fresh_dir(spark, "tree"), prefix=f"tree_{table_format}_", table_format=table_format)
+    for run in (1, 2):
+        loaded = jobs.load_event_types(spark, lake, str(root))
+        counts = {(r.event_name, r.event_version): n for t in loaded.values() for r, n in Counter(t.select("event_name", "event_version").collect()).items()}
+        assert counts == {("page_load", "v1"): 4 * run, ("Page_Load", "v1"): run, ("web/page_load", "v1"): run}
+        assert len(loaded) == 3
+    assert {r.payload for r in loaded["page_load_v1"].collect()} == {'{"n":1.0}', '{"n":"1.0"}', "{}"}
