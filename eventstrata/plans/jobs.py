@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventstrata.functions.codec import envelope_line_from_text
 from eventstrata.functions.envelope import payload_text
 from eventstrata.functions.timestamps import utc_date
-from eventstrata.operators import intake, metrics, refine
+from eventstrata.operators import intake, metrics, orders, refine
 from eventstrata.sources import raw_layer
 from eventstrata.sources.catalog import Lake, SchemaMismatch, with_fields
 from eventstrata.session import checkpointed, use_utc
@@ -27,6 +27,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 EVENTS_LAYER = "bronze_events"
 SILVER_TABLE = "page_load"
+ORDER_ITEMS_TABLE = "order_items"
 GOLD_TABLE = "page_loads_per_day"
 # Partition columns: bronze by the day written in the event time and by the load that brought the rows (a stream
 # batch can so replace what a stopped attempt left), silver and gold by the UTC event day.
@@ -215,6 +216,13 @@ def build_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> tuple[Da
     return read_silver(lake), audit
 
 
+def build_order_items(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Replace the silver table of ordered items with those of all purchase lines; returns the table."""
+    stored = StructType([*orders.ORDER_ITEMS.fields, StructField(SILVER_PARTITION, DateType())])
+    lake.overwrite(with_event_day(orders.order_items(lines)), SILVER, ORDER_ITEMS_TABLE, stored, SILVER_PARTITION, reads_target=False)
+    return lake.read(SILVER, ORDER_ITEMS_TABLE).drop(SILVER_PARTITION)
+
+
 def on_days(days: list[dt.date | None]) -> F.Column:
     """Whether a silver row lies on one of the event days, of which null is one."""
     day = F.col(SILVER_PARTITION)

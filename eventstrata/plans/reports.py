@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.timestamps import day_start, event_instant
 
-from eventstrata.operators import explore, intake, metrics, raw_stats, refine, timeline
+from eventstrata.operators import explore, intake, metrics, orders, raw_stats, refine, timeline
 from eventstrata.session import use_utc
 from eventstrata.sources import tables
 
@@ -296,3 +296,8 @@ def run_raw_day_vs_utc_day(spark, tables_dir):
 def run_bronze_schema_check(spark, tables_dir):
     lines = raw_stats.lines_under(_lines(spark, tables_dir), "page_load/v2/")
     return raw_stats.bronze_schema_check(spark, lines, _bronze(spark, tables_dir))
+
+
+def run_campaign_revenue(spark, tables_dir):
+    """Orders, buyers and revenue per campaign that the buyers followed last, and currency."""
+    return orders.campaign_revenue(_silver(spark, tables_dir), _lines(spark, tables_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.functions.codec import envelope_line, event_time_text
 from eventstrata.operators import forecast, quality, synth
-from eventstrata.plans import jobs
+from eventstrata.plans import jobs, recovery
 from eventstrata.session import fresh_dir, use_utc
 from eventstrata.sources import tables
 from eventstrata.sources.catalog import Lake
@@ -39,6 +39,22 @@ def run_build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver
 
 
+def run_build_silver_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver table of ordered items, built twice over: the second run leaves it as it is."""
+    lake, _ = new_lake(spark, "build_silver_order_items")
+    for _ in range(2):
+        items = jobs.build_order_items(lake, tables.landed_lines(spark, tables_dir))
+    return items
+
+
+def run_recover_rejected_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected posts that could be mended and landed, after two runs: the second lands nothing."""
+    _, root = new_lake(spark, "recover_rejected_posts")
+    for _ in range(2):
+        recovered = recovery.recover_posts(tables.intake_posts(spark, tables_dir), os.path.join(root, "raw"), os.path.join(root, "state"))
+    return recovered.select("post_seq", "event_name", "event_version", "event_time", "payload")
+
+
 def run_build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild gold from the silver table in a fresh lake; returns gold."""
     lake, _ = new_lake(spark, "build_gold")

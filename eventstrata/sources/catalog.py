@@ -12,7 +12,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
@@ -23,6 +23,13 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _literal(value) -> str:
+    """A partition value in SQL."""
+    if value is None:
+        return "null"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns of ``schema`` in its order and types; absent fields (also nested) become null."""
     return df.select(*[_conform_col(df.schema, f.name, f.dataType).alias(f.name) for f in schema])
@@ -286,6 +293,34 @@ class Lake:
         with _overwrite_mode(self.spark, "dynamic"):
             self._balanced(staged, layer, table).write.insertInto(self.name(layer, table), overwrite=True)
 
+    def delete_rows(self, layer: str, table: str, condition: Column) -> int:
+        """Delete the rows that meet the condition; returns their number.
+
+        Only partitions that hold such rows are written anew, so all other files stay as they are, and without
+        such rows nothing is written. The rows that stay are checkpointed before the first partition is replaced.
+        A deletion that was stopped is finished by running it again.
+        """
+        rows = self.read(layer, table)
+        keys = self.partition_columns(layer, table)
+        if not keys:
+            raise ValueError(f"{layer}.{table} has no partitions; deleting some rows would rewrite all files")
+        doomed = F.coalesce(condition, F.lit(False))
+        touched = checkpointed(rows.where(doomed).groupBy(*keys).agg(F.count("*").alias("_doomed")))
+        n_deleted = touched.agg(F.sum("_doomed")).first()[0] or 0
+        if n_deleted == 0:
+            return 0
+        same = lambda other: [rows[k].eqNullSafe(other[k]) for k in keys]
+        staying = checkpointed(rows.where(~doomed).join(F.broadcast(touched), same(touched), "left_semi"))
+        left = staying.select(*keys).distinct()
+        emptied = touched.join(left, [touched[k].eqNullSafe(left[k]) for k in keys], "left_anti").select(*keys).collect()
+        self.replace_partitions(staying, layer, table, reads_target=False)
+        nothing = ", ".join(f"CAST(NULL AS {ddl_type(f.dataType)})" for f in rows.schema.fields if f.name not in keys)
+        with _overwrite_mode(self.spark, "static"):
+            for partition in emptied:
+                spec = ", ".join(f"{_quote(k)} = {_literal(partition[k])}" for k in keys)
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(layer, table)} PARTITION ({spec}) SELECT {nothing} WHERE false")
+        return n_deleted
+
     def replace_partition(self, rows: DataFrame, layer: str, table: str, column: str, value) -> None:
         """Replace one partition, named by value, with ``rows`` (which may be empty).
 
@@ -296,13 +331,12 @@ class Lake:
         view = f"_replace_{uuid.uuid4().hex}"
         staged.createOrReplaceTempView(view)
         try:
-            literal = str(value).replace("\\", "\\\\").replace("'", "\\'")
             cols = ", ".join(_quote(f.name) for f in data_cols)
             inner = "".join(f", {_quote(c)}" for c in self.partition_columns(layer, table) if c != column)
             with _overwrite_mode(self.spark, "static"):
                 self.spark.sql(
                     f"INSERT OVERWRITE TABLE {self.name(layer, table)} "
-                    f"PARTITION ({_quote(column)} = '{literal}'{inner}) SELECT {cols} FROM {view}"
+                    f"PARTITION ({_quote(column)} = {_literal(value)}{inner}) SELECT {cols} FROM {view}"
                 )
         finally:
             self.spark.catalog.dropTempView(view)

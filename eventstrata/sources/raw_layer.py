@@ -17,6 +17,9 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from eventstrata.sources.catalog import Lake
 
 # Folders below the raw root. Batch jobs append to the first; the second holds one folder per stream batch
 # (``landing=…``), which appears there complete or not at all.
@@ -162,6 +165,23 @@ def stream_raw_lines(spark: SparkSession, root: str, max_files: int | None = Non
     return streams
 
 
+def as_tables(spark: SparkSession, root: str, prefix: str = "") -> list[tuple[Lake, str, str]]:
+    """The folders of the raw layer as catalog tables of text files, to delete lines by partition.
+
+    Each is a lake, layer and table name for :class:`Lake`'s methods; the lines are in the column ``value``.
+    """
+    home, layer = os.path.split(root.rstrip("/"))
+    lake = Lake(spark, home, prefix, "text")
+    found = []
+    for folder in (BATCH_FOLDER, STREAM_FOLDER):
+        if _lines_below(spark, os.path.join(root, folder)) is not None:
+            keys = [*(["landing"] if folder == STREAM_FOLDER else []), *ROUTING_KEYS]
+            schema = StructType([StructField(c, StringType()) for c in ("value", *keys)])
+            lake.create_table(layer, folder, schema, keys)
+            found.append((lake, layer, folder))
+    return found
+
+
 def _without_scheme(path: str) -> str:
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/", path)
 

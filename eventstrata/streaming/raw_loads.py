@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def start_raw_loads(
     table = jobs.bronze_table_name(name, version)
     if not lake.attach(jobs.BRONZE, table):
         lake.create_table(jobs.BRONZE, table, StructType([*schema.fields, *jobs.BRONZE_KEYS]), jobs.BRONZE_PARTITION)
-    queries = []
+    queries, one_at_a_time = [], Lock()  # the loads of both folders write to the same tables
     for folder, lines in raw_layer.stream_raw_lines(spark, raw_root, max_files).items():
         state = os.path.join(state_root, folder)
         load_name = stream_name(spark, state)
@@ -50,12 +51,12 @@ def start_raw_loads(
         def load(batch: DataFrame, batch_id: int, load_name=load_name) -> None:
             here = lake.within(batch.sparkSession)
             rows = jobs.parsed_lines(batch.where((F.col("name") == name) & (F.col("version") == version)), schema).persist()
+            loaded = jobs.with_written_day(rows, f"{load_name}-{batch_id:09d}")
             try:
-                here.replace_partitions(
-                    jobs.with_written_day(rows, f"{load_name}-{batch_id:09d}"), jobs.BRONZE, table, reads_target=False
-                )
-                if to_silver:
-                    jobs.upsert_silver(batch.sparkSession, here, rows)
+                with one_at_a_time:
+                    here.replace_partitions(loaded, jobs.BRONZE, table, reads_target=False)
+                    if to_silver:
+                        jobs.upsert_silver(batch.sparkSession, here, rows)
             finally:
                 rows.unpersist()
 
@@ -64,6 +65,14 @@ def start_raw_loads(
     return wait_when_once(queries, available_now)
 
 
+def skip_new_files(spark: SparkSession, raw_root: str, state_root: str) -> None:
+    """Count all raw files that are there now as loaded, say because a job rewrote files that were."""
+    for folder, lines in raw_layer.stream_raw_lines(spark, raw_root).items():
+        writer = lines.writeStream.foreachBatch(lambda batch, batch_id: None)
+        writer = writer.option("checkpointLocation", os.path.join(state_root, folder, "checkpoint"))
+        wait_when_once([with_trigger(writer, True, DEFAULT_INTERVAL).start()], True)
+
+
 def load_new_files(spark: SparkSession, lake: Lake, raw_root: str, state_root: str) -> DataFrame:
     """Carry page loads from new raw files through bronze into silver; returns silver."""
     lake.create_table(jobs.SILVER, jobs.SILVER_TABLE, jobs.SILVER_STORED, jobs.SILVER_PARTITION)
