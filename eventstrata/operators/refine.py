@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventstrata.functions.envelope import integer_field, string_field
 from eventstrata.functions.timestamps import event_instant
 from eventstrata.operators.common import with_single_row
+from eventstrata.sources.raw_layer import lines_under
 
 SILVER_COLUMNS = ["event_name", "event_version", "event_ts", "page", "user_name", "browser"]
 
@@ -51,6 +53,38 @@ def refine_page_loads(bronze: DataFrame) -> DataFrame:
     return dedup_rows(flatten_page_loads(bronze))
 
 
+def page_loads_v2(lines: DataFrame) -> DataFrame:
+    """Distinct silver rows of the raw lines of ``page_load`` v2, with ``load_ms`` and ``referrer``."""
+    parsed = lines_under(lines, "page_load/v2/").select("line", F.try_parse_json("line").alias("doc"))
+    header = {"event_name": "name", "event_version": "version", "event_ts": "timestamp"}
+    fields = {column: string_field(F.col("doc"), f"$.metadata.{name}") for column, name in header.items()}
+    fields["event_ts"] = event_instant(fields["event_ts"])
+    fields |= {name: string_field(F.col("doc"), f"$.payload.{name}") for name in ("page", "user_name", "browser", "referrer")}
+    fields["load_ms"] = integer_field(F.col("doc"), F.col("line"), "$.payload.load_ms")
+    return parsed.select(*[value.alias(name) for name, value in fields.items()]).distinct()
+
+
+def with_failed_checks(bronze: DataFrame) -> DataFrame:
+    """Bronze page loads with the quality checks that each fails, by name.
+
+    ``bad_time``: the time can't be read; ``no_page`` and ``no_user``: null or empty.
+    """
+    missing = lambda path: F.col(path).isNull() | (F.col(path) == "")
+    checks = {
+        "bad_time": event_instant(F.col("metadata.timestamp")).isNull(),
+        "no_page": missing("payload.page"),
+        "no_user": missing("payload.user_name"),
+    }
+    return bronze.withColumn("failed_checks", F.array_compact(F.array(*[F.when(wrong, name) for name, wrong in checks.items()])))
+
+
+def quarantined_rows(checked: DataFrame) -> DataFrame:
+    """Each distinct row that fails a check, as flat text, with its failed checks and number of copies."""
+    leaves = ["metadata.name", "metadata.version", "metadata.timestamp", "payload.page", "payload.user_name", "payload.browser"]
+    wrong = checked.where(F.size("failed_checks") > 0).select(*leaves, "failed_checks")
+    return wrong.groupBy(*wrong.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def silver_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Rows in which stored silver differs from a rebuild of it from bronze.
 

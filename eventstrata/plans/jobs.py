@@ -19,15 +19,16 @@ from eventstrata.functions.envelope import payload_text
 from eventstrata.functions.timestamps import utc_date
 from eventstrata.operators import intake, metrics, orders, refine
 from eventstrata.sources import raw_layer
-from eventstrata.sources.catalog import Lake, SchemaMismatch, with_fields
+from eventstrata.sources.catalog import Lake, SchemaMismatch, conform, with_fields
 from eventstrata.session import checkpointed, use_utc
 from eventstrata.sources.tables import BRONZE_PAGE_LOAD, GOLD_PAGE_LOADS, SILVER_PAGE_LOAD
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 EVENTS_LAYER = "bronze_events"
 SILVER_TABLE = "page_load"
 ORDER_ITEMS_TABLE = "order_items"
+QUARANTINE_TABLE = "page_load_quarantine"
 GOLD_TABLE = "page_loads_per_day"
 # Partition columns: bronze by the day written in the event time and by the load that brought the rows (a stream
 # batch can so replace what a stopped attempt left), silver and gold by the UTC event day.
@@ -231,26 +232,66 @@ def on_days(days: list[dt.date | None]) -> F.Column:
 
 
 def upsert_silver(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:
-    """Merge bronze page loads into the silver table; rerunning changes nothing.
+    """Merge bronze page loads into the silver table; rerunning changes nothing."""
+    return merge_silver(lake, refine.refine_page_loads(bronze))
 
-    Only rows that silver lacks are appended. They are found by comparing with the event days they
-    fall on: the day list (one value per calendar day) becomes a partition filter on the silver scan.
-    Stored files stay as they are, except for those days that already held repeated rows.
+
+def merge_silver(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Add the distinct silver rows that the silver table lacks; returns the table.
+
+    Only lacking rows are appended. They are found by comparing with the event days they fall on: the
+    day list (one value per calendar day) becomes a partition filter on the silver scan. Stored files
+    stay as they are, except for those days that already held repeated rows.
     """
     lake.create_table(SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION)
-    fresh = checkpointed(with_event_day(refine.refine_page_loads(bronze)))
+    fresh = checkpointed(conform(with_event_day(rows), lake.schema(SILVER, SILVER_TABLE)))
     days = [r[0] for r in fresh.select(SILVER_PARTITION).distinct().collect()]
     if not days:
         return read_silver(lake)
+    drop_repeated_silver(lake, days)
     current = lake.read(SILVER, SILVER_TABLE).where(on_days(days))
+    lacking = fresh.join(current, [fresh[c].eqNullSafe(current[c]) for c in fresh.columns], "left_anti")
+    lake.insert(lacking.select(*current.columns), SILVER, SILVER_TABLE)
+    return read_silver(lake)
+
+
+def drop_repeated_silver(lake: Lake, days: list[dt.date | None] | None = None) -> None:
+    """Leave one of equal silver rows, on some event days or on all; only days with repeats are rewritten."""
+    current = lake.read(SILVER, SILVER_TABLE)
+    if days is not None:
+        current = current.where(on_days(days))
     repeated = current.groupBy(*current.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     spoilt = [r[0] for r in repeated.select(SILVER_PARTITION).distinct().collect()]
     if spoilt:
         lake.replace_partitions(current.where(on_days(spoilt)).dropDuplicates(), SILVER, SILVER_TABLE)
-        current = lake.read(SILVER, SILVER_TABLE).where(on_days(days))
-    lacking = fresh.join(current, [fresh[c].eqNullSafe(current[c]) for c in fresh.columns], "left_anti")
-    lake.insert(lacking.select(*current.columns), SILVER, SILVER_TABLE)
-    return read_silver(lake)
+
+
+def add_page_load_v2(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Bring version 2 page loads into the existing silver table; returns the table.
+
+    Their new fields, ``load_ms`` and ``referrer``, become columns of the table. Older rows keep all their values
+    and have nulls there, and their files stay as they are.
+    """
+    lake.add_columns(SILVER, SILVER_TABLE, [StructField("load_ms", LongType()), StructField("referrer", StringType())])
+    drop_repeated_silver(lake)
+    return merge_silver(lake, refine.page_loads_v2(lines))
+
+
+def build_checked_silver(lake: Lake, bronze: DataFrame) -> tuple[DataFrame, dict]:
+    """Replace silver with the page loads that pass all quality checks, and the quarantine with the others.
+
+    Returns the quarantine table and the numbers of bronze rows read, passed and failed.
+    """
+    checked = refine.with_failed_checks(bronze)
+    failed = F.size("failed_checks") > 0
+    seen = Observation("checked_rows")
+    counted = checked.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(failed).alias("rows_failed"))
+    passing = refine.refine_page_loads(counted.where(~failed))
+    lake.overwrite(with_event_day(passing), SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION, reads_target=False)
+    quarantine = refine.quarantined_rows(checked)
+    lake.overwrite(quarantine, SILVER, QUARANTINE_TABLE, quarantine.schema, reads_target=False)
+    read, wrong = seen.get.get("rows_read", 0), seen.get.get("rows_failed", 0)
+    return lake.read(SILVER, QUARANTINE_TABLE), {"rows_read": read, "rows_passed": read - wrong, "rows_failed": wrong}
 
 
 def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, mode: str = "overwrite") -> DataFrame:

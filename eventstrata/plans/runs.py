@@ -47,6 +47,12 @@ def run_build_silver_order_items(spark: SparkSession, tables_dir: str) -> DataFr
     return items
 
 
+def run_quarantine_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of page loads that fail a quality check; the rest become silver."""
+    lake, _ = new_lake(spark, "quarantine_silver_rows")
+    return jobs.build_checked_silver(lake, tables.bronze_page_load(spark, tables_dir))[0]
+
+
 def run_recover_rejected_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected posts that could be mended and landed, after two runs: the second lands nothing."""
     _, root = new_lake(spark, "recover_rejected_posts")

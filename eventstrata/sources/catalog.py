@@ -252,6 +252,13 @@ class Lake:
             f"LOCATION '{os.path.join(self.location(layer), f'{column}={table}')}'"
         )
 
+    def add_columns(self, layer: str, table: str, fields: list[StructField]) -> None:
+        """Add the columns that the table lacks; stored rows have nulls there, and their files stay as they are."""
+        known = self.read(layer, table).columns
+        lacking = [f"{_quote(f.name)} {ddl_type(f.dataType)}" for f in fields if f.name not in known]
+        if lacking:
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} ADD COLUMNS ({', '.join(lacking)})")
+
     def insert(self, rows: DataFrame, layer: str, table: str) -> None:
         """Append rows, matching columns by position."""
         self._balanced(rows, layer, table).write.insertInto(self.name(layer, table))

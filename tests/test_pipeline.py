@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from eventstrata.operators import refine
+from eventstrata.operators import explore, refine
 from eventstrata.plans import jobs
 from eventstrata.session import fresh_dir
 from eventstrata.sources.catalog import Lake
@@ -186,3 +186,23 @@ def test_new_session_sees_partitioned_tables(spark):
     merged = jobs.upsert_silver(spark, again, late)
     assert merged.count() == 7
     assert jobs.read_silver(lake).count() == 7
+
+
+def test_failing_rows_are_set_aside(spark):
+    lake = _lake(spark, "checks")
+    for _ in range(2):
+        quarantine, audit = jobs.build_checked_silver(lake, _bronze(spark).unionAll(_bronze(spark).where("payload.user_name = 'u3'")))
+        assert audit == {"rows_read": 11, "rows_passed": 7, "rows_failed": 4}
+        got = {(r.timestamp, r.page, r.user_name, tuple(r.failed_checks), r.copies) for r in quarantine.collect()}
+        assert got == {("junk", "/home", "u3", ("bad_time",), 2), ("2024-03-08T00:00:00", None, "u3", ("no_page",), 2)}
+        assert jobs.read_silver(lake).count() == 4
+
+
+def test_page_timeseries_orders_one_page(spark):
+    day = lambda n: dt.datetime(2024, 3, n)
+    gold = [(day(2), "/a", 5), (None, "/a", 1), (day(1), "/a", 3), (day(2), "/a", 4), (day(1), "/b", 9), (day(3), None, 2), (day(3), "/A", 7)]
+    table = spark.createDataFrame(gold, jobs.GOLD_PAGE_LOADS).repartition(4)
+    rows = sorted(explore.page_timeseries(table, "/a").collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == [1, 2, 3, 4]
+    assert [r.date for r in rows] == [day(1), day(2), day(2), None]
+    assert sorted(r.page_load_count for r in rows) == [1, 3, 4, 5] and rows[-1].page_load_count == 1
