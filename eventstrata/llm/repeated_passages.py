@@ -8,7 +8,7 @@ where different runs share an anchor are suffixes compared: their starts are put
 start the previous and next smaller positions in that order tell whether an earlier text has the same string
 (the longest previous factor reaches ``LENGTH``). As no longer match is of interest, suffixes are ordered by
 their first ``LENGTH`` bytes. A licence or footer in very many documents gives one anchor too many different runs to
-order in one place; their starts are dealt out once more, by a hash of the string, and matched where they meet.
+order in one place; their starts are dealt out once more, by a 128-bit hash of the string, and matched where they meet.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from eventstrata.session import checkpointed, fresh_dir
 LENGTH = 400
 #: Different runs with one anchor whose suffixes one task orders, at up to 80 KB each; more are dealt out by string.
 RUNS_TOGETHER = 1_000
+#: Starts of strings taken at a time from a text that is longer than a slice; an anchor's place has 26 bits.
+STARTS_TOGETHER = 1 << 25
 
 
 def previous_factors(strings: list[bytes]) -> tuple[list[bool], list[bool]]:
@@ -64,10 +66,20 @@ def stretches(flags: list[bool]) -> list[dict[str, int]]:
 def text_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """(anchor, digest, row, document, first, starts): runs of docs (row, document, text); the digest stands for a run's bytes."""
 
+    def parts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(first row, place of the data in it, data, row offsets); a very long text comes in overlapping parts."""
+        for row, data, offsets in text_slices(texts):
+            if len(offsets) > 2 or len(data) <= STARTS_TOGETHER:
+                yield row, 0, data, offsets
+                continue
+            for begin in range(0, len(data), STARTS_TOGETHER):
+                part = data[begin : begin + STARTS_TOGETHER + length - 1]
+                yield row, begin, part, np.array([0, len(part)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_slices(batch.column(1)):
+            for row, begin, data, offsets in parts(batch.column(1)):
                 first, last, place, anchor = anchored_runs(data, offsets, length, gram)
                 if len(first) == 0:
                     continue
@@ -79,7 +91,7 @@ def text_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
                     {
                         "anchor": anchor.astype(np.int64), "digest": digest.view(np.int64), "row": rows[row + line],
                         "document": batch.column(2).take(pa.array(row + line)),
-                        "first": (first - offsets[line]).astype(np.int32), "starts": (last - first + 1).astype(np.int32),
+                        "first": (first - offsets[line] + begin).astype(np.int32), "starts": (last - first + 1).astype(np.int32),
                     }
                 )
 
@@ -135,9 +147,13 @@ def matched_runs(pieces: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, piece in enumerate(batch.column("piece")):
-                strings = window_hashes(prefix_hashes(np.frombuffer(piece.as_buffer(), np.uint8)), length)
-                member = batch.select(["anchor", "digest", "order"]).take(pa.array(np.full(len(strings), i)))
-                yield member.append_column("start", pa.array(np.arange(len(strings), dtype=np.int32))).append_column("string", pa.array(strings.view(np.int64)))
+                content = np.frombuffer(piece.as_buffer(), np.uint8)
+                # Two hashes with unrelated values for the bytes; strings are equal where both are.
+                string, check = (window_hashes(prefix_hashes(data), length).view(np.int64) for data in (content, ~content))
+                member = batch.select(["anchor", "digest", "order"]).take(pa.array(np.full(len(string), i)))
+                for name, column in (("start", np.arange(len(string), dtype=np.int32)), ("string", string), ("check", check)):
+                    member = member.append_column(name, pa.array(column))
+                yield member
 
     def joined(starts: pa.Array) -> pa.Array:
         out = []
@@ -148,12 +164,12 @@ def matched_runs(pieces: DataFrame, length: int) -> DataFrame:
         return pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
 
     order = pieces.schema["order"].dataType.simpleString()
-    starts = pieces.mapInArrow(run, f"anchor long, digest long, order {order}, start int, string long")
+    starts = pieces.mapInArrow(run, f"anchor long, digest long, order {order}, start int, string long, check long")
     path = fresh_dir(pieces.sparkSession, "run-starts")
     starts.write.parquet(path)
     starts = pieces.sparkSession.read.parquet(path).withColumn("at", F.struct("order", "start"))
-    repeated = starts.groupBy("anchor", "string").agg(F.min("at").alias("least"), F.max("at").alias("most")).filter("least != most")
-    found = starts.join(repeated, ["anchor", "string"]).groupBy("anchor", "digest").agg(
+    repeated = starts.groupBy("anchor", "string", "check").agg(F.min("at").alias("least"), F.max("at").alias("most")).filter("least != most")
+    found = starts.join(repeated, ["anchor", "string", "check"]).groupBy("anchor", "digest").agg(
         F.collect_list(F.when(F.col("at") != F.col("least"), F.col("start"))).alias("earlier"), F.collect_list("start").alias("anywhere")
     )
     ranges = F.arrow_udf(joined, "array<struct<first: int, last: int>>")

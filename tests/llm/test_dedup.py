@@ -87,6 +87,18 @@ def test_repeated_passages_match_brute_force(table, odd_rows):
     assert remove_repeats(table([])).count() == 0
 
 
+def test_text_longer_than_a_slice_is_read_in_parts(table, monkeypatch):
+    monkeypatch.setattr("eventstrata.llm.repeated_passages.STARTS_TOGETHER", 1 << 20)
+    passage = prose(2, 120)
+    text = prose(1, 260_000)
+    while passage in text or len(text) < 1_200_000:
+        text += " " + prose(len(text), 50_000)
+    at = (1 << 20) - 300  # the passage lies across the end of the first part
+    long_text = text[:at] + passage + text[at:]
+    cut = {r.doc_id: r for r in remove_repeats(table([(1, "x" + passage), (2, long_text)])).collect()}
+    assert cut[1].n_removed == 0 and cut[2].kept.decode() == text[:at] + text[at:]
+
+
 def test_passage_in_many_documents_is_compared_in_parts(table, monkeypatch):
     rows = [(i, prose(1000 + i, 60) + " " + prose(2, 120) + " " + prose(1000 + i // 2, 60)) for i in range(60)]
     largest = []
