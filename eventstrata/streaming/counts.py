@@ -63,6 +63,3 @@ def start_reject_counts(posts, state_root, interval=DEFAULT_INTERVAL, available_
 def reject_counts(spark: SparkSession, state_root: str) -> DataFrame:
     log = BatchLog(spark, os.path.join(state_root, "reject_counts"), REJECT_COUNTS)
     return log.read().groupBy("hour", "reason").agg(F.sum("posts").alias("posts"))
-
-
-# Retry removal.
