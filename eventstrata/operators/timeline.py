@@ -27,7 +27,7 @@ def _gap_exceeded(ts: F.Column, prev_ts: F.Column, gap_seconds: int) -> F.Column
     return (F.unix_micros(ts) - F.unix_micros(prev_ts)) > F.lit(gap_seconds * 1_000_000)
 
 
-def _with_bucket(events: DataFrame, ts: str, width_seconds: int) -> DataFrame:
+def with_bucket(events: DataFrame, ts: str, width_seconds: int) -> DataFrame:
     return events.withColumn("_b", F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)))
 
 
@@ -46,7 +46,7 @@ def bucket_sessions(
     Buckets are at most ``gap_seconds`` wide, so only a bucket's first load can start a session.
     """
     width = min(gap_seconds, bucket_seconds)
-    bucketed = _with_bucket(events, ts, width).groupBy(key, "_b")
+    bucketed = with_bucket(events, ts, width).groupBy(key, "_b")
     if tie:
         point = F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"))
         summary = bucketed.agg(
@@ -86,7 +86,7 @@ def sessionize(
     """
     width = min(gap_seconds, bucket_seconds)
     tie_col = F.col(tie) if tie else F.lit(None).cast("string")
-    b = _with_bucket(events, ts, width).withColumn("_tie", tie_col)
+    b = with_bucket(events, ts, width).withColumn("_tie", tie_col)
     in_bucket = Window.partitionBy(key, "_b").orderBy(F.col(ts), F.col("_tie"))
     b = b.withColumn("_lprev", F.lag(F.struct(F.col(ts).alias("ts"), F.col("_tie").alias("tie"))).over(in_bucket))
     summary = bucket_sessions(events, key, ts, tie, gap_seconds, bucket_seconds).select(
@@ -103,6 +103,24 @@ def sessionize(
     )
 
 
+def followed_within(events: DataFrame, gap_seconds: int, by: str = "true", same_instant: bool = False) -> DataFrame:
+    """Add ``followed``: whether an event of the same user that meets the SQL condition ``by`` comes later, within the gap.
+
+    Both ends of the gap count; events at the same instant do only with ``same_instant``. Users are cut into
+    buckets as long as the gap, so a busy user is spread over many tasks. The next such event within the gap lies
+    in the same bucket or is the first of the bucket after it, which is therefore copied into the one before.
+    """
+    at = F.unix_micros("event_ts")
+    rows = with_bucket(events, "event_ts", gap_seconds).select("*", at.alias("_at"), F.when(F.expr(by), at).alias("_mark"))
+    firsts = rows.where("_mark IS NOT NULL").groupBy("user_name", "_b").agg(F.min("_mark").alias("_mark"))
+    copied = firsts.select("user_name", (F.col("_b") - 1).alias("_b"), F.col("_mark").alias("_at"), "_mark", F.lit(True).alias("_copy"))
+    nearest_first = Window.partitionBy("user_name", "_b").orderBy(F.desc("_at"))
+    later = nearest_first.rangeBetween(Window.unboundedPreceding, 0 if same_instant else -1)
+    followed = F.min("_mark").over(later) - F.col("_at") <= gap_seconds * 1_000_000
+    both = rows.unionByName(copied, allowMissingColumns=True)
+    return both.withColumn("followed", F.coalesce(followed, F.lit(False))).where("_copy IS NULL").select(*events.columns, "followed")
+
+
 def _timeline_rows(silver: DataFrame, need_page: bool = False) -> DataFrame:
     rows = silver.where(F.col("event_ts").isNotNull() & F.col("user_name").isNotNull())
     if need_page:
@@ -126,7 +144,7 @@ def user_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.sum("_n").alias("loads"),
     )
     pages = (
-        _with_bucket(rows.where(F.col("page").isNotNull()), "event_ts", width)
+        with_bucket(rows.where(F.col("page").isNotNull()), "event_ts", width)
         .select("user_name", "_b", "page")
         .distinct()
         .join(summary.select("user_name", "_b", "_session"), ["user_name", "_b"])

@@ -24,11 +24,24 @@ def line_user(line: Column) -> Column:
     return string_field(F.try_parse_json(line), "$.payload.user_name")
 
 
+def erase_from_whole(lake: Lake, table: str, person: str) -> None:
+    """Delete a person's rows from a silver table without partitions, if it exists and holds any."""
+    if not lake.attach(jobs.SILVER, table):
+        return
+    rows = lake.read(jobs.SILVER, table)
+    theirs = F.coalesce(is_person(F.col("user_name"), person), F.lit(False))
+    if not rows.where(theirs).isEmpty():
+        lake.overwrite(rows.where(~theirs), jobs.SILVER, table, rows.schema)
+
+
 def erase_user(
     spark: SparkSession, lake: Lake, raw_root: str, person: str, name: str = "page_load", version: str = "v1", load_state: str | None = None
 ) -> dict[str, int]:
     """Delete a person's rows from the raw layer, the event type's bronze table and silver, and recount gold.
 
+    In silver these are page loads, ordered items and signups; the person also leaves the tables of plans and of
+    quarantined rows, which aren't counted.
+
     Returns the deleted rows per layer. Only partitions with the person's rows are rewritten; running again
     changes nothing. Where new raw files are loaded incrementally, ``load_state`` is the folder of those loads:
     files that arrived since are loaded first, and the rewritten ones then count as loaded. No other job may write
@@ -42,8 +55,14 @@ def erase_user(
             for files, layer, folder in raw_layer.as_tables(spark, raw_root, lake.prefix)
         ),
         "bronze": lake.delete_rows(jobs.BRONZE, jobs.bronze_table_name(name, version), is_person(F.col("payload.user_name"), person)),
-        "silver": lake.delete_rows(jobs.SILVER, jobs.SILVER_TABLE, is_person(F.col("user_name"), person)),
+        "silver": sum(
+            lake.delete_rows(jobs.SILVER, table, is_person(F.col("user_name"), person))
+            for table in (jobs.SILVER_TABLE, jobs.ORDER_ITEMS_TABLE, jobs.SIGNUPS_TABLE)
+            if table == jobs.SILVER_TABLE or lake.attach(jobs.SILVER, table)
+        ),
     }
+    for table in (jobs.USER_PLANS_TABLE, jobs.QUARANTINE_TABLE):
+        erase_from_whole(lake, table, person)
     if load_state and deleted["raw"]:
         raw_loads.skip_new_files(spark, raw_root, load_state)
     if deleted["silver"] or not lake.attach(jobs.GOLD, jobs.GOLD_TABLE):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventstrata.functions.codec import envelope_line_from_text
 from eventstrata.functions.envelope import payload_text
 from eventstrata.functions.timestamps import utc_date
-from eventstrata.operators import intake, metrics, orders, refine
+from eventstrata.operators import intake, metrics, orders, refine, signups
 from eventstrata.sources import raw_layer
 from eventstrata.sources.catalog import Lake, SchemaMismatch, conform, with_fields
 from eventstrata.session import checkpointed, use_utc
@@ -28,6 +28,8 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 EVENTS_LAYER = "bronze_events"
 SILVER_TABLE = "page_load"
 ORDER_ITEMS_TABLE = "order_items"
+SIGNUPS_TABLE = "signups"
+USER_PLANS_TABLE = "user_plans"
 QUARANTINE_TABLE = "page_load_quarantine"
 GOLD_TABLE = "page_loads_per_day"
 # Partition columns: bronze by the day written in the event time and by the load that brought the rows (a stream
@@ -224,6 +226,34 @@ def build_order_items(lake: Lake, lines: DataFrame) -> DataFrame:
     return lake.read(SILVER, ORDER_ITEMS_TABLE).drop(SILVER_PARTITION)
 
 
+def update_user_plans(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Add the signups of raw lines to those stored in silver and renew the table of users' plans; returns it.
+
+    Lines may come in any order and more than once: periods always follow from all stored signups, so late ones
+    correct what was stored before, and lines seen before change nothing.
+    """
+    stored = StructType([*signups.SIGNUPS.fields, StructField(SILVER_PARTITION, DateType())])
+    lake.create_table(SILVER, SIGNUPS_TABLE, stored, SILVER_PARTITION)
+    add_lacking(lake, checkpointed(with_event_day(signups.signups(lines))), SIGNUPS_TABLE)
+    renew_user_plans(lake)
+    return lake.read(SILVER, USER_PLANS_TABLE)
+
+
+def add_lacking(lake: Lake, fresh: DataFrame, table: str) -> None:
+    """Append those of the distinct rows that a silver table lacks; only the event days they fall on are read."""
+    days = [r[0] for r in fresh.select(SILVER_PARTITION).distinct().collect()]
+    if days:
+        current = lake.read(SILVER, table).where(on_days(days))
+        lacking = fresh.join(current, [fresh[c].eqNullSafe(current[c]) for c in fresh.columns], "left_anti")
+        lake.insert(lacking.select(*current.columns), SILVER, table)
+
+
+def renew_user_plans(lake: Lake) -> None:
+    """Work out the table of users' plans anew from the stored signups."""
+    periods = signups.plan_periods(lake.read(SILVER, SIGNUPS_TABLE))
+    lake.overwrite(periods, SILVER, USER_PLANS_TABLE, signups.USER_PLANS, reads_target=False)
+
+
 def on_days(days: list[dt.date | None]) -> F.Column:
     """Whether a silver row lies on one of the event days, of which null is one."""
     day = F.col(SILVER_PARTITION)
@@ -246,12 +276,9 @@ def merge_silver(lake: Lake, rows: DataFrame) -> DataFrame:
     lake.create_table(SILVER, SILVER_TABLE, SILVER_STORED, SILVER_PARTITION)
     fresh = checkpointed(conform(with_event_day(rows), lake.schema(SILVER, SILVER_TABLE)))
     days = [r[0] for r in fresh.select(SILVER_PARTITION).distinct().collect()]
-    if not days:
-        return read_silver(lake)
-    drop_repeated_silver(lake, days)
-    current = lake.read(SILVER, SILVER_TABLE).where(on_days(days))
-    lacking = fresh.join(current, [fresh[c].eqNullSafe(current[c]) for c in fresh.columns], "left_anti")
-    lake.insert(lacking.select(*current.columns), SILVER, SILVER_TABLE)
+    if days:
+        drop_repeated_silver(lake, days)
+        add_lacking(lake, fresh, SILVER_TABLE)
     return read_silver(lake)
 
 

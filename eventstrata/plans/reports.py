@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.timestamps import day_start, event_instant
 
-from eventstrata.operators import explore, intake, metrics, orders, raw_stats, refine, timeline
+from eventstrata.operators import explore, intake, load_speed, metrics, orders, raw_stats, refine, timeline
 from eventstrata.session import use_utc
 from eventstrata.sources import tables
 
@@ -301,3 +301,8 @@ def run_bronze_schema_check(spark, tables_dir):
 def run_campaign_revenue(spark, tables_dir):
     """Orders, buyers and revenue per campaign that the buyers followed last, and currency."""
     return orders.campaign_revenue(_silver(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def run_slow_load_exits(spark, tables_dir):
+    """Per whole second of load time: page loads, those after which the user left, and their share."""
+    return load_speed.slow_load_exits(_lines(spark, tables_dir))

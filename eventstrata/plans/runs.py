@@ -47,6 +47,12 @@ def run_build_silver_order_items(spark: SparkSession, tables_dir: str) -> DataFr
     return items
 
 
+def run_build_user_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's plans over time, from all signup lines."""
+    lake, _ = new_lake(spark, "build_user_plans")
+    return jobs.update_user_plans(lake, tables.landed_lines(spark, tables_dir))
+
+
 def run_quarantine_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of page loads that fail a quality check; the rest become silver."""
     lake, _ = new_lake(spark, "quarantine_silver_rows")

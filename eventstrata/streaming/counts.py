@@ -23,11 +23,12 @@ REJECT_COUNTS = StructType(
 )
 
 
-def _start_partial_counts(posts, log: BatchLog, count, checkpoint, interval, available_now):
+def start_log(posts, log: BatchLog, reduce_batch, checkpoint, interval, available_now) -> StreamingQuery:
+    """Write what ``reduce_batch`` makes of each batch's classified posts to the log."""
     log.ensure()
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        log.write(count(intake.classify(batch)), batch_id)
+        log.write(reduce_batch(intake.classify(batch)), batch_id)
 
     writer = posts.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
     return wait_when_once([with_trigger(writer, available_now, interval).start()], available_now)[0]
@@ -40,7 +41,7 @@ def start_page_counts(posts, state_root, interval=DEFAULT_INTERVAL, available_no
     state store is needed, so no post is ever dropped for lateness.
     """
     log = BatchLog(posts.sparkSession, os.path.join(state_root, "page_counts"), PAGE_COUNTS)
-    return _start_partial_counts(
+    return start_log(
         posts, log, intake.page_load_counts, os.path.join(state_root, "page_counts_checkpoint"),
         interval, available_now,
     )
@@ -54,7 +55,7 @@ def page_counts(spark: SparkSession, state_root: str) -> DataFrame:
 def start_reject_counts(posts, state_root, interval=DEFAULT_INTERVAL, available_now=False) -> StreamingQuery:
     """Running count of rejected posts per UTC arrival hour and reason."""
     log = BatchLog(posts.sparkSession, os.path.join(state_root, "reject_counts"), REJECT_COUNTS)
-    return _start_partial_counts(
+    return start_log(
         posts, log, intake.reject_counts_per_hour, os.path.join(state_root, "reject_counts_checkpoint"),
         interval, available_now,
     )

@@ -51,3 +51,22 @@ def test_erased_person_leaves_every_layer(spark):
     assert _files(root) == after
     raw_loads.load_new_files(spark, lake, raw, state)
     assert jobs.read_bronze(lake, "page_load_v1").count() == 4
+
+
+def test_erased_person_leaves_the_other_silver_tables(spark):
+    # Invented signups and purchases; the first two names are one person.
+    root = fresh_dir(spark, "erasure_silver")
+    lake, raw = Lake(spark, root, prefix="erasure_silver_"), os.path.join(root, "raw")
+    row = '{"metadata":{"name":"%s","timestamp":"2026-03-0%d","version":"v1"},"payload":{"page":"/a","plan":"pro","user_name":"%s"}}'
+    events = [(name, day, user) for name in ("page_load", "signup", "purchase") for day, user in enumerate(("Ann", " ann", "bob"), 1)]
+    lines = spark.createDataFrame([(row % e, e[0], "v1", 2026, 3, e[1]) for e in events], "line string, name string, version string, year int, month int, day int")
+    raw_layer.write_raw_layer(lines, raw)
+    jobs.load_bronze(spark, lake, raw, "page_load", "v1")
+    jobs.build_silver(spark, lake, jobs.read_bronze(lake, "page_load_v1"))
+    landed = lines.select(F.concat("name", F.lit("/v1/2026/3/"), "day", F.lit("/x")).alias("path"), F.lit(1).alias("line_no"), "line")
+    jobs.build_order_items(lake, landed)
+    jobs.update_user_plans(lake, landed)
+    for deleted in (6, 0):
+        assert erasure.erase_user(spark, lake, raw, "ann")["silver"] == deleted
+        for table in (jobs.SILVER_TABLE, jobs.ORDER_ITEMS_TABLE, jobs.SIGNUPS_TABLE, jobs.USER_PLANS_TABLE):
+            assert [r.user_name for r in lake.read(jobs.SILVER, table).collect()] == ["bob"]
