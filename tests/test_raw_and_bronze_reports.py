@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from eventstrata.operators import raw_stats
 from eventstrata.plans import reports, runs
 from eventstrata.sources import tables
 from tests.envelope_rules import parse_instant
@@ -72,6 +73,12 @@ def _leaves(value, path, out):
         out[path].add(kind)
 
 
+def _merged(seen):
+    seen = seen - {None}
+    return ("bigint" if seen == {"int"} else "double" if seen in ({"float"}, {"int", "float"})
+            else "boolean" if seen == {"boolean"} else "string")
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_schema_reports(spark, data_root, scale):
     lines = _lines(spark, data_root, scale)
@@ -85,10 +92,7 @@ def test_schema_reports(spark, data_root, scale):
     want = {}
     for (name, version), paths in kinds.items():
         for path, seen in paths.items():
-            seen = seen - {None}
-            t = ("bigint" if seen == {"int"} else "double" if seen in ({"float"}, {"int", "float"})
-                 else "boolean" if seen == {"boolean"} else "string")
-            want[(name, version, path)] = t
+            want[(name, version, path)] = _merged(seen)
     got = {tuple(r)[:3]: r.field_type for r in reports.run_infer_event_schema(spark, f"{data_root}/{scale}").collect()}
     assert got == want
 
@@ -197,3 +201,21 @@ def test_encode_events_round_trip(spark, data_root, scale):
     got = Counter(json.dumps(json.loads(r.line), sort_keys=True)
                   for r in runs.run_encode_events(spark, f"{data_root}/{scale}").collect())
     assert got == want
+
+
+def test_schema_of_odd_payloads(spark):
+    # Invented payloads whose kinds Spark's own types would blur; each has an event name of its own, then all share one.
+    payloads = [
+        '{"a": 1}', '{"a": 2.0}', '{"a": 1e3}', '{"a": 12345678901234567890}', '{"a": [1, 2.5]}', '{"a": [5, "x"]}', '{"a": []}', '{"a": [null]}',
+        '{"a": {}}', '{"a": [{}, null]}', '{"a": [{"b": 1}, {"b": null, "c": true}]}', '{"a": [{"b": 1}, 7]}', '{"a": [[1], [true]]}',
+        '{"a": [{"b": 1}]}', '{"a": [{"b": 1}, null]}', '{"a": null}', '{"x: DECIMAL(1,2)": "VARIANT", "d.e": 0.5}', '{"a": 1, "a": "x"}', "{}",
+    ]
+    events = [(f"e{i}", p) for i, p in enumerate(payloads)] + [("all", p) for p in payloads]
+    rows = [(f"{n}/v1/2026/3/1/x", i, '{"metadata": {"name": "%s", "version": "v1"}, "payload": %s}' % (n, p)) for i, (n, p) in enumerate(events)]
+    kinds = defaultdict(lambda: defaultdict(set))
+    for name, payload in events:
+        _leaves(json.loads(payload), "", kinds[name])
+    got = raw_stats.infer_event_schema(spark.createDataFrame(rows, tables.LANDED_LINES)).collect()
+    assert {(r.event_name, r.field_path): r.field_type for r in got} == {
+        (name, path): _merged(seen) for name, paths in kinds.items() for path, seen in paths.items()
+    }
