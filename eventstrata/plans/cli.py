@@ -18,9 +18,11 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventstrata.plans import jobs, reports
+from eventstrata.plans import erasure, jobs, reports
 from eventstrata.session import use_utc
+from eventstrata.sources import raw_layer
 from eventstrata.sources.catalog import Lake
 from eventstrata.streaming import common, landing, raw_loads
 
@@ -46,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     tree.add_argument("--tree", required=True, help="root of the tree of raw files")
     sub.add_parser("silver-incremental", help="carry page loads from new raw files through bronze into silver")
     sub.add_parser("silver", help="rebuild silver from bronze")
+    sub.add_parser("order-items", help="rebuild the silver table of ordered items from raw purchases")
+    sub.add_parser("user-plans", help="add raw signups to silver and renew the table of users' plans")
     sub.add_parser("upsert-silver", help="merge bronze into silver, appending the rows it lacks")
     gold = sub.add_parser("gold", help="rebuild gold from silver")
     gold.add_argument("--append", action="store_true", help="append a full aggregate instead")
@@ -57,6 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     compact = sub.add_parser("compact", help="rewrite the raw layer into few large files per folder")
     compact.add_argument("--out", required=True, help="new raw root to write")
 
+    erase = sub.add_parser("erase-user", help="delete one person's events from every layer")
+    erase.add_argument("--person", required=True, help="user name; case and spaces around it don't matter")
+    erase.add_argument("--incremental", action="store_true", help="new raw files are loaded by silver-incremental")
+
     sql = sub.add_parser("sql", help="run a query over the lake's tables and show the result")
     sql.add_argument("query")
     sql.add_argument("--limit", type=int, default=20)
@@ -74,6 +82,11 @@ def _show_or_write(df: DataFrame, output: str | None, limit: int = 20) -> None:
         df.show(limit, truncate=False)
 
 
+def routed_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw layer's lines with their routing key as path."""
+    return raw_layer.read_raw_layer(spark, raw_root).withColumn("path", F.concat_ws("/", "name", "version", "year", "month", "day"))
+
+
 def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
     """Run one command; returns the DataFrame the command produced, if any."""
     args = _parser().parse_args(argv)
@@ -116,6 +129,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> DataFrame | None:
     elif args.command == "silver":
         result, audit = jobs.build_silver(spark, lake, jobs.read_bronze(lake, table))
         print(f"bronze rows read: {audit['rows_in']}, silver rows kept: {audit['rows_out']}")
+    elif args.command == "order-items":
+        result = jobs.build_order_items(lake, routed_lines(spark, raw))
+    elif args.command == "user-plans":
+        result = jobs.update_user_plans(lake, routed_lines(spark, raw))
+    elif args.command == "erase-user":
+        state = load_state(table) if args.incremental else None
+        print("rows deleted:", erasure.erase_user(spark, lake, raw, args.person, args.name, args.version, state))
+        result = erasure.rows_per_user(spark, lake, raw, args.name, args.version)
     elif args.command == "upsert-silver":
         result = jobs.upsert_silver(spark, lake, jobs.read_bronze(lake, table))
     elif args.command == "gold":

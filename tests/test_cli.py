@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from eventstrata.plans import cli
 from eventstrata.session import fresh_dir
 from eventstrata.sources import tables
@@ -72,3 +74,16 @@ def test_batch_and_stream_landings_share_a_lake(spark, data_root):
     silver = cli.run(later + ["silver"], spark).count()
     assert cli.run(["--root", root, "--prefix", "cli3_last_", "gold"], spark).agg({"page_load_count": "sum"}).first()[0] == silver
     assert cli.run(later + ["reload-days", "--first", "2026-03-01", "--last", "2026-03-02"], spark).count() < 3 * once
+
+
+def test_commands_about_people(spark, data_root):
+    root = fresh_dir(spark, "cli4")
+    base = ["--root", root, "--prefix", "cli4_"]
+    cli.run(base + ["land", "--posts", tables.table_path(f"{data_root}/sf0.001", "intake_posts")], spark)
+    cli.run(base + ["refresh"], spark)
+    plans = cli.run(base + ["user-plans"], spark)
+    assert cli.run(base + ["order-items"], spark).where("order_ref IS NOT NULL").count() > 0
+    person, n_plans = plans.first().user_name, plans.count()
+    left = cli.run(base + ["erase-user", "--person", person.upper()], spark)
+    assert left.count() > 0 and left.where(F.lower(F.trim("user_name")) == person.lower().strip()).isEmpty()
+    assert cli.run(base + ["sql", "SELECT * FROM cli4_silver.user_plans"], spark).count() < n_plans
