@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.envelope import integer_field, string_field
 from eventstrata.functions.timestamps import event_instant
+from eventstrata.operators.common import computed_once
 from eventstrata.operators.timeline import SESSION_GAP_SECONDS, followed_within
 from eventstrata.sources.raw_layer import lines_under
 
@@ -18,13 +19,19 @@ def timed_loads(lines: DataFrame) -> DataFrame:
     """
     doc = F.col("doc")
     load_ms = integer_field(doc, F.col("line"), "$.payload.load_ms")
-    loads = lines_under(lines, "page_load/").select("line", F.try_parse_json("line").alias("doc")).select(
+    fields = lines_under(lines, "page_load/").select("line", F.try_parse_json("line").alias("doc")).select(
         string_field(doc, "$.payload.user_name").alias("user_name"),
-        event_instant(string_field(doc, "$.metadata.timestamp")).alias("event_ts"),
-        F.when(load_ms >= 0, load_ms).alias("load_ms"),
+        string_field(doc, "$.metadata.timestamp").alias("stamp"),
+        load_ms.alias("load_ms"),
         F.sha2("line", 256).alias("digest"),  # shuffled in place of the line
     )
-    return loads.dropna(subset=["user_name", "event_ts"]).distinct().drop("digest")
+    loads = computed_once(fields).select(
+        "user_name",
+        event_instant(F.col("stamp")).alias("event_ts"),
+        F.when(F.col("load_ms") >= 0, F.col("load_ms")).alias("load_ms"),
+        "digest",
+    )
+    return computed_once(loads).dropna(subset=["user_name", "event_ts"]).distinct().drop("digest")
 
 
 def slow_load_exits(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

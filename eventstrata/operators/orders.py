@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from eventstrata.functions.envelope import field, json_kind, number_field, string_field
 from eventstrata.functions.timestamps import event_instant
+from eventstrata.operators.common import computed_once
 from eventstrata.sources.raw_layer import lines_under
 
 ORDER_ITEMS = StructType(
@@ -58,7 +59,7 @@ def order_items(lines: DataFrame) -> DataFrame:
     text = lambda name: string_field(doc, f"$.payload.{name}").alias(name)
     written = string_field(doc, "$.payload.amount")
     amount = F.coalesce(number_field(doc, "$.payload.amount"), F.when(written.rlike(_JSON_NUMBER), written.try_cast("double")))
-    return items.select(
+    fields = items.select(
         text("order_ref"),
         "item_no",
         string_field(F.col("item"), "$.sku").alias("sku"),
@@ -68,8 +69,9 @@ def order_items(lines: DataFrame) -> DataFrame:
         amount.alias("amount"),
         text("coupon"),
         string_field(doc, "$.metadata.version").alias("event_version"),
-        event_instant(string_field(doc, "$.metadata.timestamp")).alias("event_ts"),
-    ).distinct()
+        string_field(doc, "$.metadata.timestamp").alias("event_ts"),
+    )
+    return computed_once(fields).withColumn("event_ts", event_instant(F.col("event_ts"))).distinct()
 
 
 def first_orders(lines: DataFrame) -> DataFrame:
@@ -84,10 +86,12 @@ def first_orders(lines: DataFrame) -> DataFrame:
         string_field(doc, "$.payload.user_name").alias("user_name"),
         number_field(doc, "$.payload.amount").alias("amount"),
         string_field(doc, "$.payload.currency").alias("currency"),
-        event_instant(string_field(doc, "$.metadata.timestamp")).alias("event_ts"),
-    ).dropna(subset=["order_ref", "user_name", "amount", "event_ts"])
+        string_field(doc, "$.metadata.timestamp").alias("event_ts"),
+    )
+    timed = computed_once(computed_once(fields).withColumn("event_ts", event_instant(F.col("event_ts"))))
+    complete = timed.dropna(subset=["order_ref", "user_name", "amount", "event_ts"])
     earliest = F.min(F.struct("event_ts", "path", "line_no", "user_name", "currency", "amount"))
-    return fields.groupBy("order_ref").agg(earliest.alias("o")).select("order_ref", "o.event_ts", "o.user_name", "o.currency", "o.amount")
+    return complete.groupBy("order_ref").agg(earliest.alias("o")).select("order_ref", "o.event_ts", "o.user_name", "o.currency", "o.amount")
 
 
 def campaign_of(page: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.envelope import integer_field, string_field
 from eventstrata.functions.timestamps import event_instant
-from eventstrata.operators.common import with_single_row
+from eventstrata.operators.common import computed_once, with_single_row
 from eventstrata.sources.raw_layer import lines_under
 
 SILVER_COLUMNS = ["event_name", "event_version", "event_ts", "page", "user_name", "browser"]
@@ -58,10 +58,10 @@ def page_loads_v2(lines: DataFrame) -> DataFrame:
     parsed = lines_under(lines, "page_load/v2/").select("line", F.try_parse_json("line").alias("doc"))
     header = {"event_name": "name", "event_version": "version", "event_ts": "timestamp"}
     fields = {column: string_field(F.col("doc"), f"$.metadata.{name}") for column, name in header.items()}
-    fields["event_ts"] = event_instant(fields["event_ts"])
     fields |= {name: string_field(F.col("doc"), f"$.payload.{name}") for name in ("page", "user_name", "browser", "referrer")}
     fields["load_ms"] = integer_field(F.col("doc"), F.col("line"), "$.payload.load_ms")
-    return parsed.select(*[value.alias(name) for name, value in fields.items()]).distinct()
+    texts = computed_once(parsed.select(*[value.alias(name) for name, value in fields.items()]))
+    return texts.withColumn("event_ts", event_instant(F.col("event_ts"))).distinct()
 
 
 def with_failed_checks(bronze: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from eventstrata.functions.envelope import string_field
 from eventstrata.functions.timestamps import event_instant
+from eventstrata.operators.common import computed_once
 from eventstrata.operators.timeline import BUCKET_SECONDS, with_bucket
 from eventstrata.sources.raw_layer import lines_under
 
@@ -29,10 +30,11 @@ def signups(lines: DataFrame) -> DataFrame:
     doc = F.col("doc")
     fields = lines_under(lines, "signup/").select(F.try_parse_json("line").alias("doc")).select(
         string_field(doc, "$.payload.user_name").alias("user_name"),
-        event_instant(string_field(doc, "$.metadata.timestamp")).alias("event_ts"),
+        string_field(doc, "$.metadata.timestamp").alias("stamp"),
         string_field(doc, "$.payload.plan").alias("plan"),
     )
-    return fields.dropna().distinct()
+    rows = computed_once(fields).select("user_name", event_instant(F.col("stamp")).alias("event_ts"), "plan")
+    return computed_once(rows).dropna().distinct()
 
 
 def beside(rows: DataFrame, value: str, name: str, ahead: bool = False, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
