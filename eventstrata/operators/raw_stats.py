@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.envelope import string_field
 from eventstrata.functions.timestamps import calendar_date, event_instant, utc_date
-from eventstrata.operators.common import with_single_row
+from eventstrata.operators.common import computed_once, with_single_row
 from eventstrata.sources.raw_layer import folder_of, header_columns, lines_under, path_routing
 
 
@@ -38,15 +38,20 @@ def scan_event_type(lines: DataFrame, name: str, version: str, fields: list[str]
 def raw_day_vs_utc_day(lines: DataFrame) -> DataFrame:
     """Lines whose folder date differs from the UTC date of their event instant."""
     route = path_routing(F.col("path"))
-    stamp = F.get_json_object("line", "$.metadata.timestamp")
-    return (
+    parts = computed_once(
         lines.select(
             "path",
             "line_no",
-            calendar_date(route["year"], route["month"], route["day"]).alias("folder_date"),
-            utc_date(event_instant(stamp)).alias("utc_date"),
+            *[route[k].alias(k) for k in ("year", "month", "day")],
+            F.get_json_object("line", "$.metadata.timestamp").alias("stamp"),
         )
-        .where(F.col("utc_date").isNotNull() & (F.col("folder_date") != F.col("utc_date")))
+    )
+    folder_date = calendar_date(F.col("year"), F.col("month"), F.col("day"))
+    dated = computed_once(
+        parts.select("path", "line_no", folder_date.alias("folder_date"), event_instant(F.col("stamp")).alias("event_ts"))
+    )
+    return dated.select("path", "line_no", "folder_date", utc_date(F.col("event_ts")).alias("utc_date")).where(
+        F.col("utc_date").isNotNull() & (F.col("folder_date") != F.col("utc_date"))
     )
 
 

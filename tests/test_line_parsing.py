@@ -2,10 +2,11 @@
 
 import pytest
 
-from eventstrata.operators import load_speed, orders, refine, signups
+from eventstrata.operators import load_speed, orders, raw_stats, refine, signups
 from eventstrata.sources import tables
 
 STEPS = {
+    "raw_day_vs_utc_day": raw_stats.raw_day_vs_utc_day,
     "timed_loads": load_speed.timed_loads,
     "signups": signups.signups,
     "order_items": orders.order_items,
