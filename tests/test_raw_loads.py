@@ -129,3 +129,17 @@ def test_plain_tree_goes_to_a_table_for_each_event_type(spark, tmp_path, table_f
         assert counts == {("page_load", "v1"): 4 * run, ("Page_Load", "v1"): run, ("web/page_load", "v1"): run}
         assert len(loaded) == 3
     assert {r.payload for r in loaded["page_load_v1"].collect()} == {'{"n":1.0}', '{"n":"1.0"}', "{}"}
+
+
+def test_starting_a_stream_does_not_list_all_files(spark, monkeypatch):
+    raw = fresh_dir(spark, "listing")
+    assert raw_layer.stream_raw_lines(spark, raw) == {}
+    nothing = spark.createDataFrame([], "line string, name string, version string, year int, month int, day int")
+    raw_layer.write_landing(nothing, raw, "empty")
+    assert raw_layer.stream_raw_lines(spark, raw) == {}
+    lines = spark.createDataFrame([("{}", "page_load", "v1", 2026, 3, 5)], nothing.schema)
+    raw_layer.write_landing(lines, raw, "first")
+    monkeypatch.setattr(raw_layer, "_lines_below", None)
+    assert list(raw_layer.stream_raw_lines(spark, raw)) == [raw_layer.STREAM_FOLDER]
+    raw_layer.write_raw_layer(lines, raw)
+    assert list(raw_layer.stream_raw_lines(spark, raw)) == [raw_layer.BATCH_FOLDER, raw_layer.STREAM_FOLDER]
