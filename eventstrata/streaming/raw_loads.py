@@ -50,7 +50,7 @@ def start_raw_loads(
 
         def load(batch: DataFrame, batch_id: int, load_name=load_name) -> None:
             here = lake.within(batch.sparkSession)
-            rows = jobs.parsed_lines(batch.where((F.col("name") == name) & (F.col("version") == version)), schema).persist()
+            rows = jobs.parsed_lines(batch, schema).persist()
             loaded = jobs.with_written_day(rows, f"{load_name}-{batch_id:09d}")
             try:
                 with one_at_a_time:
@@ -60,7 +60,9 @@ def start_raw_loads(
             finally:
                 rows.unpersist()
 
-        writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", os.path.join(state, "checkpoint"))
+        # Chosen before the batch is made, so that only the event type's own files are opened.
+        chosen = lines.where((F.col("name") == name) & (F.col("version") == version))
+        writer = chosen.writeStream.foreachBatch(load).option("checkpointLocation", os.path.join(state, "checkpoint"))
         queries.append(with_trigger(writer, available_now, interval).start())
     return wait_when_once(queries, available_now)
 

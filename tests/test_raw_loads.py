@@ -143,3 +143,13 @@ def test_starting_a_stream_does_not_list_all_files(spark, monkeypatch):
     assert list(raw_layer.stream_raw_lines(spark, raw)) == [raw_layer.STREAM_FOLDER]
     raw_layer.write_raw_layer(lines, raw)
     assert list(raw_layer.stream_raw_lines(spark, raw)) == [raw_layer.BATCH_FOLDER, raw_layer.STREAM_FOLDER]
+
+
+def test_loads_open_only_files_of_their_event_type(spark):
+    root = fresh_dir(spark, "own_files")
+    raw, lake = os.path.join(root, "raw"), Lake(spark, root, prefix="own_files_")
+    _write(spark, raw, [("page_load", "2026-03-05T10:00:00", "/home"), ("click", "2026-03-05T10:00:00", "/home")])
+    clicks = os.path.join(raw, "batch", "name=click", "version=v1", "year=2026", "month=3", "day=5")
+    with open(os.path.join(clicks.removeprefix("file:"), "broken.txt.gz"), "w") as file:
+        file.write("made up for the test: not a gzip file, so whoever opens it fails")
+    assert [r.page for r in raw_loads.load_new_files(spark, lake, raw, os.path.join(root, "state")).collect()] == ["/home"]
