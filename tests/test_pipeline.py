@@ -206,3 +206,27 @@ def test_page_timeseries_orders_one_page(spark):
     assert [r.position for r in rows] == [1, 2, 3, 4]
     assert [r.date for r in rows] == [day(1), day(2), day(2), None]
     assert sorted(r.page_load_count for r in rows) == [1, 3, 4, 5] and rows[-1].page_load_count == 1
+
+
+def test_busy_days_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    """Bronze with 8 busy days and 40 quiet ones: no task of the silver build reads half of the rows."""
+    day = F.when(F.col("id") < 48_000, F.col("id") % 8).otherwise(8 + F.col("id") % 40).cast("int")
+    rows = spark.range(48_040).select(
+        F.struct(F.lit("page_load").alias("name"), F.date_add(F.lit("2026-03-01").cast("date"), day).cast("string").alias("timestamp"),
+                 F.lit("v1").alias("version")).alias("metadata"),
+        F.struct(F.lit("Edge").alias("browser"), F.sha2(F.col("id").cast("string"), 256).alias("page"), F.lit("kim").alias("user_name")).alias("payload"),
+    )
+    lake = Lake(spark, str(tmp_path), prefix="busy_days_")
+    lake.create_or_append(jobs.with_written_day(rows), jobs.BRONZE, "page_load_v1", jobs.BRONZE_PARTITION)
+    bronze = jobs.read_bronze(lake, "page_load_v1")
+    write, largest = Lake.overwrite, []
+
+    def measured(*args, **kwargs):
+        read = bronze.select("payload.page").groupBy(F.spark_partition_id().alias("task")).count()
+        largest.append(read.agg(F.max("count")).first()[0])
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(Lake, "overwrite", measured)
+    silver, audit = jobs.build_silver(spark, lake, bronze)
+    assert silver.count() == audit["rows_out"] == 48_040
+    assert largest[0] < 24_020
