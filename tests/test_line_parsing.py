@@ -1,5 +1,7 @@
 """Reports over raw lines read each line's time from its JSON once, however often they refer to it."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ def test_paths_are_cut_without_a_pattern(spark):
     paths = spark.createDataFrame([(path,) for path in rows], "path string")
     routed = paths.select("path", *[part.alias(key) for key, part in raw_layer.path_routing(F.col("path")).items()])
     assert {r[0]: tuple(r[1:]) for r in routed.collect()} == rows
-    assert "regexp" not in routed._jdf.queryExecution().optimizedPlan().toString()
+    plan = routed._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan
+    assert len(set(re.findall(r"(?:split|substring_index)\([^()]*\)", plan))) == 1  # one cut of the path for all parts
 
 
 def test_checked_lines_give_the_rows_of_plain_parsing(spark):
